@@ -27,6 +27,14 @@ def local_stamp(utc_ts: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     return F.concat(F.date_format(local_timestamp(utc_ts, policy), "yyyy-MM-dd HH:mm"), F.lit(" IST"))
 
 
+def wall_clock_stamp(policy: Policy = DEFAULT_POLICY) -> Column:
+    """The run's wall-clock time in business-local time, as ``yyyy-MM-dd HH:mm IST``."""
+    offset = policy.utc_offset_minutes
+    zone = f"{'+' if offset >= 0 else '-'}{abs(offset) // 60:02d}:{abs(offset) % 60:02d}"
+    local = F.convert_timezone(None, F.lit(zone), F.current_timestamp().cast("timestamp_ntz"))
+    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm"), F.lit(" IST"))
+
+
 def cycle_start(d: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """First date of the billing cycle holding ``d``: the start day of this or last month."""
     shift = policy.cycle_start_day - 1
