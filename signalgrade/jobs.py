@@ -386,3 +386,38 @@ def approx_device_dbm_quantiles(spark, source):
 
 def approx_daily_active_devices(spark, source):
     return approximate.approx_daily_active_devices(Tables(spark, source).device_pings)
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_telemetry_totals(spark, source):
+    from signalgrade.streaming import jobs as streams
+    out = streams.telemetry_totals_stream(spark, source, output_root(spark, "stream_telemetry_totals"),
+                                          business_day(spark))
+    return spark.read.parquet(out)
+
+
+def stream_device_last_seen(spark, source):
+    from signalgrade.streaming import jobs as streams
+    return spark.read.parquet(streams.device_last_seen_stream(spark, source, output_root(spark, "stream_device_last_seen")))
+
+
+def stream_open_ticket_counts(spark, source):
+    from signalgrade.streaming import jobs as streams
+    return spark.read.parquet(streams.open_ticket_counts_stream(spark, source, output_root(spark, "stream_open_ticket_counts")))
+
+
+def stream_request_attribution(spark, source):
+    """Publish the snapshot, then stream the requests against the published records."""
+    from signalgrade.streaming import jobs as streams
+    as_of = business_day(spark)
+    root = output_root(spark, "stream_request_attribution")
+    t = Tables(spark, source)
+    m, weak, tickets = snapshot.snapshot_parts(t, as_of)
+    records = snapshot.merge_action_lists(snapshot.sparse_record(snapshot.normalize_keys(m)), weak, tickets)
+    path = snapshot_io.write_snapshot(records, lambda w: snapshot.snapshot_meta(m, w), f"{root}/snapshot",
+                                      f"{as_of:%Y%m%d}", document=False)
+    published = snapshot_io.read_snapshot(spark, path)
+    scores = scorecards.scorecard(published, as_of)
+    out = streams.request_attribution_stream(spark, source, root, published, scores, EVENT_PREFIX)
+    return spark.read.parquet(out)

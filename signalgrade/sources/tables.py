@@ -63,7 +63,17 @@ def stream_table(spark: SparkSession, source: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    path = f"{source.rstrip('/')}/{name}.parquet"
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder, admitting only that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(p)
 
 
 @dataclass
