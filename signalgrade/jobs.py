@@ -236,7 +236,7 @@ def canonical_links(spark, source):
 
 def attribute_requests(spark, source):
     records, scores = _scores(spark, source)
-    return attribution.attribute_requests(Tables(spark, source).page_requests, records, scores, EVENT_PREFIX)
+    return attribution.attribute_requests(Tables(spark, source).page_requests, scores, EVENT_PREFIX)
 
 
 def request_daily_funnel(spark, source):
@@ -419,5 +419,5 @@ def stream_request_attribution(spark, source):
                                       f"{as_of:%Y%m%d}", document=False)
     published = snapshot_io.read_snapshot(spark, path)
     scores = scorecards.scorecard(published, as_of)
-    out = streams.request_attribution_stream(spark, source, root, published, scores, EVENT_PREFIX)
+    out = streams.request_attribution_stream(spark, source, root, scores, EVENT_PREFIX)
     return spark.read.parquet(out)

@@ -93,6 +93,23 @@ def collect_ranked(df: DataFrame, keys: Sequence[str], rank: str, item: Column,
     return df.groupBy(*keys).agg(F.transform(pairs, lambda p: p["v"]).alias(out))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it back.
+
+    For an intermediate that several branches of one plan consume: the expensive input is
+    scanned and aggregated once, lineage is cut, and a lost executor costs a re-read of the
+    checkpoint files instead of a recomputation.  The folder comes from the cluster's
+    ``spark.checkpoint.dir`` setting.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def count_distinct_exact(col: str | Column) -> Column:
     """Exact distinct count of non-NULL values."""
     return F.count_distinct(col)

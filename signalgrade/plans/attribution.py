@@ -35,7 +35,7 @@ def canonical_links(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests).select("request_id", canonical_url(F.col("url")).alias("canonical_url"))
 
 
-def attribute_requests(requests: DataFrame, records: DataFrame, scores: DataFrame,
+def attribute_requests(requests: DataFrame, scores: DataFrame,
                        prefix: str = "Scorecard", policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per scorecard request: provider, view, lookup status, band shown and event label."""
     r = distinct_requests(requests).where(~is_payout_page(F.col("url")))
@@ -43,11 +43,12 @@ def attribute_requests(requests: DataFrame, records: DataFrame, scores: DataFram
                  resolve_provider_id(F.col("url"), True)["provider_id"].alias("provider_id"),
                  resolve_view(F.col("url")).alias("view"),
                  business_date(F.col("requested_at"), policy).alias("business_date"))
-    known = records.select("provider_id", F.lit(True).alias("_known"))
+    # Scores hold one row per published provider and view, so a matching score row also
+    # proves the record exists: one join answers both the status and the band.
     bands = scores.select("provider_id", "view", F.col("band").alias("_band"))
-    j = r.join(known, "provider_id", "left").join(bands, ["provider_id", "view"], "left")
+    j = r.join(bands, ["provider_id", "view"], "left")
     status = (F.when(F.col("provider_id").isNull(), F.lit("no_id"))
-              .when(F.col("_known"), F.lit("ok")).otherwise(F.lit("not_ready")))
+              .when(F.col("_band").isNotNull(), F.lit("ok")).otherwise(F.lit("not_ready")))
     band = F.when(status == "ok", F.col("_band"))
     return j.select(
         "request_id", "provider_id", "view", status.alias("status"), band.alias("band"),

@@ -91,8 +91,7 @@ def open_ticket_counts_stream(spark: SparkSession, source: str, root: str,
     return out
 
 
-def request_attribution_stream(spark: SparkSession, source: str, root: str, records: DataFrame,
-                               scores: DataFrame, prefix: str = "Scorecard",
+def request_attribution_stream(spark: SparkSession, source: str, root: str, scores: DataFrame, prefix: str = "Scorecard",
                                max_files_per_trigger: int | None = None, available_now: bool = True) -> str:
     """Attribute scorecard requests as they arrive against a fixed published snapshot.
 
@@ -100,7 +99,7 @@ def request_attribution_stream(spark: SparkSession, source: str, root: str, reco
     snapshot side of the joins is static.  Output is appended through the file sink.
     """
     requests = stream_table(spark, source, "page_requests", max_files_per_trigger)
-    attributed = attribution.attribute_requests(requests, records, scores, prefix)
+    attributed = attribution.attribute_requests(requests, scores, prefix)
     out = f"{root}/result"
     _run(attributed.writeStream.outputMode("append").format("parquet").option("path", out),
          f"{root}/_checkpoint", available_now)
