@@ -421,3 +421,15 @@ def stream_request_attribution(spark, source):
     scores = scorecards.scorecard(published, as_of)
     out = streams.request_attribution_stream(spark, source, root, scores, EVENT_PREFIX)
     return spark.read.parquet(out)
+
+
+def complaints_current_merge(spark, source, batches: int = 3):
+    """Apply the complaint versions in hash batches, then replay them all once more."""
+    from signalgrade.plans import ledger
+    root = output_root(spark, "complaints_ledger")
+    rows = Tables(spark, source).complaints
+    part = F.pmod(F.xxhash64("complaint_id", "synced_at"), F.lit(batches))
+    for i in range(batches):
+        ledger.apply_batch(spark, root, rows.where(part == i))
+    ledger.apply_batch(spark, root, rows)
+    return ledger.current_complaints(ledger.read_ledger(spark, root))
