@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from signalgrade.plans import metrics, worklists
+from signalgrade.plans import audits, history, metrics, settlement, worklists
 
 
 def reference_sql(as_of: dt.date) -> dict[str, str]:
     params = {"as_of": as_of.isoformat()}
     params["provider_tracks"] = metrics.PROVIDER_TRACKS_SQL.format(**params)
+    params["connection_areas"] = worklists.CONNECTION_AREAS_SQL
     templates = {
         "latest_snapshot": metrics.LATEST_SNAPSHOT_SQL,
         "provider_tracks": metrics.PROVIDER_TRACKS_SQL,
@@ -25,5 +26,28 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "connection_areas": worklists.CONNECTION_AREAS_SQL,
         "weak_connections": worklists.WEAK_CONNECTIONS_SQL,
         "open_tickets": worklists.OPEN_TICKETS_SQL,
+        "open_ticket_backlog": audits.OPEN_TICKET_BACKLOG_SQL,
+        "complaint_class_mix": audits.COMPLAINT_CLASS_MIX_SQL,
+        "stale_providers": audits.STALE_PROVIDERS_SQL,
+        "id_case_collisions": audits.ID_CASE_COLLISIONS_SQL,
+        "duplicate_current_connections": audits.DUPLICATE_CURRENT_CONNECTIONS_SQL,
+        "tat_flag_audit": audits.TAT_FLAG_AUDIT_SQL,
+        "orphan_complaints": audits.ORPHAN_COMPLAINTS_SQL,
+        "silent_devices": audits.SILENT_DEVICES_SQL,
+        "inactive_pinging_devices": audits.INACTIVE_PINGING_DEVICES_SQL,
+        "partner_daily_optical": audits.PARTNER_DAILY_OPTICAL_SQL,
+        "replication_lag": audits.REPLICATION_LAG_SQL,
+        "account_mapping_gaps": audits.ACCOUNT_MAPPING_GAPS_SQL,
+        "area_open_tickets": audits.AREA_OPEN_TICKETS_SQL,
+        "provider_device_health": audits.PROVIDER_DEVICE_HEALTH_SQL,
+        "snapshot_quarantine": audits.SNAPSHOT_QUARANTINE_SQL,
+        "daily_optical_rates": history.DAILY_OPTICAL_RATES_SQL,
+        "rolling_optical_rates": history.ROLLING_OPTICAL_RATES_SQL,
+        "daily_sla_rates": history.DAILY_SLA_RATES_SQL,
+        "track_history": history.TRACK_HISTORY_SQL,
+        "enrolment_track_drift": history.ENROLMENT_TRACK_DRIFT_SQL,
+        "billing_calendar": history.BILLING_CALENDAR_SQL,
+        "settle_cycle": settlement.SETTLE_CYCLE_SQL,
+        "payout_summary": settlement.PAYOUT_SUMMARY_SQL,
     }
     return {name: sql.format(**params) for name, sql in templates.items()}

@@ -251,3 +251,139 @@ def resolution_time_profile(complaints: DataFrame, policy: Policy = DEFAULT_POLI
     pct = exact_percentiles(rows, ["provider_id", "month"], "hours", [0.5, 0.9], ["p50_hours", "p90_hours"], 0.25)
     return counts.join(pct, ["provider_id", "month"], "left").select(
         "provider_id", "month", "resolved", "within_4h", "p50_hours", "p90_hours")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_OPEN_ONCE = """(SELECT DISTINCT ON (complaint_id) * FROM complaints
+  WHERE is_current AND primary_class = 'SERVICE_ISSUE' AND resolved_at IS NULL)"""
+
+OPEN_TICKET_BACKLOG_SQL = """
+WITH t AS (SELECT provider_id, CAST(DATE '{as_of}' - CAST(opened_at AS DATE) AS INTEGER) AS age
+           FROM """ + _OPEN_ONCE + """)
+SELECT provider_id, count(*) AS open_count, max(age) AS oldest_age,
+       count(*) FILTER (WHERE age <= 1) AS age_0_1, count(*) FILTER (WHERE age BETWEEN 2 AND 7) AS age_2_7,
+       count(*) FILTER (WHERE age BETWEEN 8 AND 30) AS age_8_30, count(*) FILTER (WHERE age > 30) AS age_over_30
+FROM t GROUP BY provider_id
+"""
+
+COMPLAINT_CLASS_MIX_SQL = """
+SELECT provider_id, CAST(date_trunc('month', opened_at) AS DATE) AS month, primary_class,
+       count(DISTINCT complaint_id) AS complaints,
+       count(DISTINCT complaint_id) FILTER (WHERE resolved_at IS NULL) AS open,
+       coalesce(primary_class = 'SERVICE_ISSUE', false) AS counted_in_sla
+FROM complaints WHERE is_current GROUP BY ALL
+"""
+
+STALE_PROVIDERS_SQL = """
+SELECT provider_id, max(snapshot_date) AS last_snapshot_date,
+       CAST(DATE '{as_of}' - max(snapshot_date) AS INTEGER) AS days_stale
+FROM metric_snapshots WHERE is_current AND snapshot_date <= DATE '{as_of}'
+  AND provider_id IS NOT NULL AND provider_id <> ''
+GROUP BY provider_id HAVING max(snapshot_date) < DATE '{as_of}'
+"""
+
+ID_CASE_COLLISIONS_SQL = """
+SELECT lower(provider_id) AS lower_id, list_sort(list(DISTINCT provider_id)) AS variants,
+       max(provider_id) AS kept_id, count(*) AS rows
+FROM metric_snapshots WHERE is_current AND provider_id IS NOT NULL AND provider_id <> ''
+GROUP BY 1 HAVING count(DISTINCT provider_id) >= 2
+"""
+
+DUPLICATE_CURRENT_CONNECTIONS_SQL = """
+SELECT connection_id, count(*) AS current_rows, count(DISTINCT service_address) AS distinct_addresses,
+       count(DISTINCT provider_id) AS providers, max(synced_at) AS latest_synced_at
+FROM connections WHERE is_current GROUP BY connection_id HAVING count(*) >= 2
+"""
+
+TAT_FLAG_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT ON (complaint_id) * FROM complaints
+           WHERE is_current AND primary_class = 'SERVICE_ISSUE' AND resolved_at IS NOT NULL),
+x AS (SELECT complaint_id, provider_id, date_diff('microsecond', opened_at, resolved_at) / 3600000000.0 AS hours,
+             resolved_within_tat AS stored_flag,
+             date_diff('microsecond', opened_at, resolved_at) <= 14400000000 AS computed_flag FROM c)
+SELECT *, CASE WHEN stored_flag IS NULL THEN 'null_flag' ELSE 'mismatch' END AS issue
+FROM x WHERE stored_flag IS NULL OR stored_flag <> computed_flag
+"""
+
+ORPHAN_COMPLAINTS_SQL = """
+WITH k AS (SELECT connection_id, bool_or(is_current) AS any_current FROM connections GROUP BY 1),
+c AS """ + _OPEN_ONCE + """
+SELECT c.complaint_id, c.provider_id, c.connection_id,
+       CASE WHEN c.connection_id IS NULL THEN 'no_connection_id'
+            WHEN k.connection_id IS NULL THEN 'unknown_connection' ELSE 'no_current_version' END AS reason
+FROM c LEFT JOIN k ON k.connection_id = c.connection_id
+WHERE c.connection_id IS NULL OR k.connection_id IS NULL OR NOT k.any_current
+"""
+
+_WINDOW_READINGS = """(SELECT * FROM device_pings WHERE optical_avg IS NOT NULL
+  AND reading_date BETWEEN DATE '{as_of}' - INTERVAL 15 DAY AND DATE '{as_of}')"""
+
+SILENT_DEVICES_SQL = """
+SELECT partner_id, device_id, max(reading_date) AS last_date,
+       CAST(DATE '{as_of}' - max(reading_date) AS INTEGER) AS days_silent, avg(optical_avg) AS mean_dbm
+FROM """ + _WINDOW_READINGS + """ r WHERE device_id IN (SELECT device_id FROM active_devices)
+GROUP BY 1, 2 HAVING max(reading_date) < DATE '{as_of}' - INTERVAL 3 DAY
+"""
+
+INACTIVE_PINGING_DEVICES_SQL = """
+SELECT partner_id, device_id, count(*) AS readings, max(reading_date) AS last_date, avg(optical_avg) AS mean_dbm
+FROM """ + _WINDOW_READINGS + """ r WHERE device_id NOT IN (SELECT device_id FROM active_devices)
+GROUP BY 1, 2
+"""
+
+PARTNER_DAILY_OPTICAL_SQL = """
+SELECT partner_id, reading_date, count(DISTINCT device_id) AS devices, count(*) AS readings,
+       avg(optical_avg) AS mean_dbm, count(*) FILTER (WHERE optical_avg < -25) / count(*) AS weak_share
+FROM device_pings WHERE optical_avg IS NOT NULL GROUP BY 1, 2
+"""
+
+REPLICATION_LAG_SQL = """
+WITH r AS (
+  SELECT 'metric_snapshots' AS table_name, snapshot_date AS business_date, synced_at FROM metric_snapshots
+  UNION ALL SELECT 'telemetry_rollups', signal_date, synced_at FROM telemetry_rollups
+  UNION ALL SELECT 'complaints', CAST(opened_at AS DATE), synced_at FROM complaints)
+SELECT table_name, business_date, count(*) AS rows,
+       count(*) FILTER (WHERE synced_at >= CAST(business_date + INTERVAL 2 DAY AS TIMESTAMP)) AS late_rows,
+       max(date_diff('microsecond', CAST(business_date AS TIMESTAMP), synced_at)) / 3600000000.0 AS max_lag_hours
+FROM r GROUP BY 1, 2
+"""
+
+ACCOUNT_MAPPING_GAPS_SQL = """
+WITH t AS ({provider_tracks}),
+n AS (SELECT provider_id, count(DISTINCT partner_id) AS n FROM provider_accounts WHERE is_current GROUP BY 1)
+SELECT t.provider_id, t.track, coalesce(n.n, 0) AS current_partners
+FROM t LEFT JOIN n ON n.provider_id = t.provider_id
+WHERE t.track IN ('A', 'B') AND t.provider_id IS NOT NULL AND coalesce(n.n, 0) <> 1
+"""
+
+AREA_OPEN_TICKETS_SQL = """
+WITH areas AS ({connection_areas}),
+t AS (SELECT c.provider_id, coalesce(a.area, '') AS area,
+             CAST(DATE '{as_of}' - CAST(c.opened_at AS DATE) AS INTEGER) AS age
+      FROM complaints c LEFT JOIN areas a ON a.connection_id = c.connection_id
+      WHERE c.is_current AND c.primary_class = 'SERVICE_ISSUE' AND c.resolved_at IS NULL)
+SELECT provider_id, area, count(*) AS tickets, max(age) AS oldest_age FROM t GROUP BY 1, 2
+"""
+
+PROVIDER_DEVICE_HEALTH_SQL = """
+WITH p AS (SELECT DISTINCT provider_id, partner_id FROM provider_accounts WHERE is_current),
+d AS (SELECT p.provider_id, r.device_id, avg(r.optical_avg) AS mean_dbm, max(r.reading_date) AS last_date,
+             bool_or(r.device_id IN (SELECT device_id FROM active_devices)) AS active
+      FROM """ + _WINDOW_READINGS + """ r JOIN p ON p.partner_id = r.partner_id GROUP BY 1, 2),
+f AS (SELECT *, active AND last_date >= DATE '{as_of}' - INTERVAL 3 DAY AS live FROM d)
+SELECT provider_id, count(*) AS reporting, count(*) FILTER (WHERE active) AS active,
+       count(*) FILTER (WHERE live) AS live, count(*) FILTER (WHERE live AND mean_dbm < -25) AS weak,
+       CASE WHEN count(*) FILTER (WHERE live) > 0 THEN
+         count(*) FILTER (WHERE live AND mean_dbm < -25) * 100.0 / count(*) FILTER (WHERE live) END AS weak_pct
+FROM f GROUP BY 1
+"""
+
+SNAPSHOT_QUARANTINE_SQL = """
+SELECT provider_id, snapshot_date, synced_at, optical_ok_rate,
+  CASE WHEN provider_id IS NULL OR regexp_matches(provider_id, '^\\s*$') THEN 'missing_id'
+       WHEN optical_ok_rate < 0 OR optical_ok_rate > 100 THEN 'bad_rate'
+       WHEN lookback_start IS NULL OR lookback_end IS NULL OR lookback_end <= lookback_start THEN 'bad_lookback'
+       WHEN snapshot_date > DATE '{as_of}' THEN 'future_date' END AS reason
+FROM metric_snapshots WHERE is_current
+"""

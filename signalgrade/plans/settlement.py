@@ -174,3 +174,42 @@ def settlement_daily_map(enrolments: DataFrame, rollups: DataFrame, complaints:
         F.when(F.col("track") != "U", ratio_pct(num, den)).alias("day_pct"),
         F.when(in_window & (F.col("track") != "U"), ratio_pct(win_num, win_den)).alias("window_pct"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def settle_cycle_sql(start: str, end: str, length: int) -> str:
+    """Settlement of the cycle ``start``..``end`` for every enrolled provider."""
+    return f"""
+WITH e AS (
+  SELECT provider_id, joined_on,
+         CASE WHEN upper(trim(track)) IN ('A', 'B') THEN upper(trim(track)) ELSE 'U' END AS track
+  FROM (SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY joined_on, track NULLS LAST) AS rn FROM enrolments)
+  WHERE rn = 1),
+a AS (SELECT provider_id, sum(ok_pings) AS ok, sum(all_pings) AS al FROM telemetry_rollups
+      WHERE is_current AND signal_date BETWEEN DATE '{end}' - INTERVAL 4 DAY AND DATE '{end}' GROUP BY 1),
+b AS (SELECT provider_id, count(*) FILTER (WHERE resolved_within_tat) AS ok, count(*) AS n FROM complaints
+      WHERE is_current AND primary_class = 'SERVICE_ISSUE'
+        AND CAST(opened_at AS DATE) BETWEEN DATE '{end}' - INTERVAL 14 DAY AND DATE '{end}' GROUP BY 1),
+g AS (SELECT e.*, CASE WHEN e.track = 'A' AND a.al <> 0 THEN CAST(a.ok AS DOUBLE) / a.al * 100
+                       WHEN e.track = 'B' AND b.n <> 0 THEN CAST(b.ok AS DOUBLE) / b.n * 100 END AS graded_pct,
+             CAST(least(greatest(DATE '{end}' - greatest(e.joined_on, DATE '{start}') + 1, 0), {length}) AS INTEGER) AS days
+      FROM e LEFT JOIN a ON a.provider_id = e.provider_id LEFT JOIN b ON b.provider_id = e.provider_id)
+SELECT provider_id, track, joined_on, graded_pct, coalesce(graded_pct >= 80, false) AS passed, days,
+       CASE WHEN coalesce(graded_pct >= 80, false)
+            THEN CAST(round(CAST(days AS DECIMAL(20, 6)) * 10000 / {length}) AS BIGINT) ELSE 0 END AS amount
+FROM g
+"""
+
+
+SETTLE_CYCLE_SQL = settle_cycle_sql("2026-11-16", "2026-12-15", 30)
+
+PAYOUT_SUMMARY_SQL = """
+WITH s AS (""" + SETTLE_CYCLE_SQL + """),
+t AS (SELECT unnest(['A', 'B', 'U']) AS track)
+SELECT t.track, count(s.provider_id) AS enrolled, count(s.graded_pct) AS graded,
+       count(*) FILTER (WHERE s.passed) AS passed, count(*) FILTER (WHERE s.amount = 10000) AS full,
+       count(*) FILTER (WHERE s.amount > 0 AND s.amount < 10000) AS prorated,
+       CAST(coalesce(sum(s.amount), 0) AS BIGINT) AS total_amount
+FROM t LEFT JOIN s ON s.track = t.track GROUP BY t.track
+"""

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of_spark
+from conftest import close, data_dir, rows_of_spark
 from signalgrade import jobs
 from signalgrade.plans import history, metrics, settlement, snapshot, worklists
 from signalgrade.sources.tables import Tables
@@ -37,7 +37,8 @@ def out_dir(spark):
 
 
 def same(a, b):
-    assert rows_of_spark(a) == rows_of_spark(b)
+    x, y = rows_of_spark(a), rows_of_spark(b)
+    assert len(x) == len(y) and all(close(p, q) for p, q in zip(x, y))
 
 
 def test_streams_equal_batch(spark, folder, tables, out_dir):
