@@ -79,7 +79,8 @@ def write_snapshot(records: DataFrame, meta_for, root: str, run_id: str,
     """
     spark = records.sparkSession
     base = run_path(root, run_id)
-    to_short(records).write.mode("overwrite").option("encoding", "UTF-8").json(f"{base}/records")
+    # Records are exported in provider order (a range shuffle over one row per provider).
+    to_short(records).orderBy("id").write.mode("overwrite").option("encoding", "UTF-8").json(f"{base}/records")
     written = read_snapshot(spark, base, "lines")
     meta_for(written).write.mode("overwrite").json(f"{base}/meta")
     if document:
