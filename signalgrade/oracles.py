@@ -41,6 +41,7 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "area_open_tickets": audits.AREA_OPEN_TICKETS_SQL,
         "provider_device_health": audits.PROVIDER_DEVICE_HEALTH_SQL,
         "snapshot_quarantine": audits.SNAPSHOT_QUARANTINE_SQL,
+        "input_validation_report": audits.INPUT_VALIDATION_REPORT_SQL,
         "daily_optical_rates": history.DAILY_OPTICAL_RATES_SQL,
         "rolling_optical_rates": history.ROLLING_OPTICAL_RATES_SQL,
         "daily_sla_rates": history.DAILY_SLA_RATES_SQL,
@@ -49,5 +50,6 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "billing_calendar": history.BILLING_CALENDAR_SQL,
         "settle_cycle": settlement.SETTLE_CYCLE_SQL,
         "payout_summary": settlement.PAYOUT_SUMMARY_SQL,
+        "cycle_settlement_history": settlement.CYCLE_SETTLEMENT_HISTORY_SQL,
     }
     return {name: sql.format(**params) for name, sql in templates.items()}

@@ -387,3 +387,29 @@ SELECT provider_id, snapshot_date, synced_at, optical_ok_rate,
        WHEN snapshot_date > DATE '{as_of}' THEN 'future_date' END AS reason
 FROM metric_snapshots WHERE is_current
 """
+
+_JSON_OBJECT_SQL = ("(CASE WHEN json_valid(service_address) THEN json_type(service_address) = 'OBJECT' AND "
+                    "len(json_keys(service_address)) = len(list_distinct(json_keys(service_address))) "
+                    "ELSE false END)")
+
+INPUT_VALIDATION_REPORT_SQL = """
+SELECT 'metric_snapshots' AS table_name, 'missing_id' AS rule,
+       count(*) FILTER (WHERE provider_id IS NULL OR regexp_matches(provider_id, '^\\s*$')) AS violations FROM metric_snapshots
+UNION ALL SELECT 'metric_snapshots', 'rate_out_of_range', count(*) FILTER (WHERE optical_ok_rate < 0 OR optical_ok_rate > 100) FROM metric_snapshots
+UNION ALL SELECT 'metric_snapshots', 'bad_lookback', count(*) FILTER (WHERE lookback_start IS NULL OR lookback_end IS NULL OR lookback_end <= lookback_start) FROM metric_snapshots
+UNION ALL SELECT 'metric_snapshots', 'future_date', count(*) FILTER (WHERE snapshot_date > DATE '{as_of}') FROM metric_snapshots
+UNION ALL SELECT 'metric_snapshots', 'repeated_row', (SELECT count(*) FROM metric_snapshots) - (SELECT count(*) FROM (SELECT DISTINCT * FROM metric_snapshots))
+UNION ALL SELECT 'telemetry_rollups', 'ok_exceeds_all', count(*) FILTER (WHERE ok_pings > all_pings) FROM telemetry_rollups
+UNION ALL SELECT 'telemetry_rollups', 'zero_pings', count(*) FILTER (WHERE all_pings = 0) FROM telemetry_rollups
+UNION ALL SELECT 'telemetry_rollups', 'future_date', count(*) FILTER (WHERE signal_date > DATE '{as_of}') FROM telemetry_rollups
+UNION ALL SELECT 'complaints', 'resolved_before_opened', count(*) FILTER (WHERE resolved_at < opened_at) FROM complaints
+UNION ALL SELECT 'complaints', 'unknown_class', count(*) FILTER (WHERE primary_class IS NULL OR primary_class NOT IN
+  ('SERVICE_ISSUE', 'BILLING', 'INSTALLATION', 'RELOCATION', 'PLAN_CHANGE')) FROM complaints
+UNION ALL SELECT 'complaints', 'repeated_row', (SELECT count(*) FROM complaints) - (SELECT count(*) FROM (SELECT DISTINCT * FROM complaints))
+UNION ALL SELECT 'connections', 'bad_address', count(*) FILTER (WHERE service_address IS NULL OR NOT """ + _JSON_OBJECT_SQL + """) FROM connections
+UNION ALL SELECT 'device_pings', 'null_reading', count(*) FILTER (WHERE optical_avg IS NULL) FROM device_pings
+UNION ALL SELECT 'device_pings', 'sentinel_reading', count(*) FILTER (WHERE optical_avg = -40 OR optical_avg = 0) FROM device_pings
+UNION ALL SELECT 'device_pings', 'future_date', count(*) FILTER (WHERE reading_date > DATE '{as_of}') FROM device_pings
+UNION ALL SELECT 'device_pings', 'repeated_row', (SELECT count(*) FROM device_pings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM device_pings))
+UNION ALL SELECT 'page_requests', 'repeated_request', count(*) - count(DISTINCT request_id) FROM page_requests
+"""

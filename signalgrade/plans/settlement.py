@@ -213,3 +213,17 @@ SELECT t.track, count(s.provider_id) AS enrolled, count(s.graded_pct) AS graded,
        CAST(coalesce(sum(s.amount), 0) AS BIGINT) AS total_amount
 FROM t LEFT JOIN s ON s.track = t.track GROUP BY t.track
 """
+
+
+def _history_part(start: str, end: str, length: int) -> str:
+    return (f"SELECT provider_id, DATE '{start}' AS cycle_start, DATE '{end}' AS cycle_end, track, graded_pct, "
+            f"passed, days, amount FROM ({settle_cycle_sql(start, end, length)}) "
+            f"WHERE joined_on <= DATE '{end}'")
+
+
+CYCLE_SETTLEMENT_HISTORY_SQL = "\nUNION ALL\n".join([
+    _history_part("2026-08-16", "2026-09-15", 31),
+    _history_part("2026-09-16", "2026-10-15", 30),
+    _history_part("2026-10-16", "2026-11-15", 31),
+    _history_part("2026-11-16", "2026-12-15", 30),
+])

@@ -180,3 +180,22 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, folder, name):
 def test_date_filters_reach_the_scan(spark, folder):
     plan = jobs.live_device_health(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(reading_date,2026-12-05)" in plan
+
+
+def test_published_json_uses_short_keys_and_omits_absent_fields(spark, tables, out_dir):
+    import json
+    from signalgrade.sources import snapshot_io
+    records = snapshot.snapshot_records(tables, AS_OF)
+    root = jobs.output_root(spark, "format_check")
+    meta_for = lambda w: snapshot.snapshot_meta(metrics.provider_metrics(
+        tables.metric_snapshots, tables.telemetry_rollups, tables.complaints, AS_OF), w)
+    path = snapshot_io.write_snapshot(records, meta_for, root, "r1")
+    lines = [json.loads(r.value) for r in spark.read.text(f"{path}/records").collect()]
+    allowed = set(snapshot_io.SHORT_KEYS.values())
+    assert lines and all(set(x) <= allowed and {"id", "tr", "cn"} <= set(x) for x in lines)
+    assert all(None not in x.values() for x in lines)
+    assert all(("ok" in x) == ("all" in x) and x.get("all", 1) != 0 for x in lines)
+    meta = spark.read.json(f"{path}/meta").collect()
+    assert len(meta) == 1 and meta[0].provider_count == len(lines)
+    assert meta[0].generated_at.endswith(" IST")
+    assert snapshot_io.current_run(spark, root) == path
