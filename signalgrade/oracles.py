@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from signalgrade.plans import audits, history, metrics, settlement, worklists
+from signalgrade.plans import audits, history, metrics, scorecard, settlement, snapshot, worklists
 
 
 def reference_sql(as_of: dt.date) -> dict[str, str]:
@@ -52,4 +52,15 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "payout_summary": settlement.PAYOUT_SUMMARY_SQL,
         "cycle_settlement_history": settlement.CYCLE_SETTLEMENT_HISTORY_SQL,
     }
+    params["provider_metrics"] = metrics.PROVIDER_METRICS_SQL.format(**params)
+    params["weak_connections"] = worklists.WEAK_CONNECTIONS_SQL.format(**params)
+    params["open_tickets"] = worklists.OPEN_TICKETS_SQL.format(**params)
+    params["snapshot_records"] = snapshot.SNAPSHOT_RECORDS_SQL.format(**params)
+    params["scorecard"] = scorecard.SCORECARD_SQL.format(**params)
+    templates.update({
+        "snapshot_refresh": snapshot.SNAPSHOT_RECORDS_SQL,
+        "scorecard": scorecard.SCORECARD_SQL,
+        "band_distribution": scorecard.BAND_DISTRIBUTION_SQL,
+        "report_links": scorecard.REPORT_LINKS_SQL,
+    })
     return {name: sql.format(**params) for name, sql in templates.items()}

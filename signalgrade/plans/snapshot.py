@@ -138,3 +138,25 @@ def snapshot_upsert(published: DataFrame, fresh: DataFrame, published_on: dt.dat
         *[F.col(f"a.{c}").alias(c) for c in RECORD_SCHEMA.fieldNames()],
         F.when(same, F.col("b.updated_on")).otherwise(F.lit(run_on)).alias("updated_on"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _normalized_sql(name: str) -> str:
+    return (f"(SELECT * EXCLUDE (rn) FROM (SELECT *, lower(provider_id) AS lid, row_number() OVER "
+            f"(PARTITION BY lower(provider_id) ORDER BY provider_id DESC) AS rn FROM {name} "
+            f"WHERE provider_id IS NOT NULL AND provider_id <> '') WHERE rn = 1)")
+
+
+SNAPSHOT_RECORDS_SQL = """
+WITH pm AS ({provider_metrics}), wk AS ({weak_connections}), tk AS ({open_tickets}),
+m AS """ + _normalized_sql("pm") + """, w AS """ + _normalized_sql("wk") + """, t AS """ + _normalized_sql("tk") + """
+SELECT m.lid AS provider_id, m.track, coalesce(m.active_connections, 0) AS active_connections,
+       CASE WHEN coalesce(m.all_pings, 0) <> 0 THEN m.ok_pings END AS ok_pings,
+       CASE WHEN coalesce(m.all_pings, 0) <> 0 THEN m.all_pings END AS all_pings,
+       CASE WHEN coalesce(m.sla_total, 0) <> 0 THEN m.sla_ok END AS sla_ok,
+       CASE WHEN coalesce(m.sla_total, 0) <> 0 THEN m.sla_total END AS sla_total,
+       round(CAST(m.opening_rate AS DECIMAL(38, 10)), 1)::DOUBLE AS opening_rate,
+       w.weak_count, w.weak_devices, t.open_count, t.open_tickets
+FROM m LEFT JOIN w ON w.lid = m.lid LEFT JOIN t ON t.lid = m.lid
+"""
