@@ -82,3 +82,29 @@ def test_url_queries_match_plain_python(spark, name):
     assert not bad, bad[:5]
     assert not [(u, views[i]) for i, u in urls.items() if views[i] != view(u)]
     assert not [(u, links[i]) for i, u in urls.items() if links[i] != canonical(u)]
+
+
+def test_payout_lookup_and_daily_reach(spark):
+    import datetime as dt
+    folder = data_dir("sf0.01")
+    reqs = spark.read.parquet(f"{folder}/page_requests.parquet").collect()
+    paid = {r.provider_id: r.amount for r in jobs.payout_notices(spark, folder).collect()}
+    got = {r.request_id: (r.provider_id, r.status, r.amount) for r in jobs.lookup_payouts(spark, folder).collect()}
+    want = {}
+    for r in reqs:
+        if _split(r.url)[2].startswith("/payout/"):
+            pid = resolve(r.url)[0]
+            status = "no_id" if pid is None else ("paid" if pid in paid else "not_paid")
+            want[r.request_id] = (pid, status, paid.get(pid) if status == "paid" else None)
+    assert got == want
+    per_day, ids = {}, {}
+    for r in reqs:
+        day = (r.requested_at + dt.timedelta(minutes=330)).date()
+        ids.setdefault(day, set()).add(r.request_id)
+        pid = resolve(r.url)[0]
+        if pid is not None:
+            per_day.setdefault(day, set()).add(pid)
+    for r in jobs.approx_daily_reach(spark, folder).collect():
+        exact = len(per_day.get(r.business_date, ()))
+        assert r.requests == len(ids[r.business_date])
+        assert r.providers_est == exact if exact < 100 else abs(r.providers_est - exact) <= 0.05 * exact
