@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from signalgrade.functions.calendar import billing_cycle, cycle_label, grade_days
 from signalgrade.functions.scoring import classify_track, normalize_track, ratio_pct, round_half_up
-from signalgrade.operators.relational import current_rows, date_between, first_k, first_per_key, tie_break
+from signalgrade.operators.relational import current_rows, date_between, first_k, first_per_key, materialize
 from signalgrade.plans.metrics import provider_tracks, service_complaints
 from signalgrade.plans.settlement import enrolled_providers
 from signalgrade.plans.worklists import active_only, device_sums
@@ -196,7 +196,7 @@ def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFra
             F.max("reading_date").alias("last_date"))
     dev = spread.join(cohort, ["partner_id", "as_of"], "inner").groupBy("as_of", "provider_id", "device_id").agg(
         (F.sum("dbm_sum") / F.sum("readings")).alias("mean_dbm"), F.max("last_date").alias("last_date"))
-    live = dev.where(F.col("last_date") >= F.date_sub(F.col("as_of"), policy.liveness_days))
+    live = materialize(dev.where(F.col("last_date") >= F.date_sub(F.col("as_of"), policy.liveness_days)))
     counts = live.groupBy("as_of", "provider_id").agg(
         F.count_if(F.col("mean_dbm") < F.lit(float(policy.weak_dbm))).cast("long").alias("weak_count"))
     top = first_k(live, ["as_of", "provider_id"], [F.col("mean_dbm").asc(), F.col("device_id").asc()], policy.top_k)

@@ -68,14 +68,15 @@ def run_path(root: str, run_id: str) -> str:
 
 
 def write_snapshot(records: DataFrame, meta_for, root: str, run_id: str,
-                   document: bool = True, document_shards: int = 8) -> str:
+                   document: bool = True, providers_per_document: int = 20_000) -> str:
     """Write one run's records (JSON lines), metadata and optional documents, then publish it.
 
     ``meta_for`` builds the one-row metadata from the records as written, so the refresh
     plan is evaluated once and everything after the first write reads the written table.
     The document form holds the same records as ``{"meta": ..., "data": {id: record}}``,
-    written as ``document_shards`` independent documents, each a valid {meta, data} object
-    for a hash-share of providers, so no single task assembles the whole snapshot.
+    written as independent documents of about ``providers_per_document`` providers each,
+    every one a valid {meta, data} object for a hash-share of providers, so no task ever
+    assembles more than one bounded shard.
     """
     spark = records.sparkSession
     base = run_path(root, run_id)
@@ -84,7 +85,10 @@ def write_snapshot(records: DataFrame, meta_for, root: str, run_id: str,
     written = read_snapshot(spark, base, "lines")
     meta_for(written).write.mode("overwrite").json(f"{base}/meta")
     if document:
-        meta_json = read_meta(spark, base).select(F.to_json(F.struct(*META_SCHEMA.fieldNames()))).first()[0]
+        meta_row = read_meta(spark, base).select(
+            F.to_json(F.struct(*META_SCHEMA.fieldNames())).alias("json"), "provider_count").first()
+        meta_json = meta_row["json"]
+        document_shards = max(1, -(-int(meta_row["provider_count"] or 0) // providers_per_document))
         short = spark.read.schema(SHORT_SCHEMA).json(f"{base}/records")
         # '"<id>":{record}' - a one-entry JSON map without its outer braces.
         one = F.to_json(F.create_map(F.col("id"), F.struct(*DOC_RECORD_SCHEMA.fieldNames())))
