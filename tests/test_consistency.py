@@ -199,3 +199,10 @@ def test_published_json_uses_short_keys_and_omits_absent_fields(spark, tables, o
     assert len(meta) == 1 and meta[0].provider_count == len(lines)
     assert meta[0].generated_at.endswith(" IST")
     assert snapshot_io.current_run(spark, root) == path
+
+
+@pytest.mark.parametrize("name", ["weak_connections", "open_tickets"])
+def test_top_k_lists_limit_rows_before_the_shuffle(spark, folder, name):
+    """A hot provider sends at most k rows per task: the plan keeps a partial group limit."""
+    plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan

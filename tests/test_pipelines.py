@@ -1,4 +1,7 @@
-"""Pipelines on small hand-built tables whose answers are worked out by hand."""
+"""Pipelines on small hand-built tables whose answers are worked out by hand.
+
+Every provider, device, complaint and address below is made up for the test.
+"""
 
 from __future__ import annotations
 
