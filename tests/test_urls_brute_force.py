@@ -108,3 +108,31 @@ def test_payout_lookup_and_daily_reach(spark):
         exact = len(per_day.get(r.business_date, ()))
         assert r.requests == len(ids[r.business_date])
         assert r.providers_est == exact if exact < 100 else abs(r.providers_est - exact) <= 0.05 * exact
+
+
+def test_attribution_and_funnel_match_plain_python(spark):
+    import datetime as dt
+    folder = data_dir("sf0.01")
+    reqs = {r.request_id: r for r in spark.read.parquet(f"{folder}/page_requests.parquet").collect()}
+    bands = {(r.provider_id, r.view): r.band for r in jobs.scorecard(spark, folder).collect()}
+    want = {}
+    for rid, r in reqs.items():
+        if _split(r.url)[2].startswith("/payout/"):
+            continue
+        pid, v = resolve(r.url)[0], view(r.url)
+        status = "no_id" if pid is None else ("ok" if (pid, v) in bands else "not_ready")
+        band = bands.get((pid, v)) if status == "ok" else None
+        label = f"Scorecard_View_{v}_{band}" if status == "ok" else None
+        want[rid] = (pid, v, status, band, label, (r.requested_at + dt.timedelta(minutes=330)).date())
+    got = {r.request_id: tuple(r)[1:] for r in jobs.attribute_requests(spark, folder).collect()}
+    assert got == want
+    funnel = {}
+    for pid, v, status, band, _, day in want.values():
+        f = funnel.setdefault((day, v, status), [0, set(), 0])
+        f[0] += 1
+        if pid is not None:
+            f[1].add(pid)
+        f[2] += band == "green"
+    got_f = {(r.business_date, r.view, r.status): (r.requests, r.providers, r.green)
+             for r in jobs.request_daily_funnel(spark, folder).collect()}
+    assert got_f == {k: (a, len(b), c) for k, (a, b, c) in funnel.items()}
