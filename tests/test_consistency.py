@@ -206,3 +206,31 @@ def test_top_k_lists_limit_rows_before_the_shuffle(spark, folder, name):
     """A hot provider sends at most k rows per task: the plan keeps a partial group limit."""
     plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_meta_and_changes_match_plain_python(spark, folder, tables):
+    meta = jobs.snapshot_meta(spark, folder).collect()
+    assert len(meta) == 1
+    m = meta[0]
+    recs = {r.provider_id: r for r in snapshot.snapshot_records(tables, AS_OF).collect()}
+    mets = metrics.provider_metrics(tables.metric_snapshots, tables.telemetry_rollups, tables.complaints,
+                                    AS_OF).collect()
+    named = [r for r in mets if r.provider_id]
+    assert (m.provider_count, m.track_a, m.track_b, m.track_u) == (
+        len(recs), sum(r.track == "A" for r in named), sum(r.track == "B" for r in named),
+        sum(r.track == "U" for r in named))
+    assert m.weak_lists == sum(r.weak_devices is not None for r in recs.values())
+    assert m.ticket_lists == sum(r.open_tickets is not None for r in recs.values())
+    assert (m.optical_window_days, m.sla_tat_hours, m.target_pct, m.track_split_pct,
+            m.weak_dbm_floor, m.weak_liveness_days) == (15, 4, 80, 75, -25, 3)
+    before = {r.provider_id: r for r in snapshot.snapshot_records(tables, AS_OF - dt.timedelta(days=1)).collect()}
+    want = {}
+    for pid in set(before) | set(recs):
+        b, a = before.get(pid), recs.get(pid)
+        if b is not None and a is not None and tuple(b) == tuple(a):
+            continue
+        change = "added" if b is None else "removed" if a is None else "changed"
+        want[pid] = (change, b and b.track, a and a.track, b and b.weak_count, a and a.weak_count,
+                     b and b.open_count, a and a.open_count)
+    got = {r.provider_id: tuple(r)[1:] for r in jobs.snapshot_changes(spark, folder).collect()}
+    assert got == want
