@@ -15,34 +15,39 @@ from signalgrade.functions.urls import canonical_url, is_payout_page, resolve_pr
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; retried requests repeat the same row."""
-    return requests.dropDuplicates(["request_id"])
+def distinct_requests(resolved: DataFrame) -> DataFrame:
+    """One row per request_id; retried requests repeat the same row.
+
+    Applied after each URL is reduced to its few resolved columns, so the de-duplication
+    shuffle carries small values rather than raw URLs (which may carry long junk tails).
+    """
+    return resolved.dropDuplicates(["request_id"])
 
 
 def request_provider_ids(requests: DataFrame) -> DataFrame:
     """Provider id and the URL part that supplied it, per request (payout pages skip the path)."""
-    r = distinct_requests(requests)
     res = resolve_provider_id(F.col("url"), ~is_payout_page(F.col("url")))
-    return r.select("request_id", res.alias("r")).select("request_id", "r.provider_id", "r.source")
+    r = requests.select("request_id", res.alias("r")).select("request_id", "r.provider_id", "r.source")
+    return distinct_requests(r)
 
 
 def request_views(requests: DataFrame) -> DataFrame:
-    return distinct_requests(requests).select("request_id", resolve_view(F.col("url")).alias("view"))
+    return distinct_requests(requests.select("request_id", resolve_view(F.col("url")).alias("view")))
 
 
 def canonical_links(requests: DataFrame) -> DataFrame:
-    return distinct_requests(requests).select("request_id", canonical_url(F.col("url")).alias("canonical_url"))
+    return distinct_requests(requests.select("request_id", canonical_url(F.col("url")).alias("canonical_url")))
 
 
 def attribute_requests(requests: DataFrame, scores: DataFrame,
                        prefix: str = "Scorecard", policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per scorecard request: provider, view, lookup status, band shown and event label."""
-    r = distinct_requests(requests).where(~is_payout_page(F.col("url")))
-    r = r.select("request_id",
-                 resolve_provider_id(F.col("url"), True)["provider_id"].alias("provider_id"),
-                 resolve_view(F.col("url")).alias("view"),
-                 business_date(F.col("requested_at"), policy).alias("business_date"))
+    r = requests.where(~is_payout_page(F.col("url"))).select(
+        "request_id",
+        resolve_provider_id(F.col("url"), True)["provider_id"].alias("provider_id"),
+        resolve_view(F.col("url")).alias("view"),
+        business_date(F.col("requested_at"), policy).alias("business_date"))
+    r = distinct_requests(r)
     # Scores hold one row per published provider and view, so a matching score row also
     # proves the record exists: one join answers both the status and the band.
     bands = scores.select("provider_id", "view", F.col("band").alias("_band"))
@@ -69,8 +74,8 @@ def request_daily_funnel(attributed: DataFrame) -> DataFrame:
 
 def lookup_payouts(requests: DataFrame, notices: DataFrame) -> DataFrame:
     """Per payout-page request: paid with amount, not paid, or no usable id."""
-    r = distinct_requests(requests).where(is_payout_page(F.col("url")))
-    r = r.select("request_id", resolve_provider_id(F.col("url"), False)["provider_id"].alias("provider_id"))
+    r = distinct_requests(requests.where(is_payout_page(F.col("url"))).select(
+        "request_id", resolve_provider_id(F.col("url"), False)["provider_id"].alias("provider_id")))
     paid = notices.select("provider_id", F.col("amount").alias("_amount"), F.lit(True).alias("_paid"))
     j = r.join(paid, "provider_id", "left")
     status = (F.when(F.col("provider_id").isNull(), F.lit("no_id"))
