@@ -179,98 +179,46 @@ def metrics_history(snapshots: DataFrame, rollups: DataFrame, complaints: DataFr
 def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFrame,
                        active_devices: DataFrame, first: dt.date, last: dt.date,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per business date and optical-track provider: weak live devices and how many are listed."""
+    """Per business date and optical-track provider: weak live devices and how many are listed.
+
+    Readings are reduced to one row per provider, device and day.  A device is live on date
+    D only if it reported on one of D-3..D, so each reading day r yields the dates
+    r..r+3 that come before the device's next reading day, each exactly once.  The trailing
+    sums for D = r+k are one range window per provider and device, frame [k-15, 0] days
+    around r, since no reading lies between r and D.  Work grows with device-days, and the
+    window is keyed by device, so a hot partner spreads over many tasks.
+    """
     openings = monthly_openings(snapshots, first.replace(day=1), last).where(
         F.col("opening_rate") < F.lit(float(policy.split_pct)))
     month_end = F.date_sub(F.add_months(F.col("month"), 1), 1)
     cohort = openings.select("provider_id", F.explode(F.sequence(
         F.greatest(F.col("opening_date"), F.lit(first)), F.least(month_end, F.lit(last)))).alias("as_of"))
     acc = current_rows(accounts).select("provider_id", "partner_id").distinct()
-    cohort = cohort.join(acc, "provider_id", "inner")
     readings = date_between(pings, "reading_date", first - dt.timedelta(days=policy.optical_days), last) \
         .where(F.col("optical_avg").isNotNull())
     daily = active_only(device_sums(readings, ("partner_id", "device_id", "reading_date")), active_devices)
-    spread = daily.withColumn("as_of", _spread(F.col("reading_date"), policy.optical_days, first, last)) \
-        .groupBy("partner_id", "device_id", "as_of").agg(
-            F.sum("dbm_sum").alias("dbm_sum"), F.sum("readings").alias("readings"),
-            F.max("reading_date").alias("last_date"))
-    dev = spread.join(cohort, ["partner_id", "as_of"], "inner").groupBy("as_of", "provider_id", "device_id").agg(
-        (F.sum("dbm_sum") / F.sum("readings")).alias("mean_dbm"), F.max("last_date").alias("last_date"))
-    live = materialize(dev.where(F.col("last_date") >= F.date_sub(F.col("as_of"), policy.liveness_days)))
+    per_provider = daily.join(acc, "partner_id", "inner").groupBy("provider_id", "device_id", "reading_date").agg(
+        F.sum("dbm_sum").alias("dbm_sum"), F.sum("readings").alias("readings"))
+    w = Window.partitionBy("provider_id", "device_id").orderBy("_day")
+    day = per_provider.withColumn("_day", F.unix_date("reading_date"))
+    ks = range(policy.liveness_days + 1)
+    sums = []
+    for k in ks:
+        frame = w.rangeBetween(k - policy.optical_days, 0)
+        sums += [F.sum("dbm_sum").over(frame).alias(f"_s{k}"), F.sum("readings").over(frame).alias(f"_n{k}")]
+    nxt = F.coalesce(F.lead("_day").over(w), F.lit(2 ** 31 - 1))
+    windowed = day.select("provider_id", "device_id", "reading_date", "_day", nxt.alias("_next"), *sums)
+    steps = [F.struct(F.lit(k).alias("k"), F.col(f"_s{k}").alias("s"), F.col(f"_n{k}").alias("n")) for k in ks]
+    stepped = windowed.select("provider_id", "device_id", "reading_date", "_day", "_next",
+                              F.explode(F.array(*steps)).alias("x"))
+    as_of = F.date_add(F.col("reading_date"), F.col("x.k"))
+    live = stepped.where((F.col("_day") + F.col("x.k") < F.col("_next"))
+                         & (as_of >= F.lit(first)) & (as_of <= F.lit(last))).select(
+        as_of.alias("as_of"), "provider_id", "device_id", (F.col("x.s") / F.col("x.n")).alias("mean_dbm"))
+    live = materialize(live.join(cohort, ["provider_id", "as_of"], "left_semi"))
     counts = live.groupBy("as_of", "provider_id").agg(
         F.count_if(F.col("mean_dbm") < F.lit(float(policy.weak_dbm))).cast("long").alias("weak_count"))
     top = first_k(live, ["as_of", "provider_id"], [F.col("mean_dbm").asc(), F.col("device_id").asc()], policy.top_k)
     listed = top.where(F.round("mean_dbm", 0) < F.lit(policy.weak_dbm)).groupBy("as_of", "provider_id").agg(
         F.count(F.lit(1)).cast("int").alias("listed"))
     return listed.join(counts, ["as_of", "provider_id"], "inner").select("as_of", "provider_id", "weak_count", "listed")
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-DAILY_OPTICAL_RATES_SQL = """
-SELECT provider_id, signal_date, CAST(sum(ok_pings) AS BIGINT) AS ok_pings, CAST(sum(all_pings) AS BIGINT) AS all_pings,
-       CASE WHEN sum(all_pings) <> 0 THEN CAST(sum(ok_pings) AS DOUBLE) / sum(all_pings) * 100 END AS optical_pct
-FROM telemetry_rollups WHERE is_current AND signal_date <= DATE '{as_of}' GROUP BY 1, 2
-"""
-
-ROLLING_OPTICAL_RATES_SQL = """
-WITH d AS (SELECT provider_id, signal_date, sum(ok_pings) AS ok, sum(all_pings) AS al
-           FROM telemetry_rollups WHERE is_current AND signal_date <= DATE '{as_of}' GROUP BY 1, 2)
-SELECT a.provider_id, a.signal_date AS date, CAST(sum(b.ok) AS BIGINT) AS ok_pings,
-       CAST(sum(b.al) AS BIGINT) AS all_pings,
-       CASE WHEN sum(b.al) <> 0 THEN CAST(sum(b.ok) AS DOUBLE) / sum(b.al) * 100 END AS optical_pct,
-       CAST(count(*) AS INTEGER) AS window_dates
-FROM d a JOIN d b ON a.provider_id = b.provider_id
- AND b.signal_date BETWEEN a.signal_date - INTERVAL 15 DAY AND a.signal_date
-GROUP BY 1, 2
-"""
-
-DAILY_SLA_RATES_SQL = """
-SELECT provider_id, CAST(opened_at AS DATE) AS opened_date, count(*) AS complaints,
-       count(*) FILTER (WHERE resolved_within_tat) AS on_time, count(*) FILTER (WHERE resolved_at IS NULL) AS still_open,
-       count(*) FILTER (WHERE resolved_within_tat) * 100.0 / count(*) AS sla_pct
-FROM complaints WHERE is_current AND primary_class = 'SERVICE_ISSUE'
-  AND opened_at < CAST(DATE '{as_of}' + INTERVAL 1 DAY AS TIMESTAMP)
-GROUP BY 1, 2
-"""
-
-TRACK_HISTORY_SQL = """
-WITH f AS (
-  SELECT provider_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, optical_ok_rate AS opening_rate
-  FROM (SELECT *, row_number() OVER (PARTITION BY provider_id, date_trunc('month', snapshot_date) ORDER BY snapshot_date,
-            lookback_start NULLS LAST, lookback_end NULLS LAST, active_connections NULLS LAST,
-            optical_ok_rate NULLS LAST, sla_pass_rate NULLS LAST, is_current NULLS LAST, synced_at NULLS LAST) AS rn
-        FROM metric_snapshots WHERE is_current AND snapshot_date BETWEEN DATE '2026-08-01' AND DATE '{as_of}')
-  WHERE rn = 1),
-t AS (SELECT *, CASE WHEN opening_rate IS NULL THEN 'U' WHEN opening_rate < 75 THEN 'A' ELSE 'B' END AS track FROM f)
-SELECT a.provider_id, a.month, a.opening_rate, a.track, b.track AS previous_track,
-       coalesce(b.track IS NOT NULL AND b.track <> a.track, false) AS changed
-FROM t a LEFT JOIN t b ON a.provider_id IS NOT DISTINCT FROM b.provider_id
- AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
-"""
-
-ENROLMENT_TRACK_DRIFT_SQL = """
-WITH e AS (
-  SELECT provider_id, CASE WHEN upper(trim(track)) IN ('A', 'B') THEN upper(trim(track)) ELSE 'U' END AS enrolled_track
-  FROM (SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY joined_on, track NULLS LAST) AS rn FROM enrolments)
-  WHERE rn = 1),
-t AS ({provider_tracks})
-SELECT e.provider_id, e.enrolled_track, coalesce(t.track, 'U') AS current_track
-FROM e LEFT JOIN t ON t.provider_id = e.provider_id
-WHERE e.enrolled_track <> coalesce(t.track, 'U')
-"""
-
-BILLING_CALENDAR_SQL = """
-WITH d AS (SELECT DISTINCT snapshot_date AS business_date FROM metric_snapshots),
-c AS (SELECT business_date,
-        CAST(CASE WHEN day(business_date) >= 16 THEN date_trunc('month', business_date) + INTERVAL 15 DAY
-             ELSE date_trunc('month', business_date) - INTERVAL 1 MONTH + INTERVAL 15 DAY END AS DATE) AS cycle_start
-      FROM d),
-e AS (SELECT *, CAST(cycle_start + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS cycle_end FROM c)
-SELECT business_date, cycle_start, cycle_end, CAST(cycle_end - business_date AS INTEGER) AS days_left,
-       cycle_end - business_date <= 5 AS in_window_a, cycle_end - business_date <= 15 AS in_window_b,
-       '16 ' || ['जनवरी','फ़रवरी','मार्च','अप्रैल','मई','जून','जुलाई','अगस्त','सितंबर','अक्टूबर','नवंबर','दिसंबर'][month(cycle_start)]
-       || ' से 15 ' || ['जनवरी','फ़रवरी','मार्च','अप्रैल','मई','जून','जुलाई','अगस्त','सितंबर','अक्टूबर','नवंबर','दिसंबर'][month(cycle_end)]
-       || ' तक' AS cycle_label
-FROM e
-"""

@@ -234,3 +234,16 @@ def test_meta_and_changes_match_plain_python(spark, folder, tables):
                      b and b.open_count, a and a.open_count)
     got = {r.provider_id: tuple(r)[1:] for r in jobs.snapshot_changes(spark, folder).collect()}
     assert got == want
+
+
+def test_weak_count_history_equals_every_daily_run_on_odd_tables(spark):
+    odd = Tables(spark, data_dir("odd"))
+    first = dt.date(2026, 12, 6)
+    hist = rows_of_spark(history.weak_count_history(odd.metric_snapshots, odd.provider_accounts, odd.device_pings,
+                                                    odd.active_devices, first, AS_OF))
+    for i in range((AS_OF - first).days + 1):
+        day = first + dt.timedelta(days=i)
+        daily = worklists.weak_connections(odd.metric_snapshots, odd.provider_accounts, odd.device_pings,
+                                           odd.active_devices, odd.customer_addresses, day)
+        want = sorted((day, r.provider_id, r.weak_count, len(r.weak_devices)) for r in daily.collect())
+        assert sorted(x for x in hist if x[0] == day) == want, day
