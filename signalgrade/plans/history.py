@@ -147,15 +147,8 @@ def metrics_history(snapshots: DataFrame, rollups: DataFrame, complaints: DataFr
         .groupBy("provider_id", "signal_date").agg(F.sum("ok_pings").alias("ok"), F.sum("all_pings").alias("al"))
     tel = tel_days.withColumn("as_of", _spread(F.col("signal_date"), policy.optical_days, first, last)) \
         .groupBy("provider_id", "as_of").agg(F.sum("ok").alias("ok_pings"), F.sum("al").alias("all_pings"))
-    cmp = service_complaints(complaints, policy=policy).groupBy("provider_id", "opened_at").agg(
-        F.count_if(F.col("resolved_within_tat")).cast("long").alias("ok"), F.count(F.lit(1)).alias("n"))
     bounds = latest.select("provider_id", "as_of", "lookback_start", "lookback_end")
-    sla = (cmp.alias("c").join(bounds.alias("b"),
-                               (F.col("c.provider_id") == F.col("b.provider_id"))
-                               & (F.col("c.opened_at") >= F.col("b.lookback_start"))
-                               & (F.col("c.opened_at") < F.col("b.lookback_end")), "inner")
-           .groupBy(F.col("b.provider_id").alias("provider_id"), F.col("b.as_of").alias("as_of"))
-           .agg(F.sum("c.ok").alias("sla_ok"), F.sum("c.n").alias("sla_total")))
+    sla = lookback_counts(service_complaints(complaints, policy=policy), bounds)
     openings = monthly_openings(snapshots, first.replace(day=1), last)
     out = (latest.alias("l")
            .join(tel.alias("t"), (F.col("l.provider_id") == F.col("t.provider_id"))
@@ -176,6 +169,39 @@ def metrics_history(snapshots: DataFrame, rollups: DataFrame, complaints: DataFr
     )
 
 
+def lookback_counts(complaints: DataFrame, bounds: DataFrame) -> DataFrame:
+    """SLA counts for many lookback windows per provider without pairing each complaint
+    with every window that holds it.
+
+    Whole days strictly inside ``[lookback_start, lookback_end)`` are summed from per-day
+    counts (a small provider-by-day table); only complaints on a window's first or last
+    day are compared with its timestamps, an equi-join on (provider_id, day) that meets
+    one or two windows per complaint.  Exact for any bounds; a NULL or empty window gives
+    no row.
+    """
+    lo, hi = F.col("lookback_start"), F.col("lookback_end")
+    windows = bounds.where(lo.isNotNull() & hi.isNotNull() & (lo < hi)) \
+        .select("provider_id", "lookback_start", "lookback_end").distinct()
+    keys = ["provider_id", "lookback_start", "lookback_end"]
+    c = complaints.select("provider_id", "opened_at", F.to_date("opened_at").alias("day"),
+                          F.coalesce(F.col("resolved_within_tat"), F.lit(False)).cast("long").alias("ok"))
+    daily = c.groupBy("provider_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("ok").alias("ok"))
+    inner = (daily.alias("d").join(windows.alias("w"),
+                                   (F.col("d.provider_id") == F.col("w.provider_id"))
+                                   & (F.col("d.day") > F.to_date("w.lookback_start"))
+                                   & (F.col("d.day") < F.to_date("w.lookback_end")), "inner")
+             .select(*[F.col(f"w.{k}").alias(k) for k in keys], F.col("d.n").alias("n"), F.col("d.ok").alias("ok")))
+    edges = windows.select(*keys, F.explode(F.array_distinct(F.array(
+        F.to_date(lo), F.to_date(hi)))).alias("day"))
+    edge = (c.join(edges, ["provider_id", "day"], "inner")
+            .where((F.col("opened_at") >= lo) & (F.col("opened_at") < hi))
+            .select(*keys, F.lit(1).cast("long").alias("n"), "ok"))
+    per_window = inner.unionByName(edge).groupBy(*keys).agg(
+        F.sum("n").alias("sla_total"), F.sum("ok").alias("sla_ok"))
+    return bounds.join(per_window, keys, "inner").select(
+        "provider_id", "as_of", "sla_ok", "sla_total")
+
+
 def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFrame,
                        active_devices: DataFrame, first: dt.date, last: dt.date,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -247,3 +247,15 @@ def test_weak_count_history_equals_every_daily_run_on_odd_tables(spark):
                                            odd.active_devices, odd.customer_addresses, day)
         want = sorted((day, r.provider_id, r.weak_count, len(r.weak_devices)) for r in daily.collect())
         assert sorted(x for x in hist if x[0] == day) == want, day
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_metrics_history_equals_every_daily_run(spark, name):
+    t = Tables(spark, data_dir(name))
+    first = dt.date(2026, 12, 1)
+    hist = rows_of_spark(history.metrics_history(t.metric_snapshots, t.telemetry_rollups, t.complaints, first, AS_OF))
+    for i in range((AS_OF - first).days + 1):
+        day = first + dt.timedelta(days=i)
+        want = rows_of_spark(metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, day))
+        got = [x[1:] for x in hist if x[0] == day]
+        assert len(got) == len(want) and all(close(a, b) for a, b in zip(got, want)), day
