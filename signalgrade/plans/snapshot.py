@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalgrade.functions.calendar import wall_clock_stamp
-from signalgrade.operators.relational import first_per_key
+from signalgrade.operators.relational import first_per_key, materialize
 from signalgrade.plans.metrics import metrics_from_state, provider_state
 from signalgrade.plans.worklists import open_tickets, weak_connections
 from signalgrade.policy import DEFAULT_POLICY, Policy
@@ -49,9 +49,11 @@ def merge_action_lists(records: DataFrame, weak: DataFrame, tickets: DataFrame)
 
 def snapshot_parts(tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY):
     """The three per-provider results of a refresh, all for one business date."""
-    state = provider_state(tables.metric_snapshots, as_of, policy)
-    metrics = metrics_from_state(state, tables.telemetry_rollups, tables.complaints, as_of, policy)
-    tracks = state.select("provider_id", "track")
+    # One row per provider, read by the records, the metadata and both list cohorts:
+    # computed once and checkpointed.
+    metrics = materialize(metrics_from_state(provider_state(tables.metric_snapshots, as_of, policy),
+                                             tables.telemetry_rollups, tables.complaints, as_of, policy))
+    tracks = metrics.select("provider_id", "track")
     weak = weak_connections(tables.metric_snapshots, tables.provider_accounts, tables.device_pings,
                             tables.active_devices, tables.customer_addresses, as_of, policy, tracks)
     tickets = open_tickets(tables.metric_snapshots, tables.complaints, tables.connections, as_of, policy, tracks)
