@@ -259,3 +259,17 @@ def test_metrics_history_equals_every_daily_run(spark, name):
         want = rows_of_spark(metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, day))
         got = [x[1:] for x in hist if x[0] == day]
         assert len(got) == len(want) and all(close(a, b) for a, b in zip(got, want)), day
+
+
+def test_exact_percentiles_on_a_hot_group_with_ties(spark):
+    """One group holds most rows, many values repeat and some sit on bucket edges."""
+    from signalgrade.operators.quantiles import exact_percentiles
+    import random
+    rnd = random.Random(5)
+    rows = [("hot", float(rnd.choice([0.25, 0.5, 4.0, 4.0, 4.0]) if i % 3 else rnd.random() * 50)) for i in range(3000)]
+    rows += [("cold", float(v)) for v in (1.0, 2.0, 2.0, 9.5)] + [("one", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], 0.25).collect()}
+    for g in ("hot", "cold", "one"):
+        vals = [v for k, v in rows if k == g]
+        assert (got[g].p10, got[g].p50, got[g].p90) == tuple(_nearest_rank(vals, p) for p in (0.1, 0.5, 0.9))
