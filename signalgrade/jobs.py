@@ -433,3 +433,11 @@ def complaints_current_merge(spark, source, batches: int = 3):
         ledger.apply_batch(spark, root, rows.where(part == i))
     ledger.apply_batch(spark, root, rows)
     return ledger.current_complaints(ledger.read_ledger(spark, root))
+
+
+def scorecard_history(spark, source):
+    """Band and gap each provider saw under its own track on every business date of the month."""
+    t = Tables(spark, source)
+    hist = history.metrics_history(t.metric_snapshots, t.telemetry_rollups, t.complaints,
+                                   _month_start(spark), business_day(spark))
+    return scorecards.scorecard_history(hist)

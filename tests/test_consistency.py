@@ -273,3 +273,10 @@ def test_exact_percentiles_on_a_hot_group_with_ties(spark):
     for g in ("hot", "cold", "one"):
         vals = [v for k, v in rows if k == g]
         assert (got[g].p10, got[g].p50, got[g].p90) == tuple(_nearest_rank(vals, p) for p in (0.1, 0.5, 0.9))
+
+
+def test_scorecard_history_on_last_date_equals_own_track_scorecard(spark, folder):
+    hist = jobs.scorecard_history(spark, folder).where(F.col("as_of") == F.lit(AS_OF))
+    own = jobs.scorecard_own_track(spark, folder)
+    same(hist.select("provider_id", "view", "value", "band", "gap", "days_left", "in_window"),
+         own.select("provider_id", "view", "value", "band", "gap", "days_left", "in_window"))
