@@ -441,3 +441,12 @@ def scorecard_history(spark, source):
     hist = history.metrics_history(t.metric_snapshots, t.telemetry_rollups, t.complaints,
                                    _month_start(spark), business_day(spark))
     return scorecards.scorecard_history(hist)
+
+
+def weak_device_persistence(spark, source):
+    """How long each device stayed in its provider's weak list over the month so far."""
+    t = Tables(spark, source)
+    as_of = business_day(spark)
+    live = history.live_device_history(t.metric_snapshots, t.provider_accounts, t.device_pings,
+                                       t.active_devices, _month_start(spark), as_of)
+    return history.weak_device_persistence(live, as_of)

@@ -202,10 +202,10 @@ def lookback_counts(complaints: DataFrame, bounds: DataFrame) -> DataFrame:
         "provider_id", "as_of", "sla_ok", "sla_total")
 
 
-def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFrame,
-                       active_devices: DataFrame, first: dt.date, last: dt.date,
-                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per business date and optical-track provider: weak live devices and how many are listed.
+def live_device_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFrame,
+                        active_devices: DataFrame, first: dt.date, last: dt.date,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per business date, optical-track provider and live active device: its trailing mean.
 
     Readings are reduced to one row per provider, device and day.  A device is live on date
     D only if it reported on one of D-3..D, so each reading day r yields the dates
@@ -241,7 +241,14 @@ def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFra
     live = stepped.where((F.col("_day") + F.col("x.k") < F.col("_next"))
                          & (as_of >= F.lit(first)) & (as_of <= F.lit(last))).select(
         as_of.alias("as_of"), "provider_id", "device_id", (F.col("x.s") / F.col("x.n")).alias("mean_dbm"))
-    live = materialize(live.join(cohort, ["provider_id", "as_of"], "left_semi"))
+    return materialize(live.join(cohort, ["provider_id", "as_of"], "left_semi"))
+
+
+def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFrame,
+                       active_devices: DataFrame, first: dt.date, last: dt.date,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per business date and optical-track provider: weak live devices and how many are listed."""
+    live = live_device_history(snapshots, accounts, pings, active_devices, first, last, policy)
     counts = live.groupBy("as_of", "provider_id").agg(
         F.count_if(F.col("mean_dbm") < F.lit(float(policy.weak_dbm))).cast("long").alias("weak_count"))
     top = first_k(live, ["as_of", "provider_id"], [F.col("mean_dbm").asc(), F.col("device_id").asc()], policy.top_k)
@@ -250,6 +257,27 @@ def weak_count_history(snapshots: DataFrame, accounts: DataFrame, pings: DataFra
     return listed.join(counts, ["as_of", "provider_id"], "inner").select("as_of", "provider_id", "weak_count", "listed")
 
 
+
+def weak_device_persistence(live: DataFrame, last: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per provider and device ever listed: dates listed, longest run of consecutive dates,
+    the run ending on ``last`` (0 if not listed then) and the first and last listed dates.
+
+    Listed means among the provider's k weakest live devices with a rounded mean below the
+    floor on that date.  Runs are gaps-and-islands over one window per device.
+    """
+    top = first_k(live, ["as_of", "provider_id"], [F.col("mean_dbm").asc(), F.col("device_id").asc()], policy.top_k)
+    listed = top.where(F.round("mean_dbm", 0) < F.lit(policy.weak_dbm)).select("provider_id", "device_id", "as_of")
+    w = Window.partitionBy("provider_id", "device_id").orderBy("as_of")
+    runs = listed.withColumn("_run", F.date_sub(F.col("as_of"), F.row_number().over(w).cast("int")))
+    per_run = runs.groupBy("provider_id", "device_id", "_run").agg(
+        F.count(F.lit(1)).alias("_len"), F.max("as_of").alias("_end"))
+    stats = per_run.groupBy("provider_id", "device_id").agg(
+        F.sum("_len").cast("int").alias("days_listed"), F.max("_len").cast("int").alias("longest_run"),
+        F.coalesce(F.max(F.when(F.col("_end") == F.lit(last), F.col("_len"))), F.lit(0)).cast("int").alias("current_run"))
+    span = listed.groupBy("provider_id", "device_id").agg(
+        F.min("as_of").alias("first_listed"), F.max("as_of").alias("last_listed"))
+    return stats.join(span, ["provider_id", "device_id"], "inner")
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DAILY_OPTICAL_RATES_SQL = """

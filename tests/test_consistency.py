@@ -280,3 +280,31 @@ def test_scorecard_history_on_last_date_equals_own_track_scorecard(spark, folder
     own = jobs.scorecard_own_track(spark, folder)
     same(hist.select("provider_id", "view", "value", "band", "gap", "days_left", "in_window"),
          own.select("provider_id", "view", "value", "band", "gap", "days_left", "in_window"))
+
+
+def test_weak_device_persistence_matches_daily_lists(spark):
+    t = Tables(spark, data_dir("odd"))
+    first = dt.date(2026, 12, 1)
+    live = history.live_device_history(t.metric_snapshots, t.provider_accounts, t.device_pings,
+                                       t.active_devices, first, AS_OF)
+    got = {(r.provider_id, r.device_id): r for r in history.weak_device_persistence(live, AS_OF).collect()}
+    days = {}
+    for i in range((AS_OF - first).days + 1):
+        day = first + dt.timedelta(days=i)
+        for r in worklists.weak_connections(t.metric_snapshots, t.provider_accounts, t.device_pings,
+                                            t.active_devices, t.customer_addresses, day).collect():
+            for d in r.weak_devices:
+                days.setdefault((r.provider_id, d.d), []).append(day)
+    assert set(got) == set(days)
+    for key, ds in days.items():
+        runs, cur = [], 1
+        for a, b in zip(ds, ds[1:]):
+            if (b - a).days == 1:
+                cur += 1
+            else:
+                runs.append(cur)
+                cur = 1
+        runs.append(cur)
+        r = got[key]
+        assert (r.days_listed, r.longest_run, r.first_listed, r.last_listed) == (len(ds), max(runs), ds[0], ds[-1])
+        assert r.current_run == (runs[-1] if ds[-1] == AS_OF else 0)
