@@ -423,14 +423,19 @@ def stream_request_attribution(spark, source):
     return spark.read.parquet(out)
 
 
-def complaints_current_merge(spark, source, batches: int = 3):
-    """Apply the complaint versions in hash batches, then replay them all once more."""
+def complaints_current_merge(spark, source):
+    """Apply the complaint versions in replication order, as three incremental batches
+    (synced before last month, during last month, this month), then replay them all."""
     from signalgrade.plans import ledger
     root = output_root(spark, "complaints_ledger")
     rows = Tables(spark, source).complaints
-    part = F.pmod(F.xxhash64("complaint_id", "synced_at"), F.lit(batches))
-    for i in range(batches):
-        ledger.apply_batch(spark, root, rows.where(part == i))
+    this_month = business_day(spark).replace(day=1)
+    last_month = (this_month - dt.timedelta(days=1)).replace(day=1)
+    cuts = [dt.datetime.combine(d, dt.time()) for d in (last_month, this_month)]
+    synced = F.col("synced_at")
+    for batch in (synced < F.lit(cuts[0]), (synced >= F.lit(cuts[0])) & (synced < F.lit(cuts[1])),
+                  synced >= F.lit(cuts[1])):
+        ledger.apply_batch(spark, root, rows.where(batch))
     ledger.apply_batch(spark, root, rows)
     return ledger.current_complaints(ledger.read_ledger(spark, root))
 
