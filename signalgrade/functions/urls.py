@@ -6,7 +6,7 @@ of billions of requests is resolved inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Provider ids: a lower-case letter then 4 to 9 lower-case letters or digits, to the end.
@@ -124,3 +124,48 @@ def canonical_url(url: Column) -> Column:
 def _init(arr: Column) -> Column:
     """All elements but the last."""
     return F.filter(arr, lambda x, i: i < F.size(arr) - 1)
+
+
+def with_url_resolution(df: DataFrame, url: str = "url") -> DataFrame:
+    """Add provider_id, source, view, canonical_url and is_payout for column ``url``.
+
+    Same rules as the Column functions above, computed in stages: the URL is split once and
+    the query and fragment are decoded once into pair arrays, and every later step reads
+    those columns.  Adjacent projections that reuse an expensive column are not merged by
+    the optimizer, so nothing is evaluated twice per row.
+    """
+    parts = url_parts(F.col(url))
+    staged = df.select("*", *[parts[k].alias(f"_u_{k}") for k in ("scheme", "host", "path", "query", "fragment")])
+    staged = staged.select("*", form_pairs(F.col("_u_query")).alias("_u_pairs"),
+                           F.when(F.instr(F.col("_u_fragment"), "=") > 0, form_pairs(F.col("_u_fragment")))
+                           .alias("_u_fpairs"),
+                           path_segments(F.col("_u_path")).alias("_u_segs"))
+    from_query = F.lit(None).cast("string")
+    for key in reversed(ID_KEYS):
+        v = first_value(F.col("_u_pairs"), key)
+        from_query = F.when(F.coalesce(v, F.lit("")) != "", v).otherwise(from_query)
+    frag = F.col("_u_fragment")
+    from_fragment = F.when(F.instr(frag, "=") > 0, first_value(F.col("_u_fpairs"), "cspId")).otherwise(frag)
+    from_fragment = F.when(F.coalesce(from_fragment, F.lit("")) != "", from_fragment)
+    is_payout = F.startswith(F.col("_u_path"), F.lit(PAYOUT_PREFIX))
+    last = F.try_element_at(F.col("_u_segs"), F.lit(-1))
+    from_path = F.when(~is_payout & (F.instr(last, ".") == 0) & is_provider_id(F.lower(last)), last)
+    staged = staged.select("*", from_query.alias("_u_q"), from_fragment.alias("_u_f"), from_path.alias("_u_p"),
+                           is_payout.alias("is_payout"),
+                           first_value(F.col("_u_pairs"), "track").alias("_u_track"))
+    source = (F.when(F.col("_u_q").isNotNull(), F.lit("query"))
+              .when(F.col("_u_f").isNotNull(), F.lit("fragment"))
+              .when(F.col("_u_p").isNotNull(), F.lit("path")))
+    candidate = F.lower(strip_whitespace(F.coalesce("_u_q", "_u_f", "_u_p")))
+    by_site = F.when(F.concat(F.col("_u_path"), F.col("_u_host")).rlike(SERVICE_SITE_PATTERN), F.lit("B")) \
+        .otherwise(F.lit("A"))
+    view = F.when(F.col("_u_track").isin("A", "B"), F.col("_u_track")).otherwise(by_site)
+    lower_last = F.lower(last)
+    canonical = F.when(is_provider_id(lower_last) & (F.instr(lower_last, ".") == 0), F.concat(
+        F.col("_u_scheme"), F.lit("://"), F.col("_u_host"), F.lit("/"),
+        F.aggregate(_init(F.col("_u_segs")), F.lit(""), lambda acc, s: F.concat(acc, s, F.lit("/"))),
+        F.lit("?cspId="), lower_last))
+    out = staged.select("*", candidate.alias("_u_c"), source.alias("source"), view.alias("view"),
+                        canonical.alias("canonical_url"))
+    out = out.withColumn("provider_id", F.when(is_provider_id(F.col("_u_c")), F.col("_u_c")))
+    return out.drop(*[c for c in out.columns if c.startswith("_u_")])

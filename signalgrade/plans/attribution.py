@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalgrade.functions.calendar import business_date
-from signalgrade.functions.urls import canonical_url, is_payout_page, resolve_provider_id, resolve_view
+from signalgrade.functions.urls import with_url_resolution
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
 
@@ -26,28 +26,25 @@ def distinct_requests(resolved: DataFrame) -> DataFrame:
 
 def request_provider_ids(requests: DataFrame) -> DataFrame:
     """Provider id and the URL part that supplied it, per request (payout pages skip the path)."""
-    res = resolve_provider_id(F.col("url"), ~is_payout_page(F.col("url")))
-    r = requests.select("request_id", res.alias("r")).select("request_id", "r.provider_id", "r.source")
-    return distinct_requests(r)
+    return distinct_requests(with_url_resolution(requests.select("request_id", "url"))
+                             .select("request_id", "provider_id", "source"))
 
 
 def request_views(requests: DataFrame) -> DataFrame:
-    return distinct_requests(requests.select("request_id", resolve_view(F.col("url")).alias("view")))
+    return distinct_requests(with_url_resolution(requests.select("request_id", "url")).select("request_id", "view"))
 
 
 def canonical_links(requests: DataFrame) -> DataFrame:
-    return distinct_requests(requests.select("request_id", canonical_url(F.col("url")).alias("canonical_url")))
+    return distinct_requests(with_url_resolution(requests.select("request_id", "url"))
+                             .select("request_id", "canonical_url"))
 
 
 def attribute_requests(requests: DataFrame, scores: DataFrame,
                        prefix: str = "Scorecard", policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per scorecard request: provider, view, lookup status, band shown and event label."""
-    r = requests.where(~is_payout_page(F.col("url"))).select(
-        "request_id",
-        resolve_provider_id(F.col("url"), True)["provider_id"].alias("provider_id"),
-        resolve_view(F.col("url")).alias("view"),
-        business_date(F.col("requested_at"), policy).alias("business_date"))
-    r = distinct_requests(r)
+    r = with_url_resolution(requests.select("request_id", "requested_at", "url")).where(~F.col("is_payout"))
+    r = distinct_requests(r.select("request_id", "provider_id", "view",
+                                   business_date(F.col("requested_at"), policy).alias("business_date")))
     # Scores hold one row per published provider and view, so a matching score row also
     # proves the record exists: one join answers both the status and the band.
     bands = scores.select("provider_id", "view", F.col("band").alias("_band"))
@@ -74,8 +71,8 @@ def request_daily_funnel(attributed: DataFrame) -> DataFrame:
 
 def lookup_payouts(requests: DataFrame, notices: DataFrame) -> DataFrame:
     """Per payout-page request: paid with amount, not paid, or no usable id."""
-    r = distinct_requests(requests.where(is_payout_page(F.col("url"))).select(
-        "request_id", resolve_provider_id(F.col("url"), False)["provider_id"].alias("provider_id")))
+    r = with_url_resolution(requests.select("request_id", "url")).where(F.col("is_payout"))
+    r = distinct_requests(r.select("request_id", "provider_id"))
     paid = notices.select("provider_id", F.col("amount").alias("_amount"), F.lit(True).alias("_paid"))
     j = r.join(paid, "provider_id", "left")
     status = (F.when(F.col("provider_id").isNull(), F.lit("no_id"))
@@ -90,9 +87,8 @@ def approx_daily_reach(requests: DataFrame, lg_config_k: int = 14, policy: Polic
     The HLL sketch keeps exact coupon lists at small cardinalities and about 0.8% relative
     error at lgConfigK 14; sketches are mergeable, so daily results can be rolled up later.
     """
-    r = requests.select(
-        "request_id", business_date(F.col("requested_at"), policy).alias("business_date"),
-        resolve_provider_id(F.col("url"), ~is_payout_page(F.col("url")))["provider_id"].alias("provider_id"))
+    r = with_url_resolution(requests.select("request_id", "requested_at", "url")).select(
+        "request_id", business_date(F.col("requested_at"), policy).alias("business_date"), "provider_id")
     return r.groupBy("business_date").agg(
         F.count_distinct("request_id").alias("requests"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("provider_id", lg_config_k)), F.lit(0))

@@ -109,3 +109,9 @@ def test_indian_grouping_and_pct(spark):
     df = spark.createDataFrame([(9677, 97.7), (10000, 100.0), (100000, 80.0), (5, 0.5)], "a long, p double")
     got = df.select(Fm.indian_number(F.col("a")), Fm.compact_pct(F.col("p"))).collect()
     assert [tuple(r) for r in got] == [("9,677", "97.7"), ("10,000", "100"), ("1,00,000", "80"), ("5", "0.5")]
+
+
+def test_staged_resolution_equals_column_functions(spark):
+    df = spark.createDataFrame([("https://x.example.test" + u,) for u, *_ in URLS], "url string")
+    got = U.with_url_resolution(df).select("provider_id", "source", "view").collect()
+    assert [tuple(x) for x in got] == [(p, s, v) for _, p, s, v in URLS]
