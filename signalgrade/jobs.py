@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from signalgrade.plans import attribution, audits, history, metrics, settlement, snapshot, worklists
 from signalgrade.plans import scorecard as scorecards
 from signalgrade.plans import approximate
-from signalgrade.policy import DEFAULT_POLICY, as_date
+from signalgrade.policy import as_date
 from signalgrade.sources import snapshot_io
 from signalgrade.sources.tables import Tables
 

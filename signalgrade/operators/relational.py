@@ -108,8 +108,3 @@ def materialize(df: DataFrame) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
-
-
-def count_distinct_exact(col: str | Column) -> Column:
-    """Exact distinct count of non-NULL values."""
-    return F.count_distinct(col)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalgrade.functions.calendar import billing_cycle, cycle_label, grade_days
-from signalgrade.functions.scoring import classify_track, normalize_track, ratio_pct, round_half_up
+from signalgrade.functions.scoring import classify_track, ratio_pct, round_half_up
 from signalgrade.operators.relational import current_rows, date_between, first_k, first_per_key, materialize
 from signalgrade.plans.metrics import provider_tracks, service_complaints
 from signalgrade.plans.settlement import enrolled_providers
