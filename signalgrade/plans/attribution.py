@@ -20,8 +20,10 @@ def distinct_requests(resolved: DataFrame) -> DataFrame:
 
     Applied after each URL is reduced to its few resolved columns, so the de-duplication
     shuffle carries small values rather than raw URLs (which may carry long junk tails).
+    Retries are copies, so equal ids give equal resolved rows and a plain distinct (a hash
+    aggregation on all columns) keeps exactly one row per request.
     """
-    return resolved.dropDuplicates(["request_id"])
+    return resolved.distinct()
 
 
 def request_provider_ids(requests: DataFrame) -> DataFrame:
@@ -61,12 +63,16 @@ def attribute_requests(requests: DataFrame, scores: DataFrame,
 
 
 def request_daily_funnel(attributed: DataFrame) -> DataFrame:
-    """Requests, distinct providers and green views per business date, view and status."""
-    return attributed.groupBy("business_date", "view", "status").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("provider_id").alias("providers"),
-        F.count_if(F.col("band") == "green").cast("long").alias("green"),
-    )
+    """Requests, distinct providers and green views per business date, view and status.
+
+    Counted per provider first and then per group, so no distinct aggregate duplicates rows.
+    """
+    keys = ["business_date", "view", "status"]
+    per_provider = attributed.groupBy(*keys, "provider_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("band") == "green").alias("g"))
+    return per_provider.groupBy(*keys).agg(
+        F.sum("n").alias("requests"), F.count("provider_id").alias("providers"),
+        F.sum("g").cast("long").alias("green"))
 
 
 def lookup_payouts(requests: DataFrame, notices: DataFrame) -> DataFrame:
@@ -89,8 +95,10 @@ def approx_daily_reach(requests: DataFrame, lg_config_k: int = 14, policy: Polic
     """
     r = with_url_resolution(requests.select("request_id", "requested_at", "url")).select(
         "request_id", business_date(F.col("requested_at"), policy).alias("business_date"), "provider_id")
-    return r.groupBy("business_date").agg(
-        F.count_distinct("request_id").alias("requests"),
+    # Retries repeat the same row, so one row per (date, request) keeps every request once.
+    per_request = r.distinct()
+    return per_request.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("provider_id", lg_config_k)), F.lit(0))
          .cast("long").alias("providers_est"),
     )

@@ -161,10 +161,12 @@ def snapshot_quarantine(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def duplicate_current_connections(connections: DataFrame) -> DataFrame:
+    # Sets per connection hold at most its current versions, so they stay tiny; this avoids
+    # the row expansion Spark uses for several distinct counts in one aggregation.
     return current_rows(connections).groupBy("connection_id").agg(
         F.count(F.lit(1)).alias("current_rows"),
-        F.count_distinct("service_address").alias("distinct_addresses"),
-        F.count_distinct("provider_id").alias("providers"),
+        F.size(F.collect_set("service_address")).cast("long").alias("distinct_addresses"),
+        F.size(F.collect_set("provider_id")).cast("long").alias("providers"),
         F.max("synced_at").alias("latest_synced_at")).where(F.col("current_rows") >= 2)
 
 
@@ -231,11 +233,22 @@ def inactive_pinging_devices(pings: DataFrame, active_devices: DataFrame, as_of:
 
 
 def partner_daily_optical(pings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Reporting devices, readings, mean power and weak share per partner and day.
+
+    Two aggregation phases, per device first and then per partner and day, instead of a
+    distinct count beside other aggregates (which would duplicate every row before the
+    shuffle); the first phase is keyed by device, so the hot partner spreads over tasks.
+    """
     r = pings.where(F.col("optical_avg").isNotNull())
-    return r.groupBy("partner_id", "reading_date").agg(
-        F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("readings"),
-        F.avg("optical_avg").alias("mean_dbm"),
-        (F.count_if(F.col("optical_avg") < F.lit(float(policy.weak_dbm))) / F.count(F.lit(1))).alias("weak_share"))
+    per_device = r.groupBy("partner_id", "reading_date", "device_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("optical_avg").alias("s"),
+        F.count_if(F.col("optical_avg") < F.lit(float(policy.weak_dbm))).alias("w"))
+    out = per_device.groupBy("partner_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("devices"), F.sum("n").alias("readings"),
+        F.sum("s").alias("_s"), F.sum("w").alias("_w"))
+    return out.select("partner_id", "reading_date", "devices", "readings",
+                      (F.col("_s") / F.col("readings")).alias("mean_dbm"),
+                      (F.col("_w") / F.col("readings")).alias("weak_share"))
 
 
 def resolution_time_profile(complaints: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -167,13 +167,15 @@ def test_sketches_within_tolerance(spark, folder, tables):
 
 QUERY_NAMES = ["provider_metrics", "weak_connections", "open_tickets", "scorecard", "settle_cycle",
                "attribute_requests", "metrics_history", "weak_count_history", "resolution_time_profile",
-               "input_validation_report", "cycle_settlement_history", "request_daily_funnel"]
+               "input_validation_report", "cycle_settlement_history", "request_daily_funnel",
+               "partner_daily_optical", "approx_daily_reach", "duplicate_current_connections"]
 
 
 @pytest.mark.parametrize("name", QUERY_NAMES)
 def test_plans_stay_in_the_jvm_without_cartesian_products(spark, folder, name):
     plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SortAggregate", "Expand"):
         assert bad not in plan, bad
 
 
