@@ -298,6 +298,12 @@ def area_open_tickets(spark, source):
     return audits.area_open_tickets(t.complaints, t.connections, business_day(spark))
 
 
+def area_weak_devices(spark, source):
+    t = Tables(spark, source)
+    return audits.area_weak_devices(t.provider_accounts, t.device_pings, t.active_devices,
+                                    t.customer_addresses, business_day(spark))
+
+
 def complaint_class_mix(spark, source):
     return audits.complaint_class_mix(Tables(spark, source).complaints)
 

@@ -15,6 +15,7 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
     params = {"as_of": as_of.isoformat()}
     params["provider_tracks"] = metrics.PROVIDER_TRACKS_SQL.format(**params)
     params["connection_areas"] = worklists.CONNECTION_AREAS_SQL
+    params["device_locators"] = worklists.DEVICE_LOCATORS_SQL
     templates = {
         "latest_snapshot": metrics.LATEST_SNAPSHOT_SQL,
         "provider_tracks": metrics.PROVIDER_TRACKS_SQL,
@@ -39,6 +40,7 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "replication_lag": audits.REPLICATION_LAG_SQL,
         "account_mapping_gaps": audits.ACCOUNT_MAPPING_GAPS_SQL,
         "area_open_tickets": audits.AREA_OPEN_TICKETS_SQL,
+        "area_weak_devices": audits.AREA_WEAK_DEVICES_SQL,
         "provider_device_health": audits.PROVIDER_DEVICE_HEALTH_SQL,
         "snapshot_quarantine": audits.SNAPSHOT_QUARANTINE_SQL,
         "input_validation_report": audits.INPUT_VALIDATION_REPORT_SQL,

@@ -16,7 +16,9 @@ from signalgrade.functions.scoring import ratio_pct
 from signalgrade.operators.quantiles import exact_percentiles
 from signalgrade.operators.relational import current_rows, date_between, first_per_key
 from signalgrade.plans.metrics import provider_tracks, service_complaints
-from signalgrade.plans.worklists import active_only, device_sums, open_ticket_rows, ticket_age, window_readings
+from signalgrade.plans.worklists import (
+    active_only, device_locators, device_sums, open_ticket_rows, provider_device_stats, ticket_age, window_readings,
+)
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
 KNOWN_CLASSES = ("SERVICE_ISSUE", "BILLING", "INSTALLATION", "RELOCATION", "PLAN_CHANGE")
@@ -266,6 +268,25 @@ def resolution_time_profile(complaints: DataFrame, policy: Policy = DEFAULT_POLI
         "provider_id", "month", "resolved", "within_4h", "p50_hours", "p90_hours")
 
 
+
+def area_weak_devices(accounts: DataFrame, pings: DataFrame, active_devices: DataFrame,
+                      addresses: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Live weak active devices per mapped provider and coarse device area, every track.
+
+    For routing field visits: the area is the device's locality and pincode label ('' when
+    it has no usable address); worst_dbm is the lowest trailing mean among them.
+    """
+    sums = active_only(device_sums(window_readings(pings, as_of, policy)), active_devices)
+    partners = current_rows(accounts).select("provider_id", "partner_id").distinct()
+    dev = provider_device_stats(sums, partners)
+    weak = dev.where((F.col("last_date") >= F.lit(policy.liveness_start(as_of)))
+                     & (F.col("mean_dbm") < F.lit(float(policy.weak_dbm))))
+    areas = device_locators(addresses.join(weak.select("device_id").distinct(), "device_id", "left_semi"))
+    j = weak.join(areas.select("device_id", "area"), "device_id", "left") \
+        .withColumn("area", F.coalesce(F.col("area"), F.lit("")))
+    return j.groupBy("provider_id", "area").agg(
+        F.count(F.lit(1)).alias("weak_devices"), F.min("mean_dbm").alias("worst_dbm"))
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _OPEN_ONCE = """(SELECT DISTINCT ON (complaint_id) * FROM complaints
@@ -426,3 +447,14 @@ UNION ALL SELECT 'device_pings', 'future_date', count(*) FILTER (WHERE reading_d
 UNION ALL SELECT 'device_pings', 'repeated_row', (SELECT count(*) FROM device_pings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM device_pings))
 UNION ALL SELECT 'page_requests', 'repeated_request', count(*) - count(DISTINCT request_id) FROM page_requests
 """
+
+AREA_WEAK_DEVICES_SQL = """
+WITH p AS (SELECT DISTINCT provider_id, partner_id FROM provider_accounts WHERE is_current),
+d AS (SELECT p.provider_id, r.device_id, avg(r.optical_avg) AS mean_dbm, max(r.reading_date) AS last_date
+      FROM """ + _WINDOW_READINGS + """ r JOIN p ON p.partner_id = r.partner_id
+      WHERE r.device_id IN (SELECT device_id FROM active_devices) GROUP BY 1, 2),
+w AS (SELECT * FROM d WHERE last_date >= DATE '{as_of}' - INTERVAL 3 DAY AND mean_dbm < -25),
+loc AS ({device_locators})
+SELECT w.provider_id, coalesce(loc.area, '') AS area, count(*) AS weak_devices, min(w.mean_dbm) AS worst_dbm
+FROM w LEFT JOIN loc ON loc.device_id = w.device_id GROUP BY 1, 2
+"""
