@@ -21,6 +21,16 @@ from signalgrade.plans.snapshot import normalize_keys
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
 
+def next_cycle_start(start: dt.date, policy: Policy = DEFAULT_POLICY) -> dt.date:
+    """Start of the cycle after the one starting on ``start``."""
+    return dt.date(start.year + start.month // 12, start.month % 12 + 1, policy.cycle_start_day)
+
+
+def cycle_end_date(start: dt.date, policy: Policy = DEFAULT_POLICY) -> dt.date:
+    """Last date of the cycle starting on ``start``."""
+    return next_cycle_start(start, policy) - dt.timedelta(days=1)
+
+
 def enrolled_providers(enrolments: DataFrame) -> DataFrame:
     """One row per provider: its earliest enrolment, track trimmed and upper-cased ('U' if not A/B)."""
     first = first_per_key(enrolments, ["provider_id"],
@@ -61,9 +71,7 @@ def settle_cycles(enrolments: DataFrame, rollups: DataFrame, complaints: DataFra
     rounded half up, when passed; else 0.
     """
     starts = sorted(cycle_starts)
-    last_end = starts[-1].replace(day=1)
-    last_end = (dt.date(last_end.year + (last_end.month // 12), last_end.month % 12 + 1, 1)
-                + dt.timedelta(days=policy.cycle_start_day - 2))
+    last_end = cycle_end_date(starts[-1], policy)
     people = enrolled_providers(enrolments).withColumn(
         "cycle_start", F.explode(F.array(*[F.lit(s) for s in starts])))
     people = people.withColumn("cycle_end", cycle_end(F.col("cycle_start")))
@@ -96,13 +104,11 @@ def settle_cycle(enrolments: DataFrame, rollups: DataFrame, complaints: DataFram
 
 def completed_cycles(first_start: dt.date, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> list[dt.date]:
     """Starts of every cycle from ``first_start`` whose last date is before ``as_of``."""
-    out, s = [], first_start
-    while True:
-        nxt = dt.date(s.year + (s.month // 12), s.month % 12 + 1, policy.cycle_start_day)
-        if nxt - dt.timedelta(days=1) >= as_of:
-            return out
-        out.append(s)
-        s = nxt
+    out, start = [], first_start
+    while cycle_end_date(start, policy) < as_of:
+        out.append(start)
+        start = next_cycle_start(start, policy)
+    return out
 
 
 def payout_notices(settled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -146,8 +152,7 @@ def settlement_daily_map(enrolments: DataFrame, rollups: DataFrame, complaints:
     complaints opened that day; ``in_window`` marks the dates that decide the bonus, and
     ``window_pct`` is the running grade over the window dates so far.
     """
-    end = dt.date(start.year + (start.month // 12), start.month % 12 + 1, policy.cycle_start_day) \
-        - dt.timedelta(days=1)
+    end = cycle_end_date(start, policy)
     people = enrolled_providers(enrolments).withColumn(
         "day", F.explode(F.sequence(F.lit(start), F.lit(end))))
     tel = date_between(current_rows(rollups), "signal_date", start, end).groupBy(
