@@ -67,34 +67,57 @@ def is_provider_id(c: Column) -> Column:
     return F.coalesce(c.rlike(ID_PATTERN), F.lit(False))
 
 
-def resolve_provider_id(url: Column, use_path: Column | bool = True) -> Column:
-    """Struct ``{provider_id, source}`` for a page URL.
-
-    Query keys first, then the fragment, then the last path segment (when ``use_path``).
-    The first step that yields a non-empty candidate decides; the candidate is trimmed,
-    lower-cased and validated, and an invalid one gives NULL without falling through.
-    """
-    parts = url_parts(url)
-    pairs = form_pairs(parts["query"])
+def _id_steps(pairs: Column, fragment: Column, fragment_pairs: Column, segments: Column,
+              use_path: Column) -> tuple[Column, Column, Column]:
+    """Candidates from the query keys, the fragment and the last path segment (or NULL)."""
     from_query = F.lit(None).cast("string")
     for key in reversed(ID_KEYS):
         v = first_value(pairs, key)
         from_query = F.when(F.coalesce(v, F.lit("")) != "", v).otherwise(from_query)
-    frag = parts["fragment"]
-    from_fragment = F.when(
-        F.instr(frag, "=") > 0, first_value(form_pairs(frag), "cspId")
-    ).otherwise(frag)
+    from_fragment = F.when(F.instr(fragment, "=") > 0, first_value(fragment_pairs, "cspId")).otherwise(fragment)
     from_fragment = F.when(F.coalesce(from_fragment, F.lit("")) != "", from_fragment)
-    last = F.try_element_at(path_segments(parts["path"]), F.lit(-1))
-    use_path = F.lit(use_path) if isinstance(use_path, bool) else use_path
-    from_path = F.when(
-        use_path & (F.instr(last, ".") == 0) & is_provider_id(F.lower(last)), last)
+    last = F.try_element_at(segments, F.lit(-1))
+    from_path = F.when(use_path & (F.instr(last, ".") == 0) & is_provider_id(F.lower(last)), last)
+    return from_query, from_fragment, from_path
+
+
+def _choose_id(from_query: Column, from_fragment: Column, from_path: Column) -> tuple[Column, Column]:
+    """The first step with a candidate decides; the candidate is trimmed, lower-cased and
+    validated, and an invalid one gives NULL without falling through."""
     source = (F.when(from_query.isNotNull(), F.lit("query"))
               .when(from_fragment.isNotNull(), F.lit("fragment"))
               .when(from_path.isNotNull(), F.lit("path")))
     candidate = F.lower(strip_whitespace(F.coalesce(from_query, from_fragment, from_path)))
-    return F.struct(F.when(is_provider_id(candidate), candidate).alias("provider_id"),
-                    source.alias("source"))
+    return F.when(is_provider_id(candidate), candidate), source
+
+
+def _view(track: Column, path: Column, host: Column) -> Column:
+    by_site = F.when(F.concat(path, host).rlike(SERVICE_SITE_PATTERN), F.lit("B")).otherwise(F.lit("A"))
+    return F.when(track.isin("A", "B"), track).otherwise(by_site)
+
+
+def _canonical(scheme: Column, host: Column, segments: Column) -> Column:
+    last = F.lower(F.try_element_at(segments, F.lit(-1)))
+    prefix = F.aggregate(_init(segments), F.lit(""), lambda acc, s: F.concat(acc, s, F.lit("/")))
+    ok = is_provider_id(last) & (F.instr(last, ".") == 0)
+    return F.when(ok, F.concat(scheme, F.lit("://"), host, F.lit("/"), prefix, F.lit("?cspId="), last))
+
+
+def _fragment_pairs(fragment: Column) -> Column:
+    return F.when(F.instr(fragment, "=") > 0, form_pairs(fragment))
+
+
+def resolve_provider_id(url: Column, use_path: Column | bool = True) -> Column:
+    """Struct ``{provider_id, source}`` for a page URL.
+
+    Query keys first, then the fragment, then the last path segment (when ``use_path``).
+    """
+    parts = url_parts(url)
+    use_path = F.lit(use_path) if isinstance(use_path, bool) else use_path
+    steps = _id_steps(form_pairs(parts["query"]), parts["fragment"], _fragment_pairs(parts["fragment"]),
+                      path_segments(parts["path"]), use_path)
+    pid, source = _choose_id(*steps)
+    return F.struct(pid.alias("provider_id"), source.alias("source"))
 
 
 def is_payout_page(url: Column) -> Column:
@@ -104,21 +127,13 @@ def is_payout_page(url: Column) -> Column:
 def resolve_view(url: Column) -> Column:
     """'A' or 'B': the decoded first ``track`` query value when exactly A/B, else by site."""
     parts = url_parts(url)
-    forced = first_value(form_pairs(parts["query"]), "track")
-    by_site = F.when(F.concat(parts["path"], parts["host"]).rlike(SERVICE_SITE_PATTERN), F.lit("B")) \
-        .otherwise(F.lit("A"))
-    return F.when(forced.isin("A", "B"), forced).otherwise(by_site)
+    return _view(first_value(form_pairs(parts["query"]), "track"), parts["path"], parts["host"])
 
 
 def canonical_url(url: Column) -> Column:
     """Rewrite ``.../<id>`` to ``.../?cspId=<id>`` without query or fragment; NULL if not an id."""
     parts = url_parts(url)
-    segs = path_segments(parts["path"])
-    last = F.lower(F.try_element_at(segs, F.lit(-1)))
-    base = F.concat(parts["scheme"], F.lit("://"), parts["host"], F.lit("/"))
-    prefix = F.aggregate(_init(segs), F.lit(""), lambda acc, s: F.concat(acc, s, F.lit("/")))
-    ok = is_provider_id(last) & (F.instr(last, ".") == 0)
-    return F.when(ok, F.concat(base, prefix, F.lit("?cspId="), last))
+    return _canonical(parts["scheme"], parts["host"], path_segments(parts["path"]))
 
 
 def _init(arr: Column) -> Column:
@@ -129,43 +144,24 @@ def _init(arr: Column) -> Column:
 def with_url_resolution(df: DataFrame, url: str = "url") -> DataFrame:
     """Add provider_id, source, view, canonical_url and is_payout for column ``url``.
 
-    Same rules as the Column functions above, computed in stages: the URL is split once and
-    the query and fragment are decoded once into pair arrays, and every later step reads
+    The same rules as the Column functions above, computed in stages: the URL is split once
+    and the query and fragment are decoded once into pair arrays, and every later step reads
     those columns.  Adjacent projections that reuse an expensive column are not merged by
-    the optimizer, so nothing is evaluated twice per row.
+    the optimizer, so nothing is evaluated twice per row.  Payout pages skip the path step.
     """
     parts = url_parts(F.col(url))
-    staged = df.select("*", *[parts[k].alias(f"_u_{k}") for k in ("scheme", "host", "path", "query", "fragment")])
+    names = ("scheme", "host", "path", "query", "fragment")
+    staged = df.select("*", *[parts[k].alias(f"_u_{k}") for k in names])
     staged = staged.select("*", form_pairs(F.col("_u_query")).alias("_u_pairs"),
-                           F.when(F.instr(F.col("_u_fragment"), "=") > 0, form_pairs(F.col("_u_fragment")))
-                           .alias("_u_fpairs"),
-                           path_segments(F.col("_u_path")).alias("_u_segs"))
-    from_query = F.lit(None).cast("string")
-    for key in reversed(ID_KEYS):
-        v = first_value(F.col("_u_pairs"), key)
-        from_query = F.when(F.coalesce(v, F.lit("")) != "", v).otherwise(from_query)
-    frag = F.col("_u_fragment")
-    from_fragment = F.when(F.instr(frag, "=") > 0, first_value(F.col("_u_fpairs"), "cspId")).otherwise(frag)
-    from_fragment = F.when(F.coalesce(from_fragment, F.lit("")) != "", from_fragment)
-    is_payout = F.startswith(F.col("_u_path"), F.lit(PAYOUT_PREFIX))
-    last = F.try_element_at(F.col("_u_segs"), F.lit(-1))
-    from_path = F.when(~is_payout & (F.instr(last, ".") == 0) & is_provider_id(F.lower(last)), last)
-    staged = staged.select("*", from_query.alias("_u_q"), from_fragment.alias("_u_f"), from_path.alias("_u_p"),
-                           is_payout.alias("is_payout"),
-                           first_value(F.col("_u_pairs"), "track").alias("_u_track"))
-    source = (F.when(F.col("_u_q").isNotNull(), F.lit("query"))
-              .when(F.col("_u_f").isNotNull(), F.lit("fragment"))
-              .when(F.col("_u_p").isNotNull(), F.lit("path")))
-    candidate = F.lower(strip_whitespace(F.coalesce("_u_q", "_u_f", "_u_p")))
-    by_site = F.when(F.concat(F.col("_u_path"), F.col("_u_host")).rlike(SERVICE_SITE_PATTERN), F.lit("B")) \
-        .otherwise(F.lit("A"))
-    view = F.when(F.col("_u_track").isin("A", "B"), F.col("_u_track")).otherwise(by_site)
-    lower_last = F.lower(last)
-    canonical = F.when(is_provider_id(lower_last) & (F.instr(lower_last, ".") == 0), F.concat(
-        F.col("_u_scheme"), F.lit("://"), F.col("_u_host"), F.lit("/"),
-        F.aggregate(_init(F.col("_u_segs")), F.lit(""), lambda acc, s: F.concat(acc, s, F.lit("/"))),
-        F.lit("?cspId="), lower_last))
-    out = staged.select("*", candidate.alias("_u_c"), source.alias("source"), view.alias("view"),
-                        canonical.alias("canonical_url"))
-    out = out.withColumn("provider_id", F.when(is_provider_id(F.col("_u_c")), F.col("_u_c")))
+                           _fragment_pairs(F.col("_u_fragment")).alias("_u_fpairs"),
+                           path_segments(F.col("_u_path")).alias("_u_segs"),
+                           F.startswith(F.col("_u_path"), F.lit(PAYOUT_PREFIX)).alias("is_payout"))
+    steps = _id_steps(F.col("_u_pairs"), F.col("_u_fragment"), F.col("_u_fpairs"), F.col("_u_segs"),
+                      ~F.col("is_payout"))
+    staged = staged.select("*", *[c.alias(f"_u_s{i}") for i, c in enumerate(steps)])
+    pid, source = _choose_id(F.col("_u_s0"), F.col("_u_s1"), F.col("_u_s2"))
+    out = staged.select(
+        "*", pid.alias("provider_id"), source.alias("source"),
+        _view(first_value(F.col("_u_pairs"), "track"), F.col("_u_path"), F.col("_u_host")).alias("view"),
+        _canonical(F.col("_u_scheme"), F.col("_u_host"), F.col("_u_segs")).alias("canonical_url"))
     return out.drop(*[c for c in out.columns if c.startswith("_u_")])
