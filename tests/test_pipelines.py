@@ -123,3 +123,26 @@ def test_settlement_golden_prorating_and_gate(spark):
     notes = {r.provider_id: r for r in settlement.payout_notices(
         settlement.settle_cycle(enrol, roll, comp, D(2024, 7, 16))).collect()}
     assert notes["p1"].amount_text == "9,677" and notes["p1"].prorated and notes["p0"].pct_text == "80"
+
+
+def test_publication_rules(spark):
+    from signalgrade.plans import snapshot
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(n, t) for n, t in [
+        ("provider_id", T.StringType()), ("active_connections", T.LongType()), ("ok_pings", T.LongType()),
+        ("all_pings", T.LongType()), ("sla_ok", T.LongType()), ("sla_total", T.LongType()),
+        ("opening_rate", T.DoubleType()), ("track", T.StringType())]])
+    rows = [("Ab12345", None, 5, 0, 3, 4, 74.95, "A"),      # loses the collision: 'A' < 'a'
+            ("ab12345", 7, 1, 2, 0, 0, 0.0, "B"),            # wins; zero complaints hide the SLA pair
+            ("D00001", None, 5, 0, 3, 4, 74.95, "A"),        # zero pings hide both; 74.95 -> 75.0
+            ("C99999", 3, None, None, None, None, 74.94, "A"),
+            ("", 1, 1, 1, 1, 1, 50.0, "A"), (None, 1, 1, 1, 1, 1, 50.0, "A")]
+    metrics = spark.createDataFrame(rows, schema)
+    got = {r.provider_id: r for r in snapshot.sparse_record(snapshot.normalize_keys(metrics)).collect()}
+    assert set(got) == {"ab12345", "d00001", "c99999"}
+    a, d = got["ab12345"], got["d00001"]
+    assert (a.active_connections, a.ok_pings, a.all_pings, a.sla_ok, a.sla_total, a.opening_rate, a.track) == (
+        7, 1, 2, None, None, 0.0, "B")
+    assert (d.active_connections, d.ok_pings, d.all_pings, d.sla_ok, d.sla_total, d.opening_rate) == (
+        0, None, None, 3, 4, 75.0)
+    assert got["c99999"].opening_rate == 74.9
