@@ -30,7 +30,10 @@ def _locate(counts: DataFrame, keys: list[str], bucket: str) -> DataFrame:
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float],
                       names: Sequence[str], bucket_width: float, levels: int = 2) -> DataFrame:
-    """One row per group with the nearest-rank percentile of ``value`` for each ``p``."""
+    """One row per group with the nearest-rank percentile of ``value`` for each ``p``.
+
+    ``df`` is read once per level; when it is expensive to compute, materialise it first.
+    """
     keys = list(keys)
     rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalgrade.functions.scoring import ratio_pct
 from signalgrade.operators.quantiles import exact_percentiles
-from signalgrade.operators.relational import current_rows, date_between, first_per_key
+from signalgrade.operators.relational import current_rows, date_between, first_per_key, materialize
 from signalgrade.plans.metrics import provider_tracks, service_complaints
 from signalgrade.plans.worklists import (
     active_only, device_locators, device_sums, open_ticket_rows, provider_device_stats, ticket_age, window_readings,
@@ -258,8 +258,9 @@ def resolution_time_profile(complaints: DataFrame, policy: Policy = DEFAULT_POLI
     nearest-rank median and 90th-percentile hours (computed from the times, not the flag)."""
     c = once_per_complaint(service_complaints(complaints, policy=policy).where(
         F.col("resolved_at").isNotNull() & (F.col("resolved_at") >= F.col("opened_at"))))
-    rows = c.select("provider_id", F.trunc(F.to_date("opened_at"), "month").alias("month"),
-                    _hours_between(F.col("opened_at"), F.col("resolved_at")).alias("hours"))
+    # The selection below reads these values at every level: compute them once.
+    rows = materialize(c.select("provider_id", F.trunc(F.to_date("opened_at"), "month").alias("month"),
+                                _hours_between(F.col("opened_at"), F.col("resolved_at")).alias("hours")))
     counts = rows.groupBy("provider_id", "month").agg(
         F.count(F.lit(1)).alias("resolved"),
         F.count_if(F.col("hours") <= F.lit(float(policy.tat_hours))).cast("long").alias("within_4h"))

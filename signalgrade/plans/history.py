@@ -141,7 +141,8 @@ def _latest_as_of(snapshots: DataFrame, first: dt.date, last: dt.date) -> DataFr
 def metrics_history(snapshots: DataFrame, rollups: DataFrame, complaints: DataFrame,
                     first: dt.date, last: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The provider metric inputs and track as each business date's refresh would compute them."""
-    latest = _latest_as_of(snapshots, first, last)
+    # One row per provider and date, read by the output, the SLA bounds and the openings join.
+    latest = materialize(_latest_as_of(snapshots, first, last))
     tel_days = date_between(current_rows(rollups), "signal_date",
                             first - dt.timedelta(days=policy.optical_days), last) \
         .groupBy("provider_id", "signal_date").agg(F.sum("ok_pings").alias("ok"), F.sum("all_pings").alias("al"))
