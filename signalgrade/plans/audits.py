@@ -280,8 +280,9 @@ def area_weak_devices(accounts: DataFrame, pings: DataFrame, active_devices: Dat
     sums = active_only(device_sums(window_readings(pings, as_of, policy)), active_devices)
     partners = current_rows(accounts).select("provider_id", "partner_id").distinct()
     dev = provider_device_stats(sums, partners)
-    weak = dev.where((F.col("last_date") >= F.lit(policy.liveness_start(as_of)))
-                     & (F.col("mean_dbm") < F.lit(float(policy.weak_dbm))))
+    # Read twice (address filter and join): materialised once, it holds only weak devices.
+    weak = materialize(dev.where((F.col("last_date") >= F.lit(policy.liveness_start(as_of)))
+                                 & (F.col("mean_dbm") < F.lit(float(policy.weak_dbm)))))
     areas = device_locators(addresses.join(weak.select("device_id").distinct(), "device_id", "left_semi"))
     j = weak.join(areas.select("device_id", "area"), "device_id", "left") \
         .withColumn("area", F.coalesce(F.col("area"), F.lit("")))
