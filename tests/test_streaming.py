@@ -61,3 +61,21 @@ def test_device_stream_in_batches(spark):
     p = spark.read.parquet(f"{folder}/device_pings.parquet")
     same(spark.read.parquet(out), p.groupBy("partner_id", "device_id").agg(
         F.min("reading_date"), F.max("reading_date"), F.count(F.lit(1)), F.count("optical_avg")))
+
+
+def test_request_attribution_stream_drops_retries_across_batches(spark):
+    from signalgrade.plans import scorecard, snapshot
+    from signalgrade.sources.tables import Tables
+    folder = data_dir("sf0.01")
+    src = tempfile.mkdtemp(prefix="signalgrade-stream-in-")
+    # Round-robin files: copies of a retried request usually land in different batches.
+    spark.read.parquet(f"{folder}/page_requests.parquet").repartition(4) \
+        .write.mode("overwrite").parquet(f"{src}/page_requests.parquet")
+    records = snapshot.snapshot_records(Tables(spark, folder), AS_OF)
+    scores = scorecard.scorecard(records, AS_OF)
+    root = tempfile.mkdtemp(prefix="signalgrade-stream-")
+    out = streams.request_attribution_stream(spark, src, root, scores, max_files_per_trigger=1)
+    want = jobs.attribute_requests(spark, folder)
+    same(spark.read.parquet(out), want)
+    streams.request_attribution_stream(spark, src, root, scores, max_files_per_trigger=1)
+    same(spark.read.parquet(out), want)
