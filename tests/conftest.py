@@ -3,7 +3,6 @@ result comparison that ignores row order and tolerates float noise."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 import tempfile

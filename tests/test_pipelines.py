@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from signalgrade.plans import metrics, settlement, worklists
 from signalgrade.sources.tables import SCHEMAS
