@@ -45,23 +45,28 @@ def output_root(spark: SparkSession, job: str) -> str:
 # ------------------------------------------------------------------ metrics
 
 def latest_snapshot(spark, source):
+    """Newest current daily snapshot per provider on or before the business date."""
     return metrics.latest_snapshot(Tables(spark, source).metric_snapshots, business_day(spark))
 
 
 def provider_tracks(spark, source):
+    """Month-opening optical rate and locked track (A, B or U) per provider."""
     return metrics.provider_tracks(Tables(spark, source).metric_snapshots, business_day(spark))
 
 
 def telemetry_totals(spark, source):
+    """In-range and total pings per provider over the trailing optical window."""
     return metrics.telemetry_totals(Tables(spark, source).telemetry_rollups, business_day(spark))
 
 
 def sla_totals(spark, source):
+    """On-time and all service complaints within each provider's own lookback."""
     t = Tables(spark, source)
     return metrics.sla_totals(t.metric_snapshots, t.complaints, business_day(spark))
 
 
 def provider_metrics(spark, source):
+    """Grade inputs and locked track per provider (connections, pings, SLA counts, opening rate)."""
     t = Tables(spark, source)
     return metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, business_day(spark))
 
@@ -69,25 +74,30 @@ def provider_metrics(spark, source):
 # ------------------------------------------------------------------ work lists
 
 def live_device_health(spark, source):
+    """Trailing mean power, last reading, live and weak flags per partner and active device."""
     t = Tables(spark, source)
     return worklists.live_device_health(t.device_pings, t.active_devices, business_day(spark))
 
 
 def device_locators(spark, source):
+    """Coarse locality and pincode label per device from its newest address."""
     return worklists.device_locators(Tables(spark, source).customer_addresses)
 
 
 def connection_areas(spark, source):
+    """Coarse area label per current connection row."""
     return worklists.connection_areas(Tables(spark, source).connections)
 
 
 def weak_connections(spark, source):
+    """Per track-A provider: weak live devices and the three weakest listable ones."""
     t = Tables(spark, source)
     return worklists.weak_connections(t.metric_snapshots, t.provider_accounts, t.device_pings,
                                       t.active_devices, t.customer_addresses, business_day(spark))
 
 
 def open_tickets(spark, source):
+    """Per track-B provider: open service complaints and the three oldest with area and age."""
     t = Tables(spark, source)
     return worklists.open_tickets(t.metric_snapshots, t.complaints, t.connections, business_day(spark))
 
@@ -95,10 +105,12 @@ def open_tickets(spark, source):
 # ------------------------------------------------------------------ snapshot
 
 def snapshot_records(spark, source, as_of: dt.date | None = None):
+    """The provider records a refresh would publish (not written)."""
     return snapshot.snapshot_records(Tables(spark, source), as_of or business_day(spark))
 
 
 def snapshot_meta(spark, source):
+    """One metadata row of a refresh: track counts, list coverage, rule constants."""
     t = Tables(spark, source)
     as_of = business_day(spark)
     m = metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, as_of)
@@ -146,6 +158,7 @@ def snapshot_upsert(spark, source):
 
 
 def snapshot_changes(spark, source):
+    """Providers added, removed or changed between yesterday's and today's refresh."""
     t = Tables(spark, source)
     as_of = business_day(spark)
     return snapshot.snapshot_changes(snapshot.snapshot_records(t, as_of - dt.timedelta(days=1)),
@@ -161,49 +174,60 @@ def _scores(spark, source):
 
 
 def scorecard(spark, source):
+    """Both views per provider: percentages, value, band, gap, cycle, window and next action."""
     return _scores(spark, source)[1].select(*scorecards.SCORECARD_COLUMNS)
 
 
 def scorecard_own_track(spark, source):
+    """Each provider's scorecard under its own stored track (U sees the service view)."""
     return scorecards.scorecard_own_track(_scores(spark, source)[1])
 
 
 def status_codes(spark, source):
+    """Which scorecard messages apply per provider and view, as codes, with progress fields."""
     return scorecards.status_codes(_scores(spark, source)[1])
 
 
 def band_distribution(spark, source):
+    """Providers per view and band, all eight combinations present."""
     return scorecards.band_distribution(_scores(spark, source)[1])
 
 
 def report_links(spark, source):
+    """Settlement report link per published provider on the site of its stored track."""
     return scorecards.report_links(_scores(spark, source)[0], REPORT_BASE_A, REPORT_BASE_B)
 
 
 def billing_calendar(spark, source):
+    """Billing cycle, days left, window flags and caption for every snapshot date."""
     return history.billing_calendar(Tables(spark, source).metric_snapshots)
 
 
 # ------------------------------------------------------------------ settlement
 
 def settle_cycle(spark, source):
+    """Settle the last completed cycle: window grade, pass flag, days enrolled, pro-rated amount."""
     t = Tables(spark, source)
     return settlement.settle_cycle(t.enrolments, t.telemetry_rollups, t.complaints, SETTLED_CYCLE_START)
 
 
 def payout_notices(spark, source):
+    """Display-ready notices for providers paid in the last completed cycle."""
     return settlement.payout_notices(settle_cycle(spark, source))
 
 
 def payout_summary(spark, source):
+    """Settlement totals per track: enrolled, graded, passed, full, pro-rated, rupees."""
     return settlement.payout_summary(settle_cycle(spark, source))
 
 
 def lookup_payouts(spark, source):
+    """Per payout-page request: paid with amount, not paid, or no usable id."""
     return attribution.lookup_payouts(Tables(spark, source).page_requests, payout_notices(spark, source))
 
 
 def cycle_settlement_history(spark, source):
+    """Settlement of every completed cycle of the scheme per enrolled provider."""
     t = Tables(spark, source)
     starts = settlement.completed_cycles(SCHEME_START, business_day(spark))
     return settlement.settle_cycles(t.enrolments, t.telemetry_rollups, t.complaints, starts).select(
@@ -211,11 +235,13 @@ def cycle_settlement_history(spark, source):
 
 
 def settlement_daily_map(spark, source):
+    """Per enrolled provider and cycle date: the day's graded reading and window flag."""
     t = Tables(spark, source)
     return settlement.settlement_daily_map(t.enrolments, t.telemetry_rollups, t.complaints, SETTLED_CYCLE_START)
 
 
 def enrolment_track_drift(spark, source):
+    """Enrolled providers whose enrolment track differs from this month's track."""
     t = Tables(spark, source)
     return history.enrolment_track_drift(t.enrolments, t.metric_snapshots, business_day(spark))
 
@@ -223,27 +249,33 @@ def enrolment_track_drift(spark, source):
 # ------------------------------------------------------------------ requests
 
 def request_provider_ids(spark, source):
+    """Provider id and the URL part that supplied it, per page request."""
     return attribution.request_provider_ids(Tables(spark, source).page_requests)
 
 
 def request_views(spark, source):
+    """Which view (A or B) each page request shows."""
     return attribution.request_views(Tables(spark, source).page_requests)
 
 
 def canonical_links(spark, source):
+    """Query-style link for each path-style request URL, NULL when not an id."""
     return attribution.canonical_links(Tables(spark, source).page_requests)
 
 
 def attribute_requests(spark, source):
+    """Per scorecard request: provider, view, lookup status, band and event label."""
     records, scores = _scores(spark, source)
     return attribution.attribute_requests(Tables(spark, source).page_requests, scores, EVENT_PREFIX)
 
 
 def request_daily_funnel(spark, source):
+    """Requests, distinct providers and green views per business date, view and status."""
     return attribution.request_daily_funnel(attribute_requests(spark, source))
 
 
 def approx_daily_reach(spark, source):
+    """Requests and an HLL estimate of distinct providers per business date."""
     return attribution.approx_daily_reach(Tables(spark, source).page_requests)
 
 
@@ -257,10 +289,12 @@ def _month_start(spark) -> dt.date:
 
 
 def track_history(spark, source):
+    """Locked track per provider and month, with the previous month's and a change flag."""
     return history.track_history(Tables(spark, source).metric_snapshots, HISTORY_START, business_day(spark))
 
 
 def metrics_history(spark, source):
+    """Provider metric inputs and track as each business date of the month would compute them."""
     t = Tables(spark, source)
     return history.metrics_history(t.metric_snapshots, t.telemetry_rollups, t.complaints,
                                    _month_start(spark), business_day(spark))
@@ -276,49 +310,59 @@ def weak_count_history(spark, source):
 
 
 def daily_optical_rates(spark, source):
+    """Daily optical percentage per provider from the rollups."""
     return history.daily_optical_rates(Tables(spark, source).telemetry_rollups, business_day(spark))
 
 
 def rolling_optical_rates(spark, source):
+    """Trailing-window optical percentage per provider on each date it has rollups."""
     return history.rolling_optical_rates(Tables(spark, source).telemetry_rollups, business_day(spark))
 
 
 def daily_sla_rates(spark, source):
+    """Daily on-time share of service complaints per provider and opening date."""
     return history.daily_sla_rates(Tables(spark, source).complaints, business_day(spark))
 
 
 # ------------------------------------------------------------------ audits
 
 def open_ticket_backlog(spark, source):
+    """Open service complaints per provider by age band."""
     return audits.open_ticket_backlog(Tables(spark, source).complaints, business_day(spark))
 
 
 def area_open_tickets(spark, source):
+    """Open service complaints per provider and coarse area."""
     t = Tables(spark, source)
     return audits.area_open_tickets(t.complaints, t.connections, business_day(spark))
 
 
 def area_weak_devices(spark, source):
+    """Live weak devices per mapped provider and coarse device area."""
     t = Tables(spark, source)
     return audits.area_weak_devices(t.provider_accounts, t.device_pings, t.active_devices,
                                     t.customer_addresses, business_day(spark))
 
 
 def complaint_class_mix(spark, source):
+    """Monthly complaints per provider and class as stored."""
     return audits.complaint_class_mix(Tables(spark, source).complaints)
 
 
 def provider_device_health(spark, source):
+    """Devices reporting, active, live and weak per mapped provider."""
     t = Tables(spark, source)
     return audits.provider_device_health(t.provider_accounts, t.device_pings, t.active_devices, business_day(spark))
 
 
 def replication_lag(spark, source):
+    """Rows, late rows and greatest lag per replicated table and business date."""
     t = Tables(spark, source)
     return audits.replication_lag(t.metric_snapshots, t.telemetry_rollups, t.complaints)
 
 
 def input_validation_report(spark, source):
+    """Rule violations per input table and rule."""
     return audits.input_validation_report(Tables(spark, source), business_day(spark))
 
 
@@ -339,64 +383,77 @@ def snapshot_quarantine(spark, source):
 
 
 def duplicate_current_connections(spark, source):
+    """Connections with more than one current version."""
     return audits.duplicate_current_connections(Tables(spark, source).connections)
 
 
 def tat_flag_audit(spark, source):
+    """Resolved service complaints whose on-time flag is missing or disagrees with the times."""
     return audits.tat_flag_audit(Tables(spark, source).complaints)
 
 
 def id_case_collisions(spark, source):
+    """Provider ids that collapse together when lower-cased, with the kept variant."""
     return audits.id_case_collisions(Tables(spark, source).metric_snapshots)
 
 
 def account_mapping_gaps(spark, source):
+    """Tracked providers without exactly one current partner account."""
     t = Tables(spark, source)
     return audits.account_mapping_gaps(t.metric_snapshots, t.provider_accounts, business_day(spark))
 
 
 def stale_providers(spark, source):
+    """Providers whose newest snapshot is older than the business date."""
     return audits.stale_providers(Tables(spark, source).metric_snapshots, business_day(spark))
 
 
 def orphan_complaints(spark, source):
+    """Open service complaints without a current connection, with the reason."""
     t = Tables(spark, source)
     return audits.orphan_complaints(t.complaints, t.connections)
 
 
 def silent_devices(spark, source):
+    """Active devices that reported in the window but not in the last four dates."""
     t = Tables(spark, source)
     return audits.silent_devices(t.device_pings, t.active_devices, business_day(spark))
 
 
 def inactive_pinging_devices(spark, source):
+    """Devices reporting in the window that are not active customers."""
     t = Tables(spark, source)
     return audits.inactive_pinging_devices(t.device_pings, t.active_devices, business_day(spark))
 
 
 def partner_daily_optical(spark, source):
+    """Reporting devices, readings, mean power and weak share per partner and day."""
     return audits.partner_daily_optical(Tables(spark, source).device_pings)
 
 
 def resolution_time_profile(spark, source):
+    """Resolved service complaints per provider and month with exact median and p90 hours."""
     return audits.resolution_time_profile(Tables(spark, source).complaints)
 
 
 # ------------------------------------------------------------------ sketches
 
 def approx_device_dbm_quantiles(spark, source):
+    """Approximate p10, p50 and p90 of live device means per provider."""
     t = Tables(spark, source)
     return approximate.approx_device_dbm_quantiles(t.provider_accounts, t.device_pings, t.active_devices,
                                                    business_day(spark))
 
 
 def approx_daily_active_devices(spark, source):
+    """HLL estimate of reporting devices and exact readings per partner and day."""
     return approximate.approx_daily_active_devices(Tables(spark, source).device_pings)
 
 
 # ------------------------------------------------------------------ streams
 
 def stream_telemetry_totals(spark, source):
+    """Trailing-window ping totals per provider, kept by a stream."""
     from signalgrade.streaming import jobs as streams
     out = streams.telemetry_totals_stream(spark, source, output_root(spark, "stream_telemetry_totals"),
                                           business_day(spark))
@@ -404,11 +461,13 @@ def stream_telemetry_totals(spark, source):
 
 
 def stream_device_last_seen(spark, source):
+    """First and last reporting date and counts per device, kept by a stream."""
     from signalgrade.streaming import jobs as streams
     return spark.read.parquet(streams.device_last_seen_stream(spark, source, output_root(spark, "stream_device_last_seen")))
 
 
 def stream_open_ticket_counts(spark, source):
+    """Open service complaints per provider from the latest versions, kept by a stream."""
     from signalgrade.streaming import jobs as streams
     return spark.read.parquet(streams.open_ticket_counts_stream(spark, source, output_root(spark, "stream_open_ticket_counts")))
 
