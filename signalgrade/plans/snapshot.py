@@ -51,8 +51,8 @@ def snapshot_parts(tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY):
     """The three per-provider results of a refresh, all for one business date."""
     # One row per provider, read by the records, the metadata and both list cohorts:
     # computed once and checkpointed.
-    metrics = materialize(metrics_from_state(provider_state(tables.metric_snapshots, as_of, policy),
-                                             tables.telemetry_rollups, tables.complaints, as_of, policy))
+    state = materialize(provider_state(tables.metric_snapshots, as_of, policy))
+    metrics = materialize(metrics_from_state(state, tables.telemetry_rollups, tables.complaints, as_of, policy))
     tracks = metrics.select("provider_id", "track")
     weak = weak_connections(tables.metric_snapshots, tables.provider_accounts, tables.device_pings,
                             tables.active_devices, tables.customer_addresses, as_of, policy, tracks)
