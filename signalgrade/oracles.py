@@ -52,6 +52,7 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "billing_calendar": history.BILLING_CALENDAR_SQL,
         "settle_cycle": settlement.SETTLE_CYCLE_SQL,
         "payout_summary": settlement.PAYOUT_SUMMARY_SQL,
+        "payout_notices": settlement.PAYOUT_NOTICES_SQL,
         "cycle_settlement_history": settlement.CYCLE_SETTLEMENT_HISTORY_SQL,
     }
     params["provider_metrics"] = metrics.PROVIDER_METRICS_SQL.format(**params)

@@ -232,3 +232,21 @@ CYCLE_SETTLEMENT_HISTORY_SQL = "\nUNION ALL\n".join([
     _history_part("2026-10-16", "2026-11-15", 31),
     _history_part("2026-11-16", "2026-12-15", 30),
 ])
+
+PAYOUT_NOTICES_SQL = """
+WITH s AS (""" + SETTLE_CYCLE_SQL + """),
+p AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, lower(provider_id) AS lid,
+               row_number() OVER (PARTITION BY lower(provider_id) ORDER BY provider_id DESC) AS rn
+        FROM s WHERE amount > 0 AND provider_id IS NOT NULL AND provider_id <> '') WHERE rn = 1),
+q AS (SELECT *, round(CAST(graded_pct AS DECIMAL(38, 10)), 1)::DOUBLE AS pct FROM p)
+SELECT lid AS provider_id, track, CASE WHEN track = 'A' THEN 'optical' ELSE 'sla' END AS metric, pct,
+       CASE WHEN pct = floor(pct) THEN CAST(CAST(pct AS BIGINT) AS VARCHAR) ELSE printf('%.1f', pct) END AS pct_text,
+       amount,
+       CASE WHEN amount < 1000 THEN CAST(amount AS VARCHAR)
+            WHEN amount < 100000 THEN CAST(amount // 1000 AS VARCHAR) || ',' || lpad(CAST(amount % 1000 AS VARCHAR), 3, '0')
+            ELSE CAST(amount // 100000 AS VARCHAR) || ',' || lpad(CAST((amount // 1000) % 100 AS VARCHAR), 2, '0')
+                 || ',' || lpad(CAST(amount % 1000 AS VARCHAR), 3, '0') END AS amount_text,
+       joined_on, days, amount < 10000 AS prorated
+FROM q
+"""
