@@ -49,6 +49,7 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "daily_sla_rates": history.DAILY_SLA_RATES_SQL,
         "track_history": history.TRACK_HISTORY_SQL,
         "metrics_history": history.METRICS_HISTORY_SQL,
+        "weak_count_history": history.WEAK_COUNT_HISTORY_SQL,
         "enrolment_track_drift": history.ENROLMENT_TRACK_DRIFT_SQL,
         "billing_calendar": history.BILLING_CALENDAR_SQL,
         "settle_cycle": settlement.SETTLE_CYCLE_SQL,
