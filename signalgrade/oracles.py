@@ -11,8 +11,21 @@ import datetime as dt
 from signalgrade.plans import audits, history, metrics, scorecard, settlement, snapshot, worklists
 
 
+def _records_sql(as_of: dt.date) -> str:
+    p = {"as_of": as_of.isoformat()}
+    p["provider_tracks"] = metrics.PROVIDER_TRACKS_SQL.format(**p)
+    p["connection_areas"] = worklists.CONNECTION_AREAS_SQL
+    p["provider_metrics"] = metrics.PROVIDER_METRICS_SQL.format(**p)
+    p["weak_connections"] = worklists.WEAK_CONNECTIONS_SQL.format(**p)
+    p["open_tickets"] = worklists.OPEN_TICKETS_SQL.format(**p)
+    return snapshot.SNAPSHOT_RECORDS_SQL.format(**p)
+
+
 def reference_sql(as_of: dt.date) -> dict[str, str]:
     params = {"as_of": as_of.isoformat()}
+    previous = as_of - dt.timedelta(days=1)
+    params["previous_day"] = previous.isoformat()
+    params["previous_records"] = _records_sql(previous)
     params["provider_tracks"] = metrics.PROVIDER_TRACKS_SQL.format(**params)
     params["connection_areas"] = worklists.CONNECTION_AREAS_SQL
     params["device_locators"] = worklists.DEVICE_LOCATORS_SQL
@@ -67,5 +80,9 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "scorecard": scorecard.SCORECARD_SQL,
         "band_distribution": scorecard.BAND_DISTRIBUTION_SQL,
         "report_links": scorecard.REPORT_LINKS_SQL,
+        "scorecard_own_track": scorecard.SCORECARD_OWN_TRACK_SQL,
+        "snapshot_reload": snapshot.SNAPSHOT_RELOAD_SQL,
+        "snapshot_upsert": snapshot.SNAPSHOT_UPSERT_SQL,
+        "snapshot_changes": snapshot.SNAPSHOT_CHANGES_SQL,
     })
     return {name: sql.format(**params) for name, sql in templates.items()}

@@ -162,3 +162,29 @@ SELECT m.lid AS provider_id, m.track, coalesce(m.active_connections, 0) AS activ
        w.weak_count, w.weak_devices, t.open_count, t.open_tickets
 FROM m LEFT JOIN w ON w.lid = m.lid LEFT JOIN t ON t.lid = m.lid
 """
+
+_RECORD_COLUMNS = ("provider_id", "track", "active_connections", "ok_pings", "all_pings", "sla_ok", "sla_total",
+                   "opening_rate", "weak_count", "weak_devices", "open_count", "open_tickets")
+_SAME_RECORD = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _RECORD_COLUMNS)
+
+SNAPSHOT_RELOAD_SQL = """
+WITH r AS ({snapshot_records})
+SELECT 'lines' AS form, * FROM r UNION ALL SELECT 'document' AS form, * FROM r
+"""
+
+SNAPSHOT_UPSERT_SQL = """
+WITH a AS ({snapshot_records}), b AS ({previous_records})
+SELECT a.*, CASE WHEN b.provider_id IS NOT NULL AND """ + _SAME_RECORD + """
+                 THEN DATE '{previous_day}' ELSE DATE '{as_of}' END AS updated_on
+FROM a LEFT JOIN b ON b.provider_id = a.provider_id
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH a AS ({snapshot_records}), b AS ({previous_records})
+SELECT coalesce(a.provider_id, b.provider_id) AS provider_id,
+       CASE WHEN b.provider_id IS NULL THEN 'added' WHEN a.provider_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.track AS track_before, a.track AS track_after, b.weak_count AS weak_count_before,
+       a.weak_count AS weak_count_after, b.open_count AS open_count_before, a.open_count AS open_count_after
+FROM a FULL OUTER JOIN b ON a.provider_id = b.provider_id
+WHERE a.provider_id IS NULL OR b.provider_id IS NULL OR NOT (""" + _SAME_RECORD + """)
+"""
