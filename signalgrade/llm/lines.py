@@ -23,7 +23,8 @@ from signalgrade.operators.relational import materialize
 MAX_EDITS = 2
 MIN_CHARS = 30
 #: Letters that are counted to tell pairs with many edits apart before they are verified.
-COUNTED = "etnai"
+COUNTED = "etaoinshrdlu"
+_BLOCK = 32
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -45,18 +46,20 @@ def _segment_keys(line: Column, edits: int, probe: bool) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of a few letters, 12 bits each, in one long."""
+    """Counts of frequent letters modulo 32, five bits each, in one long."""
     packed = F.lit(0).cast("long")
     for i, letter in enumerate(COUNTED):
         count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = packed.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(4095)), 12 * i))
+        packed = packed.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(31)), 5 * i))
     return packed
 
 
 def _letters_apart(a: Column, b: Column) -> Column:
+    """Least number of letters in which two lines with these counts differ."""
     apart = F.lit(0).cast("long")
     for i in range(len(COUNTED)):
-        apart += F.abs(F.shiftright(a, 12 * i).bitwiseAND(F.lit(4095)) - F.shiftright(b, 12 * i).bitwiseAND(F.lit(4095)))
+        more = (F.shiftright(a, 5 * i) - F.shiftright(b, 5 * i)).bitwiseAND(F.lit(31))
+        apart += F.least(more, F.lit(32) - more)
     return apart
 
 
@@ -92,13 +95,21 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                     hit = F.get(chars["b"], at + (d - edits)) == char
                     same = same.bitwiseOR(F.when(hit, F.lit(1 << d)).otherwise(F.lit(0)))
                 return same
-            return _with(_with(F.get(chars["a"], at), agreeing), lambda same: moved(state, same))
+            after = _with(_with(F.get(chars["a"], at), agreeing), lambda same: moved(state, same))
+            return F.when(state[edits] == 0, state).otherwise(after)
 
         begin = F.array(*[F.lit(((1 << e + 1) - 1) << edits) for e in range(edits + 1)])
-        return F.aggregate(F.sequence(F.lit(0), F.length(a) - 1), begin, step)[edits]
+        return F.aggregate(F.sequence(F.lit(0), chars["n"] - 1), begin, step)[edits]
 
     apart = F.length(b) - F.length(a)
-    last = _with(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")), last_state)
+    # Whole blocks at the beginning that are equal need no edits.
+    blocks = F.sequence(F.lit(0), F.floor((F.length(a) - 1) / _BLOCK).cast("int"))
+    equal = F.aggregate(blocks, F.lit(0), lambda done, i: F.when(
+        (done == i * _BLOCK) & (done + _BLOCK < F.length(a))
+        & (F.substring(a, done + 1, F.lit(_BLOCK)) == F.substring(b, done + 1, F.lit(_BLOCK))), done + _BLOCK).otherwise(done))
+    last = _with(equal, lambda done: _with(F.struct(
+        F.split(F.substring(a, done + 1, F.length(a)), "").alias("a"), F.split(F.substring(b, done + 1, F.length(b)), "").alias("b"),
+        (F.length(a) - done).alias("n")), last_state))
     last = F.when(F.length(a) > 0, last).otherwise(F.lit(((1 << edits + 1) - 1) << edits))
     reached = F.call_function("shiftright", last, apart + edits).bitwiseAND(F.lit(1)) == 1
     return F.when(a.isNull() | b.isNull(), F.lit(None)).when(F.abs(apart) > edits, False).otherwise(reached)
@@ -114,19 +125,20 @@ def _lines(df: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
 def near_line_links(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
                     min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines, by hash, that lie within ``edits`` edits."""
-    lines = _lines(df, key, text, min_chars).select("id", "line", _letter_counts(F.col("line")).alias("letters"))
-    probes, offers = (lines.select(F.col("id").alias(name), F.col("letters").alias(f"{name}_letters"),
-                                   F.explode(_segment_keys(F.col("line"), edits, probe)).alias("key")).distinct()
+    lines = _lines(df, key, text, min_chars).select("id", "line").distinct()
+    counted = lines.withColumn("letters", _letter_counts(F.col("line")))
+    probes, offers = (counted.select(F.col("id").alias(name), F.col("letters").alias(f"{name}_letters"),
+                                       F.explode(_segment_keys(F.col("line"), edits, probe)).alias("key"))
                       for name, probe in (("a", True), ("b", False)))
     similar = (F.col("a") != F.col("b")) & (_letters_apart(F.col("a_letters"), F.col("b_letters")) <= 2 * edits)
     met = probes.join(offers, (probes["key"] == offers["key"]) & similar)
     pairs = materialize(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = sized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = lines.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    texts = materialize(texts)
+    texts = _lines(df, key, text, min_chars).select("id", "line").join(wanted, "id", "left_semi")
+    texts = materialize(texts.distinct())
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("a_line")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("b_line")), "b"))
-    return both.where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
+    return both.repartition("a", "b").where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
 
 
 def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,

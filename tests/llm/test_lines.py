@@ -27,7 +27,7 @@ def edited(rng, line, n):
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_within_edits_equals_levenshtein(spark, edits):
     rng = random.Random(edits)
-    words = ["", "a", "ab", "ba", "abcabcabc", "é" * 5, "x" * 40]
+    words = ["", "a", "ab", "ba", "abcabcabc", "é" * 5, "x" * 40, "ab" * 50, "abcdé" * 13]
     pairs = [(a, edited(rng, a, rng.randint(0, 5))) for a in words * 12] + [(None, "a"), ("a", None)]
     df = spark.createDataFrame(pairs, "a string, b string")
     got = df.select("a", "b", within_edits(F.col("a"), F.col("b"), edits).alias("got"),
