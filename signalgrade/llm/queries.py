@@ -11,6 +11,7 @@ from signalgrade.llm.decontaminate import benchmark_matches
 from signalgrade.llm.language import identify_language, train_language_model
 from signalgrade.llm.lines import remove_repeated_lines
 from signalgrade.llm.pieces import decode_pieces, encode_pieces, read_pieces
+from signalgrade.llm.secrets import FORMATS, joined_spans, secret_spans
 from signalgrade.llm.simhash import simhash_groups
 
 
@@ -59,3 +60,13 @@ def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     pieces = read_pieces(docs.sparkSession, model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = docs.select("doc_id", encode_pieces(docs, pieces).alias("ids"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), decode_pieces(docs, pieces).alias("decoded"))
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Secrets in every document: counts of the known formats, their digest, and all spans."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    found = docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
+    known = F.filter("found", lambda s: s["kind"].isin(*FORMATS))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in FORMATS]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(known), 256).alias("base_sha256"), joined_spans(F.col("found")).alias("spans"))
