@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from signalgrade.llm.decontaminate import benchmark_matches
 from signalgrade.llm.language import identify_language, train_language_model
+from signalgrade.llm.language_model import score_texts
 from signalgrade.llm.lines import remove_repeated_lines
 from signalgrade.llm.pieces import decode_pieces, encode_pieces, read_pieces
+from signalgrade.llm.quality import quality_score, train_quality_model
 from signalgrade.llm.secrets import FORMATS, joined_spans, secret_spans
 from signalgrade.llm.simhash import simhash_groups
 
@@ -70,3 +72,19 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in FORMATS]
     return found.select("doc_id", *counts, F.sha2(joined_spans(known), 256).alias("base_sha256"), joined_spans(F.col("found")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Quality score of every document, learned from labels of three quarters of them."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    model = train_quality_model(docs, labels.where(_fold(4) != 2))
+    scored = docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_probabilities(spark: SparkSession, source: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    scored = score_texts(docs, F.coalesce(_fold(7) != 2, F.lit(True)))
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), *scored.columns[1:])
