@@ -22,7 +22,6 @@ from signalgrade.sources import snapshot_io
 from signalgrade.sources.tables import Tables
 
 BUSINESS_DATE = dt.date(2026, 12, 20)        # business date of the current published run
-SETTLED_CYCLE_START = dt.date(2026, 11, 16)  # the most recently completed billing cycle
 SCHEME_START = dt.date(2026, 8, 16)          # first full billing cycle of the scheme
 REPORT_BASE_A = "https://optical.example.test/settle.html"
 REPORT_BASE_B = "https://service-sla.example.test/settle.html"
@@ -42,6 +41,17 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/signalgrade/{job}/{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def published_root(spark: SparkSession) -> str:
+    """Folder of the published snapshot: a fixed one when ``signalgrade.outputDir`` is set."""
+    base = spark.conf.get("signalgrade.outputDir", None)
+    return f"{base.rstrip('/')}/signalgrade/published" if base else output_root(spark, "snapshot")
+
+
+def settled_cycle_start(spark: SparkSession) -> dt.date:
+    """First date of the billing cycle that was completed last before the business date."""
+    return settlement.completed_cycles(SCHEME_START, business_day(spark))[-1]
+
+
 # ------------------------------------------------------------------ metrics
 
 def latest_snapshot(spark, source):
@@ -113,8 +123,9 @@ def snapshot_meta(spark, source):
     """One metadata row of a refresh: track counts, list coverage, rule constants."""
     t = Tables(spark, source)
     as_of = business_day(spark)
-    m = metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, as_of)
-    return snapshot.snapshot_meta(m, snapshot.snapshot_records(t, as_of))
+    m, weak, tickets = snapshot.snapshot_parts(t, as_of)
+    records = snapshot.merge_action_lists(snapshot.sparse_record(snapshot.normalize_keys(m)), weak, tickets)
+    return snapshot.snapshot_meta(m, records)
 
 
 def snapshot_refresh(spark, source, root: str | None = None):
@@ -123,9 +134,8 @@ def snapshot_refresh(spark, source, root: str | None = None):
     as_of = business_day(spark)
     m, weak, tickets = snapshot.snapshot_parts(t, as_of)
     records = snapshot.merge_action_lists(snapshot.sparse_record(snapshot.normalize_keys(m)), weak, tickets)
-    root = root or output_root(spark, "snapshot")
-    run_id = f"{as_of:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-    snapshot_io.write_snapshot(records, lambda written: snapshot.snapshot_meta(m, written), root, run_id)
+    root = root or published_root(spark)
+    snapshot_io.write_snapshot(records, lambda written: snapshot.snapshot_meta(m, written), root, snapshot_io.new_run_id())
     return snapshot_io.read_snapshot(spark, snapshot_io.current_run(spark, root))
 
 
@@ -173,6 +183,13 @@ def _scores(spark, source):
     return records, scorecards.scorecard(records, as_of)
 
 
+def _plain_records(spark, source):
+    """Records without action lists, from the per-provider metrics alone."""
+    t = Tables(spark, source)
+    m = metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, business_day(spark))
+    return snapshot.records_without_lists(m)
+
+
 def scorecard(spark, source):
     """Both views per provider: percentages, value, band, gap, cycle, window and next action."""
     return _scores(spark, source)[1].select(*scorecards.SCORECARD_COLUMNS)
@@ -190,12 +207,12 @@ def status_codes(spark, source):
 
 def band_distribution(spark, source):
     """Providers per view and band, all eight combinations present."""
-    return scorecards.band_distribution(_scores(spark, source)[1])
+    return scorecards.band_distribution(scorecards.scorecard(_plain_records(spark, source), business_day(spark)))
 
 
 def report_links(spark, source):
     """Settlement report link per published provider on the site of its stored track."""
-    return scorecards.report_links(_scores(spark, source)[0], REPORT_BASE_A, REPORT_BASE_B)
+    return scorecards.report_links(_plain_records(spark, source), REPORT_BASE_A, REPORT_BASE_B)
 
 
 def billing_calendar(spark, source):
@@ -208,7 +225,7 @@ def billing_calendar(spark, source):
 def settle_cycle(spark, source):
     """Settle the last completed cycle: window grade, pass flag, days enrolled, pro-rated amount."""
     t = Tables(spark, source)
-    return settlement.settle_cycle(t.enrolments, t.telemetry_rollups, t.complaints, SETTLED_CYCLE_START)
+    return settlement.settle_cycle(t.enrolments, t.telemetry_rollups, t.complaints, settled_cycle_start(spark))
 
 
 def payout_notices(spark, source):
@@ -223,7 +240,13 @@ def payout_summary(spark, source):
 
 def lookup_payouts(spark, source):
     """Per payout-page request: paid with amount, not paid, or no usable id."""
-    return attribution.lookup_payouts(Tables(spark, source).page_requests, payout_notices(spark, source))
+    return attribution.lookup_payouts(Tables(spark, source).page_requests, settlement.paid_by_id(settle_cycle(spark, source)))
+
+
+def payout_page_views(spark, source):
+    """Per payout-page request: event label of a paid provider and link to the settlement report."""
+    paid = settlement.paid_by_id(settle_cycle(spark, source))
+    return attribution.payout_page_views(Tables(spark, source).page_requests, paid, REPORT_BASE_A, EVENT_PREFIX)
 
 
 def cycle_settlement_history(spark, source):
@@ -237,7 +260,7 @@ def cycle_settlement_history(spark, source):
 def settlement_daily_map(spark, source):
     """Per enrolled provider and cycle date: the day's graded reading and window flag."""
     t = Tables(spark, source)
-    return settlement.settlement_daily_map(t.enrolments, t.telemetry_rollups, t.complaints, SETTLED_CYCLE_START)
+    return settlement.settlement_daily_map(t.enrolments, t.telemetry_rollups, t.complaints, settled_cycle_start(spark))
 
 
 def enrolment_track_drift(spark, source):
@@ -265,7 +288,7 @@ def canonical_links(spark, source):
 
 def attribute_requests(spark, source):
     """Per scorecard request: provider, view, lookup status, band and event label."""
-    records, scores = _scores(spark, source)
+    scores = scorecards.scorecard(_plain_records(spark, source), business_day(spark))
     return attribution.attribute_requests(Tables(spark, source).page_requests, scores, EVENT_PREFIX)
 
 
@@ -478,8 +501,8 @@ def stream_request_attribution(spark, source):
     as_of = business_day(spark)
     root = output_root(spark, "stream_request_attribution")
     t = Tables(spark, source)
-    m, weak, tickets = snapshot.snapshot_parts(t, as_of)
-    records = snapshot.merge_action_lists(snapshot.sparse_record(snapshot.normalize_keys(m)), weak, tickets)
+    m = metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, as_of)
+    records = snapshot.records_without_lists(m)
     path = snapshot_io.write_snapshot(records, lambda w: snapshot.snapshot_meta(m, w), f"{root}/snapshot",
                                       f"{as_of:%Y%m%d}", document=False)
     published = snapshot_io.read_snapshot(spark, path)

@@ -34,8 +34,9 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequen
 
     ``df`` is read once per level; when it is expensive to compute, materialise it first.
     """
-    keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    names_of, keys = list(keys), ["_group"]
+    # As one struct, keys with a null join like any others.
+    rows = df.select(F.struct(*names_of).alias("_group"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     targets = None
     for p, name in zip(ps, names):
@@ -59,4 +60,5 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequen
     inside = rows.join(found, keys, "inner").where(bucket == F.col("_tb"))
     values = inside.groupBy(*keys, "_name", "_r", "_v").agg(F.count(F.lit(1)).alias("_c"))
     picked = _locate(values, keys, "_v")
-    return picked.groupBy(*keys).pivot("_name", list(names)).agg(F.first("_tb"))
+    wide = picked.groupBy(*keys).pivot("_name", list(names)).agg(F.first("_tb"))
+    return wide.select(*[F.col("_group")[k].alias(k) for k in names_of], *names)

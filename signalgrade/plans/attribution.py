@@ -75,11 +75,22 @@ def request_daily_funnel(attributed: DataFrame) -> DataFrame:
         F.sum("g").cast("long").alias("green"))
 
 
-def lookup_payouts(requests: DataFrame, notices: DataFrame) -> DataFrame:
-    """Per payout-page request: paid with amount, not paid, or no usable id."""
+def payout_page_views(requests: DataFrame, paid: DataFrame, base: str, prefix: str = "Scorecard") -> DataFrame:
+    """Per payout-page request: its event label if the provider is paid, and the settlement link."""
+    found = lookup_payouts(requests, paid).join(paid.select("provider_id", "track"), "provider_id", "left")
+    label = F.when(F.col("status") == "paid", F.concat_ws("_", F.lit(prefix), F.lit("Celebrate"), F.col("track")))
+    link = F.concat(F.lit(base), F.lit("?cspId="), F.lower("provider_id"))
+    return found.select("request_id", "provider_id", "status", label.alias("event_label"), link.alias("link"))
+
+
+def lookup_payouts(requests: DataFrame, paid: DataFrame) -> DataFrame:
+    """Per payout-page request: paid with amount, not paid, or no usable id.
+
+    ``paid`` holds at most one row per lower-cased id.
+    """
     r = with_url_resolution(requests.select("request_id", "url")).where(F.col("is_payout"))
     r = distinct_requests(r.select("request_id", "provider_id"))
-    paid = notices.select("provider_id", F.col("amount").alias("_amount"), F.lit(True).alias("_paid"))
+    paid = paid.select("provider_id", F.col("amount").alias("_amount"), F.lit(True).alias("_paid"))
     j = r.join(paid, "provider_id", "left")
     status = (F.when(F.col("provider_id").isNull(), F.lit("no_id"))
               .when(F.col("_paid"), F.lit("paid")).otherwise(F.lit("not_paid")))

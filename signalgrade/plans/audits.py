@@ -265,8 +265,9 @@ def resolution_time_profile(complaints: DataFrame, policy: Policy = DEFAULT_POLI
         F.count(F.lit(1)).alias("resolved"),
         F.count_if(F.col("hours") <= F.lit(float(policy.tat_hours))).cast("long").alias("within_4h"))
     pct = exact_percentiles(rows, ["provider_id", "month"], "hours", [0.5, 0.9], ["p50_hours", "p90_hours"], 0.25)
-    return counts.join(pct, ["provider_id", "month"], "left").select(
-        "provider_id", "month", "resolved", "within_4h", "p50_hours", "p90_hours")
+    same = counts["provider_id"].eqNullSafe(pct["provider_id"]) & counts["month"].eqNullSafe(pct["month"])
+    return counts.join(pct, same, "left").select(
+        counts["provider_id"], counts["month"], "resolved", "within_4h", "p50_hours", "p90_hours")
 
 
 

@@ -351,56 +351,3 @@ FROM e
 
 _REST = ("lookback_start NULLS LAST, lookback_end NULLS LAST, active_connections NULLS LAST, "
          "optical_ok_rate NULLS LAST, sla_pass_rate NULLS LAST, is_current NULLS LAST, synced_at NULLS LAST")
-
-METRICS_HISTORY_SQL = """
-WITH d AS (SELECT CAST(x AS DATE) AS as_of
-           FROM unnest(generate_series(date_trunc('month', DATE '{as_of}'), DATE '{as_of}', INTERVAL 1 DAY)) t(x)),
-latest AS (
-  SELECT * FROM (SELECT d.as_of, s.*, row_number() OVER (PARTITION BY d.as_of, s.provider_id
-                   ORDER BY s.snapshot_date DESC, """ + _REST + """) AS rn
-                 FROM d JOIN metric_snapshots s ON s.is_current AND s.snapshot_date <= d.as_of) WHERE rn = 1),
-tel AS (SELECT d.as_of, t.provider_id, CAST(sum(t.ok_pings) AS BIGINT) AS ok, CAST(sum(t.all_pings) AS BIGINT) AS al
-        FROM d JOIN telemetry_rollups t ON t.is_current
-         AND t.signal_date BETWEEN d.as_of - INTERVAL 15 DAY AND d.as_of GROUP BY 1, 2),
-sla AS (SELECT l.as_of, l.provider_id, count(*) FILTER (WHERE c.resolved_within_tat) AS sla_ok, count(*) AS sla_total
-        FROM latest l JOIN complaints c ON c.provider_id = l.provider_id AND c.is_current
-         AND c.primary_class = 'SERVICE_ISSUE' AND c.opened_at >= l.lookback_start AND c.opened_at < l.lookback_end
-        GROUP BY 1, 2),
-op AS (
-  SELECT as_of, provider_id, optical_ok_rate FROM (
-    SELECT d.as_of, s.*, row_number() OVER (PARTITION BY d.as_of, s.provider_id
-             ORDER BY s.snapshot_date, """ + _REST + """) AS rn
-    FROM d JOIN metric_snapshots s ON s.is_current
-     AND s.snapshot_date BETWEEN date_trunc('month', d.as_of) AND d.as_of) WHERE rn = 1)
-SELECT l.as_of, l.provider_id, l.active_connections, t.ok AS ok_pings, t.al AS all_pings, s.sla_ok, s.sla_total,
-       round(CAST(op.optical_ok_rate AS DECIMAL(38, 10)), 2)::DOUBLE AS opening_rate,
-       CASE WHEN op.optical_ok_rate IS NULL THEN 'U' WHEN op.optical_ok_rate < 75 THEN 'A' ELSE 'B' END AS track
-FROM latest l
-LEFT JOIN tel t ON t.as_of = l.as_of AND t.provider_id = l.provider_id
-LEFT JOIN sla s ON s.as_of = l.as_of AND s.provider_id = l.provider_id
-LEFT JOIN op ON op.as_of = l.as_of AND op.provider_id IS NOT DISTINCT FROM l.provider_id
-"""
-
-WEAK_COUNT_HISTORY_SQL = """
-WITH d AS (SELECT CAST(x AS DATE) AS as_of
-           FROM unnest(generate_series(date_trunc('month', DATE '{as_of}') + INTERVAL 5 DAY, DATE '{as_of}',
-                                       INTERVAL 1 DAY)) t(x)),
-op AS (
-  SELECT as_of, provider_id, optical_ok_rate FROM (
-    SELECT d.as_of, s.*, row_number() OVER (PARTITION BY d.as_of, s.provider_id
-             ORDER BY s.snapshot_date, """ + _REST + """) AS rn
-    FROM d JOIN metric_snapshots s ON s.is_current
-     AND s.snapshot_date BETWEEN date_trunc('month', d.as_of) AND d.as_of) WHERE rn = 1),
-cohort AS (SELECT DISTINCT op.as_of, op.provider_id, a.partner_id FROM op
-           JOIN provider_accounts a ON a.provider_id = op.provider_id AND a.is_current
-           WHERE op.optical_ok_rate < 75),
-dev AS (SELECT c.as_of, c.provider_id, p.device_id, avg(p.optical_avg) AS opt
-        FROM cohort c JOIN device_pings p ON p.partner_id = c.partner_id
-         AND p.reading_date BETWEEN c.as_of - INTERVAL 15 DAY AND c.as_of AND p.optical_avg IS NOT NULL
-        WHERE p.device_id IN (SELECT device_id FROM active_devices)
-        GROUP BY 1, 2, 3 HAVING max(p.reading_date) >= c.as_of - INTERVAL 3 DAY),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY as_of, provider_id ORDER BY opt, device_id) AS rnk,
-                  count(*) FILTER (WHERE opt < -25) OVER (PARTITION BY as_of, provider_id) AS weak_n FROM dev)
-SELECT as_of, provider_id, weak_n AS weak_count, CAST(count(*) AS INTEGER) AS listed
-FROM ranked WHERE rnk <= 3 AND round(opt) < -25 GROUP BY 1, 2, 3
-"""

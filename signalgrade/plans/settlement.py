@@ -112,8 +112,11 @@ def completed_cycles(first_start: dt.date, as_of: dt.date, policy: Policy = DEFA
 
 
 def payout_notices(settled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Display-ready notices for paid providers only (lower-cased id)."""
-    paid = normalize_keys(settled.where(F.col("amount") > 0))
+    """Display-ready notices, one for every paid enrolment row (lower-cased id).
+
+    Ids that differ only in case are different providers here: each is owed its own amount.
+    """
+    paid = settled.where(F.col("amount") > 0).withColumn("provider_id", F.lower("provider_id"))
     pct = F.round(F.col("graded_pct"), 1)
     return paid.select(
         "provider_id", "track",
@@ -124,6 +127,11 @@ def payout_notices(settled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     )
 
 
+def paid_by_id(settled: DataFrame) -> DataFrame:
+    """One paid row per lower-cased id, for look-ups; of ids that collide, the greatest original."""
+    return normalize_keys(settled.where(F.col("amount") > 0))
+
+
 def payout_summary(settled: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Totals per track (A, B, U all present): enrolled, graded, passed, full, pro-rated, rupees."""
     aggs = []

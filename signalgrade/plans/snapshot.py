@@ -47,6 +47,13 @@ def merge_action_lists(records: DataFrame, weak: DataFrame, tickets: DataFrame)
     return out.select(*RECORD_SCHEMA.fieldNames())
 
 
+def records_without_lists(metrics: DataFrame) -> DataFrame:
+    """Published records whose action lists are left empty, for uses that need none."""
+    records = sparse_record(normalize_keys(metrics))
+    return records.select(*[F.col(f.name) if f.name in records.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in RECORD_SCHEMA.fields])
+
+
 def snapshot_parts(tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY):
     """The three per-provider results of a refresh, all for one business date."""
     # One row per provider, read by the records, the metadata and both list cohorts:
@@ -140,51 +147,3 @@ def snapshot_upsert(published: DataFrame, fresh: DataFrame, published_on: dt.dat
         *[F.col(f"a.{c}").alias(c) for c in RECORD_SCHEMA.fieldNames()],
         F.when(same, F.col("b.updated_on")).otherwise(F.lit(run_on)).alias("updated_on"),
     )
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _normalized_sql(name: str) -> str:
-    return (f"(SELECT * EXCLUDE (rn) FROM (SELECT *, lower(provider_id) AS lid, row_number() OVER "
-            f"(PARTITION BY lower(provider_id) ORDER BY provider_id DESC) AS rn FROM {name} "
-            f"WHERE provider_id IS NOT NULL AND provider_id <> '') WHERE rn = 1)")
-
-
-SNAPSHOT_RECORDS_SQL = """
-WITH pm AS ({provider_metrics}), wk AS ({weak_connections}), tk AS ({open_tickets}),
-m AS """ + _normalized_sql("pm") + """, w AS """ + _normalized_sql("wk") + """, t AS """ + _normalized_sql("tk") + """
-SELECT m.lid AS provider_id, m.track, coalesce(m.active_connections, 0) AS active_connections,
-       CASE WHEN coalesce(m.all_pings, 0) <> 0 THEN m.ok_pings END AS ok_pings,
-       CASE WHEN coalesce(m.all_pings, 0) <> 0 THEN m.all_pings END AS all_pings,
-       CASE WHEN coalesce(m.sla_total, 0) <> 0 THEN m.sla_ok END AS sla_ok,
-       CASE WHEN coalesce(m.sla_total, 0) <> 0 THEN m.sla_total END AS sla_total,
-       round(CAST(m.opening_rate AS DECIMAL(38, 10)), 1)::DOUBLE AS opening_rate,
-       w.weak_count, w.weak_devices, t.open_count, t.open_tickets
-FROM m LEFT JOIN w ON w.lid = m.lid LEFT JOIN t ON t.lid = m.lid
-"""
-
-_RECORD_COLUMNS = ("provider_id", "track", "active_connections", "ok_pings", "all_pings", "sla_ok", "sla_total",
-                   "opening_rate", "weak_count", "weak_devices", "open_count", "open_tickets")
-_SAME_RECORD = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _RECORD_COLUMNS)
-
-SNAPSHOT_RELOAD_SQL = """
-WITH r AS ({snapshot_records})
-SELECT 'lines' AS form, * FROM r UNION ALL SELECT 'document' AS form, * FROM r
-"""
-
-SNAPSHOT_UPSERT_SQL = """
-WITH a AS ({snapshot_records}), b AS ({previous_records})
-SELECT a.*, CASE WHEN b.provider_id IS NOT NULL AND """ + _SAME_RECORD + """
-                 THEN DATE '{previous_day}' ELSE DATE '{as_of}' END AS updated_on
-FROM a LEFT JOIN b ON b.provider_id = a.provider_id
-"""
-
-SNAPSHOT_CHANGES_SQL = """
-WITH a AS ({snapshot_records}), b AS ({previous_records})
-SELECT coalesce(a.provider_id, b.provider_id) AS provider_id,
-       CASE WHEN b.provider_id IS NULL THEN 'added' WHEN a.provider_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
-       b.track AS track_before, a.track AS track_after, b.weak_count AS weak_count_before,
-       a.weak_count AS weak_count_after, b.open_count AS open_count_before, a.open_count AS open_count_after
-FROM a FULL OUTER JOIN b ON a.provider_id = b.provider_id
-WHERE a.provider_id IS NULL OR b.provider_id IS NULL OR NOT (""" + _SAME_RECORD + """)
-"""

@@ -4,16 +4,18 @@ Layout under a snapshot root::
 
     <root>/run=<run_id>/records/    JSON lines, one provider per line, absent fields omitted
     <root>/run=<run_id>/meta/       one JSON line of run metadata
-    <root>/run=<run_id>/document/   {meta, data} documents, one per shard of providers
-    <root>/_current/                one text line naming the published run
+    <root>/run=<run_id>/document/   one {meta, data} object: its part files, joined in name order
+    <root>/run=<run_id>/complete/   the run id, written last
 
-Each run writes its own folder and only then moves the ``_current`` pointer, so a run that
-fails or is stopped leaves the previously published snapshot readable.  Reading falls back
-to the newest complete run when the pointer is missing.
+Run ids sort by time, and the published snapshot is the newest complete run.  A run that fails
+or is stopped at any step has no marker, so the snapshot before it stays published.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,61 +69,58 @@ def run_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run={run_id}"
 
 
-def write_snapshot(records: DataFrame, meta_for, root: str, run_id: str,
-                   document: bool = True, providers_per_document: int = 20_000) -> str:
-    """Write one run's records (JSON lines), metadata and optional documents, then publish it.
+def new_run_id() -> str:
+    """An id that sorts after those of all earlier runs."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def write_snapshot(records: DataFrame, meta_for, root: str, run_id: str, document: bool = True) -> str:
+    """Write one run's records (JSON lines), metadata and optional document, then publish it.
 
     ``meta_for`` builds the one-row metadata from the records as written, so the refresh
     plan is evaluated once and everything after the first write reads the written table.
-    The document form holds the same records as ``{"meta": ..., "data": {id: record}}``,
-    written as independent documents of about ``providers_per_document`` providers each,
-    every one a valid {meta, data} object for a hash-share of providers, so no task ever
-    assembles more than one bounded shard.
     """
     spark = records.sparkSession
     base = run_path(root, run_id)
     # Records are exported in provider order (a range shuffle over one row per provider).
-    to_short(records).orderBy("id").write.mode("overwrite").option("encoding", "UTF-8").json(f"{base}/records")
-    written = read_snapshot(spark, base, "lines")
-    meta_for(written).write.mode("overwrite").json(f"{base}/meta")
+    to_short(records).orderBy("id").write.option("encoding", "UTF-8").json(f"{base}/records")
+    meta_for(read_snapshot(spark, base, "lines")).write.json(f"{base}/meta")
     if document:
-        meta_row = read_meta(spark, base).select(
-            F.to_json(F.struct(*META_SCHEMA.fieldNames())).alias("json"), "provider_count").first()
-        meta_json = meta_row["json"]
-        document_shards = max(1, -(-int(meta_row["provider_count"] or 0) // providers_per_document))
-        short = spark.read.schema(SHORT_SCHEMA).json(f"{base}/records")
-        # '"<id>":{record}' - a one-entry JSON map without its outer braces.
-        one = F.to_json(F.create_map(F.col("id"), F.struct(*DOC_RECORD_SCHEMA.fieldNames())))
-        entry = one.substr(F.lit(2), F.length(one) - 2)
-        shard = F.pmod(F.xxhash64("id"), F.lit(document_shards))
-        docs = (short.select(shard.alias("shard"), entry.alias("entry"))
-                .groupBy("shard")
-                .agg(F.concat(F.lit('{"meta":'), F.lit(meta_json), F.lit(',"data":{'),
-                              F.concat_ws(",", F.collect_list("entry")), F.lit("}}")).alias("value")))
-        # One folder per shard, so every file holds exactly one document.
-        docs.write.mode("overwrite").partitionBy("shard").text(f"{base}/document")
-    spark.createDataFrame([(run_id,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{root.rstrip('/')}/_current")
+        _document_lines(spark, base).write.text(f"{base}/document")
+    spark.createDataFrame([(run_id,)], "value string").coalesce(1).write.text(f"{base}/complete")
     return base
 
 
+def _document_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of one JSON object, in order: the metadata, an entry per provider, and the end."""
+    meta = read_meta(spark, base).select(F.lit(0).alias("part"), F.lit("").alias("id"), F.concat(
+        F.lit('{"meta":'), F.to_json(F.struct(*META_SCHEMA.fieldNames())), F.lit(',"data":{')).alias("value"))
+    short = spark.read.schema(SHORT_SCHEMA).json(f"{base}/records")
+    first = short.agg(F.min("id")).first()[0]
+    # '"<id>":{record}' - a one-entry JSON map without its outer braces, after a comma but for the first.
+    one = F.to_json(F.create_map(F.col("id"), F.struct(*DOC_RECORD_SCHEMA.fieldNames())))
+    comma = F.when(F.col("id") == F.lit(first), F.lit("")).otherwise(F.lit(","))
+    entries = short.select(F.lit(1).alias("part"), "id", F.concat(comma, one.substr(F.lit(2), F.length(one) - 2)).alias("value"))
+    end = spark.createDataFrame([(2, "", "}}")], "part int, id string, value string")
+    return meta.unionByName(entries).unionByName(end).orderBy("part", "id").select("value")
+
+
 def current_run(spark: SparkSession, root: str) -> str:
-    """Path of the published run named by the pointer."""
-    run_id = spark.read.text(f"{root.rstrip('/')}/_current").first()[0]
-    return run_path(root, run_id)
+    """Path of the published run, the newest complete one."""
+    return run_path(root, spark.read.text(f"{root.rstrip('/')}/run=*/complete").agg(F.max("value")).first()[0])
 
 
 def read_snapshot(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
-    """Provider records of a run folder, from the JSON lines or the {meta, data} documents."""
+    """Provider records of a run folder, from the JSON lines or the {meta, data} document.
+
+    The document is read line by line, an entry per provider, never as a whole.
+    """
     if form == "lines":
         return from_short(spark.read.schema(SHORT_SCHEMA).json(f"{path}/records"))
-    doc_schema = T.StructType([
-        T.StructField("meta", META_SCHEMA),
-        T.StructField("data", T.MapType(T.StringType(), DOC_RECORD_SCHEMA)),
-    ])
-    docs = spark.read.schema(doc_schema).option("multiLine", "true").json(f"{path}/document")
-    pairs = docs.select(F.explode("data").alias("id", "r"))
-    return from_short(pairs.select("id", "r.*"))
+    lines = spark.read.text(f"{path}/document").where(F.ltrim("value").rlike('^,?"'))
+    entry = F.from_json(F.concat(F.lit("{"), F.regexp_replace("value", "^,", ""), F.lit("}")),
+                        T.MapType(T.StringType(), DOC_RECORD_SCHEMA))
+    return from_short(lines.select(F.explode(entry).alias("id", "r")).select("id", "r.*"))
 
 
 def read_meta(spark: SparkSession, path: str) -> DataFrame:
