@@ -24,7 +24,11 @@ from signalgrade.llm.workers import workers
 
 MARK = "▁"
 INFINITE = float("inf")
-CACHED_RUNS = 400_000
+CACHED_RUNS = 800_000
+_LETTERS = "A-Za-zÀ-ɏ"
+#: Ways to cut a text into runs, the shortest runs first; the last one cuts nothing.
+RUNS = (rf"[\n\r\t]|{MARK}*[{_LETTERS}]+|{MARK}*[^{MARK}\n\r\t{_LETTERS}]+|{MARK}+",
+        rf"[\n\r\t]|{MARK}*[^{MARK}\n\r\t]+|{MARK}+", rf"{MARK}*[^{MARK}]+|{MARK}+", r"(?s).+")
 CACHED_LENGTH = 48
 
 
@@ -49,12 +53,8 @@ class PieceTransducer:
         for piece in self.arcs:
             self._prefixes.update((piece[:i], -1) for i in range(1, len(piece)) if piece[:i] not in self._prefixes)
             self._prefixes[piece] = self.arcs[piece]
-        joined = "".join(p[1:] + p[:-1] for p in self.arcs)
-        inner = any(MARK in p.lstrip(MARK) for p in self.arcs)
-        alone = "".join(c for c in "\n\r\t" if c not in joined)
-        #: Runs of characters that no piece reaches out of, so each has its own shortest path.
-        self._runs = re.compile(r"(?s).+" if inner else f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone
-                                else f"{MARK}*[^{MARK}]+|{MARK}+")
+        #: Cuts texts where no piece reaches across, so each run has its own shortest path.
+        self._runs = next(r for r in map(re.compile, RUNS) if all(len(r.findall(p)) == 1 for p in self.arcs))
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
