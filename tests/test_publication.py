@@ -66,11 +66,11 @@ def test_paid_ids_that_differ_in_case(spark):
          ("Q000001", "A", dt.date(2026, 11, 1), 10.0, False, 30, 0)],
         "provider_id string, track string, joined_on date, graded_pct double, passed boolean, days int, amount int")
     assert {(r.provider_id, r.amount) for r in settlement.payout_notices(settled).collect()} == {("p000001", 10000), ("p000001", 5000)}
-    url = "https://a.test/celebrate.html?cspId="
+    url = "https://a.test/payout/index.html?cspId="
     requests = spark.createDataFrame([("r1", url + "P000001"), ("r2", url + "q000001"), ("r3", url)], "request_id string, url string")
     requests = requests.withColumn("requested_at", F.current_timestamp())
     got = attribution.payout_page_views(requests, settlement.paid_by_id(settled), "https://s.test/settle.html").collect()
-    assert {tuple(r) for r in got} <= {
+    assert {tuple(r) for r in got} == {
         ("r1", "p000001", "paid", "Scorecard_Celebrate_B", "https://s.test/settle.html?cspId=p000001"),
         ("r2", "q000001", "not_paid", None, "https://s.test/settle.html?cspId=q000001"), ("r3", None, "no_id", None, None)}
 
