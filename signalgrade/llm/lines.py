@@ -33,9 +33,9 @@ def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return start, F.floor(length * (i + 1) / parts).cast("int") - start
 
 
-def _segment_keys(line: Column, edits: int, probe: bool) -> Column:
-    """Hashes of the segments that a line offers, or of the substrings that may hold others'."""
-    size, keys = F.length(line), []
+def _segment_keys(line: Column, size: Column, edits: int, probe: bool) -> Column:
+    """Hashes of the segments that a line of ``size`` characters offers, or of the substrings that may hold others'."""
+    keys = []
     for shorter in range(edits + 1 if probe else 1):
         for i in range(edits + 1):
             low, high = max(-i, shorter - edits + i), min(i, shorter + edits - i)
@@ -49,7 +49,7 @@ def _letter_counts(line: Column) -> Column:
     """Counts of frequent letters modulo 32, five bits each, in one long."""
     packed = F.lit(0).cast("long")
     for i, letter in enumerate(COUNTED):
-        count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
         packed = packed.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(31)), 5 * i))
     return packed
 
@@ -125,10 +125,11 @@ def _lines(df: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
 def near_line_links(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
                     min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines, by hash, that lie within ``edits`` edits."""
-    lines = _lines(df, key, text, min_chars).select("id", "line").distinct()
-    counted = lines.withColumn("letters", _letter_counts(F.col("line")))
+    # Counted before the shuffle that both sides of the join read, so once per line.
+    counted = (_lines(df, key, text, min_chars)
+               .select("id", "line", F.length("line").alias("size"), _letter_counts(F.col("line")).alias("letters")).distinct())
     probes, offers = (counted.select(F.col("id").alias(name), F.col("letters").alias(f"{name}_letters"),
-                                       F.explode(_segment_keys(F.col("line"), edits, probe)).alias("key"))
+                                       F.explode(_segment_keys(F.col("line"), F.col("size"), edits, probe)).alias("key"))
                       for name, probe in (("a", True), ("b", False)))
     similar = (F.col("a") != F.col("b")) & (_letters_apart(F.col("a_letters"), F.col("b_letters")) <= 2 * edits)
     met = probes.join(offers, (probes["key"] == offers["key"]) & similar)
