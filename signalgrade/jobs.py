@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from signalgrade.plans import attribution, audits, history, metrics, settlement, snapshot, worklists
+from signalgrade.plans import attribution, audits, history, metrics, quality, settlement, snapshot, worklists
 from signalgrade.plans import scorecard as scorecards
 from signalgrade.plans import approximate
 from signalgrade.policy import as_date
@@ -249,6 +249,44 @@ def payout_page_views(spark, source):
     return attribution.payout_page_views(Tables(spark, source).page_requests, paid, REPORT_BASE_A, EVENT_PREFIX)
 
 
+def settlement_corrections(spark, source):
+    """What data that arrived after the payout changes in the cycle settled last."""
+    t = Tables(spark, source)
+    return settlement.settlement_corrections(t.enrolments, t.telemetry_rollups, t.complaints, settled_cycle_start(spark))
+
+
+def enrolment_effect(spark, source):
+    """Optical and on-time percentages by week before and after enrolment, per track."""
+    t = Tables(spark, source)
+    return quality.enrolment_effect(t.enrolments, t.telemetry_rollups, t.complaints, business_day(spark))
+
+
+def fading_devices(spark, source):
+    """Live devices that will count as weak before the running billing cycle ends."""
+    t = Tables(spark, source)
+    running = settlement.next_cycle_start(settled_cycle_start(spark))
+    return quality.fading_devices(t.device_pings, t.active_devices, business_day(spark), settlement.cycle_end_date(running))
+
+
+def complaints_by_signal(spark, source):
+    """Service complaints per hundred connections, by mean optical power."""
+    t = Tables(spark, source)
+    return quality.complaints_by_signal(t.connections, t.active_devices, t.device_pings, t.complaints, business_day(spark))
+
+
+def repeat_complaints(spark, source):
+    """Resolved service complaints whose connection complained again within a week."""
+    return quality.repeat_complaints(Tables(spark, source).complaints)
+
+
+def campaign_report(spark, source):
+    """Per push campaign: providers reached, and those shown a metric that does not decide their bonus."""
+    records = _plain_records(spark, source)
+    requests = Tables(spark, source).page_requests
+    scores = scorecards.scorecard(records, business_day(spark))
+    return attribution.campaign_report(requests, attribution.attribute_requests(requests, scores, EVENT_PREFIX), records)
+
+
 def cycle_settlement_history(spark, source):
     """Settlement of every completed cycle of the scheme per enrolled provider."""
     t = Tables(spark, source)

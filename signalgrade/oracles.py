@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from signalgrade.plans import audits, history, metrics, settlement, worklists
+from signalgrade.plans import audits, history, metrics, quality, settlement, worklists
 
 
 def reference_sql(as_of: dt.date) -> dict[str, str]:
@@ -47,6 +47,10 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "track_history": history.TRACK_HISTORY_SQL,
         "enrolment_track_drift": history.ENROLMENT_TRACK_DRIFT_SQL,
         "billing_calendar": history.BILLING_CALENDAR_SQL,
+        "repeat_complaints": quality.REPEAT_COMPLAINTS_SQL,
+        "fading_devices": quality.FADING_DEVICES_SQL,
+        "complaints_by_signal": quality.COMPLAINTS_BY_SIGNAL_SQL,
+        "enrolment_effect": quality.ENROLMENT_EFFECT_SQL,
         "settle_cycle": settlement.SETTLE_CYCLE_SQL,
         "payout_summary": settlement.PAYOUT_SUMMARY_SQL,
         "payout_notices": settlement.PAYOUT_NOTICES_SQL,

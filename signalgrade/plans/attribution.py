@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalgrade.functions.calendar import business_date
-from signalgrade.functions.urls import with_url_resolution
+from signalgrade.functions.urls import first_value, form_pairs, url_parts, with_url_resolution
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
 
@@ -75,6 +75,25 @@ def request_daily_funnel(attributed: DataFrame) -> DataFrame:
         F.sum("g").cast("long").alias("green"))
 
 
+def campaign_report(requests: DataFrame, attributed: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per push campaign: requests, providers reached, and how many saw the other track's metric.
+
+    ``attributed`` holds the scorecard requests as attributed, ``tracks`` the stored track of each
+    published provider.  Requests without a campaign form the NULL group.
+    """
+    name = first_value(form_pairs(url_parts(F.col("url"))["query"]), "utm_campaign")
+    named = requests.select("request_id", F.when(name != "", name).alias("campaign")).distinct()
+    rows = attributed.join(named, "request_id").join(tracks.select("provider_id", "track"), "provider_id", "left")
+    wrong = F.coalesce((F.col("status") == "ok") & F.col("track").isin("A", "B") & (F.col("view") != F.col("track")), F.lit(False))
+    # Counted per provider first, so that distinct providers need no second copy of the rows.
+    per_provider = rows.groupBy("campaign", "provider_id").agg(
+        F.count("*").alias("n"), F.count_if(F.col("status") == "no_id").alias("no_id"),
+        F.count_if(F.col("status") == "not_ready").alias("not_ready"), F.count_if(wrong).alias("wrong"))
+    return per_provider.groupBy("campaign").agg(
+        F.sum("n").alias("requests"), F.count("provider_id").alias("providers"), F.sum("no_id").alias("no_id"),
+        F.sum("not_ready").alias("not_ready"), F.sum("wrong").alias("wrong_metric"), F.count_if(F.col("wrong") > 0).alias("wrong_providers"))
+
+
 def payout_page_views(requests: DataFrame, paid: DataFrame, base: str, prefix: str = "Scorecard") -> DataFrame:
     """Per payout-page request: its event label if the provider is paid, and the settlement link."""
     found = lookup_payouts(requests, paid).join(paid.select("provider_id", "track"), "provider_id", "left")

@@ -102,6 +102,31 @@ def settle_cycle(enrolments: DataFrame, rollups: DataFrame, complaints: DataFram
         "provider_id", "track", "joined_on", "graded_pct", "passed", "days", "amount")
 
 
+def settlement_corrections(enrolments: DataFrame, rollups: DataFrame, complaints: DataFrame, start: dt.date,
+                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Providers whose grade or bonus has changed since payout day, and the rupees to correct.
+
+    The payout, on the day after the cycle, saw what had been replicated by the end of that day:
+    for a complaint that has only newer current versions, its newest version until then.
+    """
+    paid_until = F.lit(dt.datetime.combine(next_cycle_start(start, policy) + dt.timedelta(days=1), dt.time()))
+    seen = F.col("synced_at") < paid_until
+    live = complaints.groupBy("complaint_id").agg(
+        F.max("is_current").alias("_live"), F.max(F.col("is_current") & seen).alias("_live_then"),
+        F.max(F.when(seen, F.col("synced_at"))).alias("_newest_then")).where("_live")
+    then = complaints.where(seen).join(live, "complaint_id").where(
+        F.when(F.col("_live_then"), F.col("is_current")).otherwise(F.col("synced_at") == F.col("_newest_then")))
+    then = then.withColumn("is_current", F.lit(True)).select(*complaints.columns)
+    before = settle_cycle(enrolments, rollups.where(seen), then, start, policy).select(
+        "provider_id", F.col("graded_pct").alias("graded_then"), F.col("amount").alias("amount_then"))
+    now = settle_cycle(enrolments, rollups, complaints, start, policy).select(
+        "provider_id", "track", F.col("graded_pct").alias("graded_now"), F.col("amount").alias("amount_now"))
+    both = now.join(before, "provider_id")
+    same = F.col("graded_then").eqNullSafe(F.col("graded_now")) & (F.col("amount_then") == F.col("amount_now"))
+    return both.where(~same).select("provider_id", "track", "graded_then", "graded_now", "amount_then", "amount_now",
+                                    (F.col("amount_now") - F.col("amount_then")).alias("correction"))
+
+
 def completed_cycles(first_start: dt.date, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> list[dt.date]:
     """Starts of every cycle from ``first_start`` whose last date is before ``as_of``."""
     out, start = [], first_start
