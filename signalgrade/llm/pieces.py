@@ -24,7 +24,7 @@ from signalgrade.llm.workers import workers
 
 MARK = "▁"
 INFINITE = float("inf")
-CACHED_RUNS = 800_000
+CACHED_RUNS = 400_000
 _LETTERS = "A-Za-zÀ-ɏ"
 #: Ways to cut a text into runs, the shortest runs first; the last one cuts nothing.
 RUNS = (rf"[\n\r\t]|{MARK}*[{_LETTERS}]+|{MARK}*[^{MARK}\n\r\t{_LETTERS}]+|{MARK}+",
@@ -195,20 +195,41 @@ def read_pieces(spark: SparkSession, path: str) -> PieceTransducer:
         return compile_pieces(spark.read.format("binaryFile").load(path).first()["content"])
 
 
+def _id_lists(paths: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, paths)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(paths), pa.int32()))
+
+
 def encode_pieces(df: DataFrame, pieces: PieceTransducer, text: str = "text") -> Column:
     """Array of piece ids for each text of ``df``; null and empty texts give an empty array."""
     shared = workers(df).broadcast(pieces)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
+        out = [_id_lists([shared.value.encode(value.as_py() or "") for value in part]) for part in blocks(texts)]
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+
+    return encode(F.col(text).cast("string"))
+
+
+def encode_and_decode(df: DataFrame, pieces: PieceTransducer, text: str = "text") -> Column:
+    """Struct of ``ids`` as from ``encode_pieces`` and ``decoded``, the text that they spell.
+
+    Both come from one Python worker, which holds the transducer once.
+    """
+    shared = workers(df).broadcast(pieces)
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def convert(texts: pa.Array) -> pa.Array:
         out = []
         for part in blocks(texts):
             paths = [shared.value.encode(value.as_py() or "") for value in part]
-            ends = np.cumsum([0, *map(len, paths)])
-            out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(paths), pa.int32())))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            decoded = pa.array([shared.value.decode(path.tolist()) for path in paths], pa.string())
+            out.append(pa.StructArray.from_arrays([_id_lists(paths), decoded], fields=list(kind)))
+        return pa.concat_arrays(out) if out else pa.array([], kind)
 
-    return encode(F.col(text).cast("string"))
+    return convert(F.col(text).cast("string"))
 
 
 def decode_pieces(df: DataFrame, pieces: PieceTransducer, ids: str | Column = "ids") -> Column:

@@ -11,7 +11,7 @@ from signalgrade.llm.decontaminate import benchmark_matches
 from signalgrade.llm.language import identify_language, train_language_model
 from signalgrade.llm.language_model import score_texts
 from signalgrade.llm.lines import remove_repeated_lines
-from signalgrade.llm.pieces import decode_pieces, encode_pieces, read_pieces
+from signalgrade.llm.pieces import encode_and_decode, read_pieces
 from signalgrade.llm.quality import quality_score, train_quality_model
 from signalgrade.llm.secrets import FORMATS, joined_spans, secret_spans
 from signalgrade.llm.simhash import simhash_groups
@@ -60,8 +60,8 @@ def document_pieces(spark: SparkSession, source: str, model: str | None = None)
 def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``decoded`` for each row of ``docs``."""
     pieces = read_pieces(docs.sparkSession, model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = docs.select("doc_id", encode_pieces(docs, pieces).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), decode_pieces(docs, pieces).alias("decoded"))
+    converted = docs.select("doc_id", encode_and_decode(docs, pieces).alias("p"))
+    return converted.select("doc_id", "p.ids", F.size("p.ids").alias("n_tokens"), "p.decoded")
 
 
 def document_secrets(spark: SparkSession, source: str) -> DataFrame:

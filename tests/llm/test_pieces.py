@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from signalgrade.llm.pieces import decode_pieces, encode_pieces, read_pieces
+from signalgrade.llm.pieces import decode_pieces, encode_and_decode, encode_pieces, read_pieces
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR has no model")
@@ -23,7 +23,9 @@ def test_ids_and_texts_equal_the_library(spark):
     pieces = read_pieces(spark, MODEL)
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     ids = df.select("id", encode_pieces(df, pieces).alias("ids"))
-    for row in ids.select("id", "ids", decode_pieces(df, pieces).alias("decoded")).collect():
+    separate = ids.select("id", "ids", decode_pieces(df, pieces).alias("decoded")).collect()
+    together = df.select("id", encode_and_decode(df, pieces).alias("p")).select("id", "p.ids", "p.decoded").collect()
+    for row in separate + together:
         want = library.encode(texts[row.id] or "")
         assert row.ids == want and row.decoded == library.decode(want)
     assert df.where("id < 0").select(encode_pieces(df, pieces)).count() == 0
