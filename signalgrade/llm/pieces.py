@@ -24,7 +24,7 @@ from signalgrade.llm.workers import workers
 
 MARK = "▁"
 INFINITE = float("inf")
-CACHED_RUNS = 400_000
+CACHED_RUNS = 100_000
 _LETTERS = "A-Za-zÀ-ɏ"
 #: Ways to cut a text into runs, the shortest runs first; the last one cuts nothing.
 RUNS = (rf"[\n\r\t]|{MARK}*[{_LETTERS}]+|{MARK}*[^{MARK}\n\r\t{_LETTERS}]+|{MARK}+",
