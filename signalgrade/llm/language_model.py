@@ -1,34 +1,36 @@
-"""Log-probabilities of texts under a smoothed n-gram model, run as a weighted automaton.
+"""Log-probabilities of texts under a smoothed model of word pairs.
 
-The automaton's states are the empty history, the start of a text, and every word frequent
-enough to be worth remembering.  From a state, arcs lead on for the words often seen after it;
-any other word takes the failure arc to the empty history, at the price of the state's backoff
-weight.  One pass from left to right carries the state and adds up the weights.
+A word's probability after the word before it is the pair's discounted share of that word's
+occurrences; what the discounts free goes to the single-word probability.  Every pair of the
+training texts counts, however rare, so the model grows with the corpus.
 
-Word counts have no bound, so they are never broadcast: texts are dealt into buckets, and each
-bucket is sent the counts of just its own words.  States are words that make up at least one
-part in ``MAX_STATES`` of all tokens, so there are at most that many, whatever the corpus.
+Neither pairs nor words fit one machine, so none are broadcast.  Texts are dealt into buckets.
+Each bucket sends its distinct keys (hashes of pairs and words) in sorted order, cut by ranges
+of the key; each range adds up what all buckets sent, and answers each of them with totals in
+the order of its keys, so the keys themselves never travel back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalgrade.llm.text import blocks, word_hashes
+from signalgrade.llm.text import blocks, combine, word_hashes
 from signalgrade.llm.workers import workers
 from signalgrade.operators.relational import materialize
 
-MAX_STATES = 2048
 DISCOUNT = 0.75
 BUCKET_BYTES = 16 << 20
 BLOCK = 6 << 20
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
+_START = np.uint64(2 ** 64 - 1)  # sorts after every word
+_PAIRS, _WORDS, _FOLLOWERS = range(3)
+_ASKED = "bucket long, range long, keys binary, n binary"
+_TOTALS = "bucket long, range long, n binary, first binary, sent long, new long"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,133 +39,118 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, ends[1:], _END), ends + np.arange(len(ends))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in blocks(batch.column("text"), BLOCK):
-            words, counts = np.unique(tokens(texts)[0], return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+def _pack(values: np.ndarray) -> bytes:
+    """Integers byte by byte, all lowest bytes first, so that unused high bytes take no room."""
+    return zlib.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-@dataclass(frozen=True)
-class BackoffAutomaton:
-    """States by word hash, arcs by state pair, backoff weights, and the corpus totals.
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    parts = [np.frombuffer(zlib.decompress(p), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for p in packed]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+class _Bucket:
+    """Distinct words and pairs of a bucket's texts, and where each token has its own."""
+
+    def __init__(self, texts: pa.Table):
+        parts = [tokens(part) for chunk in texts["text"].chunks for part in blocks(chunk, BLOCK)]
+        found = np.concatenate([f for f, _ in parts])
+        self.lengths = np.concatenate([np.diff(s) for _, s in parts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.learned = np.repeat(texts["learn"].to_numpy(), self.lengths)
+        self.words, self.word = np.unique(found, return_inverse=True)
+        self.before = np.concatenate(([0], self.word[:-1]))
+        self.before[self.starts] = len(self.words)
+        keys = combine(np.append(self.words, _START)[self.before], found)
+        self.pairs, at, self.pair = np.unique(keys, return_index=True, return_inverse=True)
+        self.history = self.before[at]
 
-    State ``len(words)`` is the start of a text, the next one the empty history.
-    """
 
-    words: np.ndarray
-    arcs: np.ndarray
-    weights: np.ndarray
-    backoff: np.ndarray
-    train_tokens: int
-    types: int
-
-    def states(self, found: np.ndarray) -> np.ndarray:
-        """State after each word."""
-        if not len(self.words):
-            return np.full(len(found), 1)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, at, len(self.words) + 1)
-
-    def histories(self, found: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """State before and after each token."""
-        after = self.states(found)
-        before = np.concatenate(([0], after[:-1]))
-        before[starts[:-1]] = len(self.words)
-        return before, after
-
-    def probabilities(self, found: np.ndarray, starts: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """Probability of each token after its history; ``single`` is the one without a history."""
-        before, after = self.histories(found, starts)
-        key = before * (len(self.words) + 2) + after
-        arc = np.zeros(len(found))
-        if len(self.arcs):
-            at = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
-            arc = np.where(self.arcs[at] == key, self.weights[at], 0.0)
-        return arc + self.backoff[before] * single
-
-
-def train_automaton(df: DataFrame, counts: DataFrame, text: str = "text", max_states: int = MAX_STATES,
-                    discount: float = DISCOUNT) -> BackoffAutomaton:
-    """Build the automaton from texts and their word ``counts`` (``word``, ``n``)."""
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") * max_states >= total).orderBy(F.col("word")).toPandas() if total else None
-    words = frequent["word"].to_numpy().view(np.uint64) if total else np.zeros(0, np.uint64)
-    times = frequent["n"].to_numpy() if total else np.zeros(0, np.int64)
-    order = np.argsort(words)
-    bare = BackoffAutomaton(words[order], np.zeros(0, np.int64), np.zeros(0), np.ones(len(words) + 2), total, types)
-    if not total:
-        return bare
-    shared = workers(df).broadcast(bare)
-    width = len(words) + 2
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in blocks(batch.column("text"), BLOCK):
-                before, after = shared.value.histories(*tokens(texts))
-                kept = (before < width - 1) & (after < width - 1)
-                pairs, n = np.unique((before * width + after)[kept], return_counts=True)
-                yield pa.record_batch({"pair": pairs, "n": n})
-
-    pairs = (df.select(F.col(text).cast("string").alias("text")).mapInArrow(count_pairs, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair"))
-    history = np.concatenate((times[order], [times[words == _END].sum() or df.count(), 1])).astype(float)
-    before = pairs["pair"].to_numpy() // width
-    weights = np.maximum(pairs["n"].to_numpy() - discount, 0) / history[before]
-    backoff = 1 - np.bincount(before, weights, minlength=width)
-    return BackoffAutomaton(bare.words, pairs["pair"].to_numpy(), weights, backoff, total, types)
-
-
-def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _ask(bucket: int, kind: int, ranges: int, keys: np.ndarray, n: np.ndarray) -> pa.Table:
+    """One row for each range of the sorted ``keys``, with their counts."""
+    cut = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    used, start = np.unique(cut, return_index=True)
+    spans = list(zip(start, np.append(start[1:], len(keys))))
+    return pa.table({"bucket": pa.array([bucket] * len(used), pa.int64()), "range": used + kind * ranges,
+                     "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                     "n": pa.array([_pack(n[a:b]) for a, b in spans], pa.binary())})
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Totals of one range of keys, for each bucket in the order of its own keys.
+
+    ``first`` marks a key in one of the buckets that count it, so that marks add up to the number
+    of distinct keys; ``sent`` and ``new`` are the sums of a bucket's own counts and marks.
+    """
+    asked = asked.sort_by("bucket")
+    keys = [np.cumsum(_unpack([k])) for k in asked["keys"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    n = _unpack(asked["n"].to_pylist()).astype(np.int64)
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counted = np.flatnonzero(n)
+    first = np.zeros(len(n), np.int64)
+    first[counted[np.unique(at[counted], return_index=True)[1]]] = 1
+    totals = np.bincount(at, n).astype(np.int64)[at]
+    return pa.table({"bucket": asked["bucket"], "range": asked["range"],
+                     "n": pa.array([_pack(x) for x in np.split(totals, ends)], pa.binary()),
+                     "first": pa.array([_pack(x) for x in np.split(first, ends)], pa.binary()),
+                     "sent": [int(x.sum()) for x in np.split(n, ends)], "new": [int(x.sum()) for x in np.split(first, ends)]})
+
+
+def _answers(totals: pa.Table, kind: int, ranges: int, column: str = "n") -> np.ndarray:
+    """Answers for all keys of one kind, in the order of the keys."""
+    rows = sorted((r, x) for r, x in zip(totals["range"].to_pylist(), totals[column].to_pylist()) if r // ranges == kind)
+    return _unpack([x for _, x in rows]).astype(np.int64)
+
+
+def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", discount: float = DISCOUNT) -> DataFrame:
     """Score every row of ``df`` under a model of those for which ``learn`` is true.
 
     Returns ``key``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10, single words with one added to each count, and one
-    count for all unseen words) and ``score`` (log10, the automaton's).  A null or empty text is
-    its end alone.  Rows with a null key are scored, repeated rows stay repeated, and without any
+    count for all unseen words) and ``score`` (log10, word pairs).  A null or empty text is its
+    end alone.  Rows with a null key are scored, repeated rows stay repeated, and without any
     training text every token has probability 1.
     """
     workers(df)
-    rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), learn.alias("learn"))
+    rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+                     F.coalesce(learn, F.lit(False)).alias("learn"))
     kind = rows.schema["key"].dataType.simpleString()
-    training = rows.where("learn")
-    counts = materialize(training.select("text").mapInArrow(_count_words, "word long, n long")
-                         .groupBy("word").agg(F.sum("n").alias("n")))
-    automaton = train_automaton(training, counts)
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(size // BUCKET_BYTES + 1))
-    placed = rows.select("key", "text", bucket.alias("bucket"))
-
-    def own_words(table: pa.Table) -> pa.Table:
-        found = [np.unique(tokens(part)[0]) for chunk in table["text"].chunks for part in blocks(chunk, BLOCK)]
-        words = np.unique(np.concatenate(found)).view(np.int64)
-        return pa.table({"bucket": pa.array(np.full(len(words), table["bucket"][0].as_py())), "word": words})
-
-    shared = workers(df).broadcast(automaton)
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        model, out = shared.value, []
-        words = known["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, n = np.append(words[order], np.uint64(2 ** 64 - 1)), np.append(known["n"].to_numpy()[order], 0)
-        for batch in texts.select(["key", "text"]).to_batches():
-            start = 0
-            for part in blocks(batch.column("text"), BLOCK):
-                found, starts = tokens(part)
-                at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-                seen = np.where(words[at] == found, n[at], 0)
-                single = (seen + 1) / (model.train_tokens + model.types + 1)
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (
-                    seen > 0, np.log10(single), np.log10(model.probabilities(found, starts, single)))]
-                out.append(pa.table({"key": batch.column("key").slice(start, len(part)), "n_tokens": np.diff(starts),
-                                     "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]}))
-                start += len(part)
-        return pa.concat_tables(out) if out else pa.table({
-            "key": texts["key"], **{c: pa.array([], pa.int64()) for c in ("n_tokens", "n_known")},
-            **{c: pa.array([], pa.float64()) for c in ("base_score", "score")}})
-
-    needed = placed.groupBy("bucket").applyInArrow(own_words, "bucket long, word long").join(counts, "word")
-    scored = placed.groupBy("bucket").cogroup(needed.groupBy("bucket")).applyInArrow(
+    size, train_texts = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("learn")).first()
+    ranges = size // BUCKET_BYTES + 1
+    bucket = F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(ranges))
+    placed = rows.select("key", "text", "learn", bucket.alias("bucket")).groupBy("bucket")
+
+    def ask_counts(texts: pa.Table) -> pa.Table:
+        own, number = _Bucket(texts), texts["bucket"][0].as_py()
+        return pa.concat_tables([
+            _ask(number, _PAIRS, ranges, own.pairs, np.bincount(own.pair, own.learned, len(own.pairs))),
+            _ask(number, _WORDS, ranges, own.words, np.bincount(own.word, own.learned, len(own.words)))])
+
+    def ask_followers(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        own = _Bucket(texts)
+        followers = np.bincount(own.history, _answers(totals, _PAIRS, ranges, "first"), len(own.words) + 1)
+        return _ask(texts["bucket"][0].as_py(), _FOLLOWERS, ranges, np.append(own.words, _START), followers)
+
+    counts = materialize(placed.applyInArrow(ask_counts, _ASKED).groupBy("range").applyInArrow(_add_up, _TOTALS))
+    train_tokens, types = (counts.where(F.floor(F.col("range") / ranges) == _WORDS)
+                           .agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("new"), F.lit(0))).first())
+
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        own = _Bucket(texts)
+        words, pairs, followers = (_answers(totals, k, ranges) for k in (_WORDS, _PAIRS, _FOLLOWERS))
+        seen = words[own.word]
+        single = (seen + 1) / (train_tokens + types + 1)
+        times = np.append(words, train_texts)
+        backoff = np.where(times > 0, discount * followers / np.maximum(times, 1), 1.0)
+        share = np.maximum(pairs - discount, 0) / np.maximum(times[own.history], 1)
+        full = share[own.pair] + backoff[own.before] * single
+        known, base, better = (np.add.reduceat(x, own.starts) for x in ((seen > 0).astype(np.int64), np.log10(single), np.log10(full)))
+        return pa.table({"key": texts["key"], "n_tokens": own.lengths, "n_known": known, "base_score": base, "score": better})
+
+    followers = (placed.cogroup(counts.groupBy("bucket")).applyInArrow(ask_followers, _ASKED)
+                 .groupBy("range").applyInArrow(_add_up, _TOTALS))
+    scored = placed.cogroup(counts.union(followers).groupBy("bucket")).applyInArrow(
         score, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known",
-                         F.lit(automaton.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

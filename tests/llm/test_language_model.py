@@ -25,9 +25,8 @@ def test_scores_equal_a_word_by_word_model(spark, monkeypatch):
     learned = [t for t, row in zip(split, rows) if row[2]]
     single = Counter(w for t in learned for w in t[1:])
     total, types = single.total(), len(single)
-    states = {w for w, n in single.items() if n * 2048 >= total} | {"<s>"}
-    pairs = Counter(p for t in learned for p in zip(t, t[1:]) if p[0] in states and p[1] in states)
-    follow = Counter(w for t in learned for w in t[:-1]) | Counter({"</s>": len(learned)})
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    follow = Counter(w for t in learned for w in t[:-1])
     kept = Counter()
     for (a, _), n in pairs.items():
         kept[a] += n - 0.75
@@ -35,7 +34,7 @@ def test_scores_equal_a_word_by_word_model(spark, monkeypatch):
     assert len(got) == len(texts)
     for (key, *_), t in zip(rows, split):
         base = [(single[w] + 1) / (total + types + 1) for w in t[1:]]
-        full = [max(pairs[a, b] - 0.75, 0) / follow[a] + (1 - kept[a] / follow[a]) * p if a in states else p
+        full = [max(pairs[a, b] - 0.75, 0) / follow[a] + (1 - kept[a] / follow[a]) * p if a in follow else p
                 for a, b, p in zip(t, t[1:], base)]
         r = got[key]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t) - 1, sum(single[w] > 0 for w in t[1:]), total)
@@ -43,6 +42,15 @@ def test_scores_equal_a_word_by_word_model(spark, monkeypatch):
         assert r.score == pytest.approx(sum(map(math.log10, full)))
 
 
+def test_rare_words_are_histories(spark):
+    common = " ".join(["the"] * 5000)
+    df = spark.createDataFrame([(1, common, True), (2, "amber lantern", True), (3, "amber lantern", False), (4, "lantern amber", False)],
+                               "doc_id int, text string, train boolean")
+    got = {r.doc_id: r for r in score_texts(df, F.col("train")).collect()}
+    assert got[3].base_score == pytest.approx(got[4].base_score)
+    assert got[3].score > got[4].score + 1
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     row = score_texts(df, F.lit(False)).first()
