@@ -115,11 +115,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(a.isNull() | b.isNull(), F.lit(None)).when(F.abs(apart) > edits, False).otherwise(reached)
 
 
-def _lines(df: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
-    """Lines worth comparing: ``doc``, position ``at``, ``line`` and its hash ``id``."""
+def _lines(df: DataFrame, key: str, text: str, min_chars: int = 1) -> DataFrame:
+    """Lines that are not blank: ``doc``, position ``at``, ``line`` and its hash ``id``."""
     lines = df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    return lines.where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
 def near_line_links(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
@@ -146,13 +146,14 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
                           min_chars: int = MIN_CHARS) -> DataFrame:
     """Drop every line that repeats an earlier one, exactly or within ``edits`` edits.
 
-    Lines are runs between line feeds; those under ``min_chars`` characters stay.  Lines linked
+    Lines are runs between line feeds; blank ones stay, and those under ``min_chars`` characters
+    are only compared exactly, since a few edits can make another word of them.  Lines linked
     through others form one class, of which the first by document key and position is kept.
     Adds nothing to and removes no row of ``df``: it gets the shortened ``text`` and the new
     columns ``n_lines`` and ``removed_lines`` (positions from 0).  Null texts stay null with 0
     lines, rows with a null key stay as they are, and rows that share a key count as one text.
     """
-    found = materialize(_lines(df, key, text, min_chars).select("id", "doc", "at"))
+    found = materialize(_lines(df, key, text).select("id", "doc", "at"))
     firsts = found.groupBy("id").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
     classes = materialize(connected_components(near_line_links(df, key, text, edits, min_chars)))
     firsts = firsts.join(classes, F.col("id") == F.col("node"), "left").where((F.col("n") > 1) | F.col("node").isNotNull())

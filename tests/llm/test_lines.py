@@ -55,13 +55,13 @@ def test_links_equal_all_close_pairs(spark, edits):
 def test_first_line_of_a_class_stays(spark):
     long = "This line says something worth reading, number 1."
     rows = [(3, f"short\n{long}\nshort"), (1, f"{long[:-2]}2.\nown words of the first document, quite long"),
-            (2, None), (4, ""), (5, f"{long}\n{long}"), (None, long), (6, "short\nshort"), (7, long.replace("number", "page"))]
+            (2, None), (4, ""), (5, f"{long}\n{long}"), (None, long), (6, "short\n\n \n\n \nshore"), (7, long.replace("number", "page"))]
     df = spark.createDataFrame(rows, "doc_id int, text string").withColumn("at", F.lit("x")).withColumn("id", F.lit(1))
     got = {r.doc_id: r for r in remove_repeated_lines(df).collect()}
     assert len(got) == len(rows) and set(df.columns) < set(got[1].asDict())
     assert {k: r.text for k, r in got.items()} == {
-        1: rows[1][1], 2: None, 3: "short\nshort", 4: "", 5: "", None: long, 6: "short\nshort", 7: rows[7][1]}
-    assert got[3].removed_lines == [1] and got[5].removed_lines == [0, 1] and got[2].n_lines == 0
+        1: rows[1][1], 2: None, 3: "short", 4: "", 5: "", None: long, 6: "\n \n\n \nshore", 7: rows[7][1]}
+    assert got[3].removed_lines == [1, 2] and got[5].removed_lines == [0, 1] and got[2].n_lines == 0
 
 
 def test_empty_table(spark):
