@@ -21,9 +21,10 @@ from signalgrade.llm.simhash import simhash_groups
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in a missing ``lang``."""
-    found = docs.withColumn("_found", identify_language(docs, train_language_model(docs)))
-    found = found.where(F.col("_found.lang_pred") != UNKNOWN)
+    """Drop documents without a letter; fill in a missing ``lang``, with ``und`` if no document has one."""
+    model = train_language_model(docs)
+    found = docs.withColumn("_found", identify_language(docs, model))
+    found = found.where(F.col("_found.lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found")
 
 

@@ -22,3 +22,10 @@ def test_decisions_take_effect(spark, tmp_path):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert got == {1: one, 2: "", 3: two, 8: "kara lovel"}
+
+
+def test_documents_stay_when_none_has_a_language(spark):
+    rows = [(1, "kara lovel"), (2, None), (3, ""), (4, "1 2 3"), (5, "7 é")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.language(spark, docs, "").collect()}
+    assert got == {1: "und", 5: "und"}
