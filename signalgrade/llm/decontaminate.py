@@ -5,6 +5,9 @@ words are compared in lower case.  Windows of five template words are joined by
 corpus and benchmark.  A text holds a benchmark item when one alignment, or several next to
 each other, covers most of the item's windows and fills its placeholders consistently: the
 same value always stands for the same value.
+
+Items without a window of enough ordinary words, such as short questions and sums, are found
+word for word: their whole sequence of words is one window.
 """
 
 from __future__ import annotations
@@ -75,6 +78,17 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, words), np.where(kind > 0, words, np.uint64(0)), row
 
 
+def _usable(values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether a window with enough ordinary words starts at each word but the last few."""
+    n = max(len(values) - WINDOW + 1, 0)
+    literal = np.concatenate(([0], np.cumsum(values == 0)))
+    return (row[:n] == row[len(row) - n:]) & (literal[len(literal) - n:] - literal[:n] >= MIN_LITERALS)
+
+
+def _passes(bitmap, window: np.ndarray) -> np.ndarray:
+    return (bitmap.value[window & np.uint64(len(bitmap.value) - 1)] >> _bit(window)) & np.uint64(1) == 1
+
+
 def _windows(key: str, bitmap=None):
     """Task function: template windows of ``text``, of all or of those in the bitmap."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +101,9 @@ def _windows(key: str, bitmap=None):
                     window = codes[:n]
                     for i in range(1, WINDOW):
                         window = combine(window, codes[i:n + i])
-                    literal = np.concatenate(([0], np.cumsum(values == 0)))
-                    keep = (row[:n] == row[WINDOW - 1:]) & (literal[WINDOW:] - literal[:n] >= MIN_LITERALS)
+                    keep = _usable(values, row)
                     if bitmap is not None:
-                        keep &= (bitmap.value[window & np.uint64(len(bitmap.value) - 1)] >> _bit(window)) & np.uint64(1) == 1
+                        keep &= _passes(bitmap, window)
                     at = np.flatnonzero(keep)
                     slots = values[at[:, None] + np.arange(WINDOW)].view(np.int64)
                     offset = at - np.searchsorted(row, row[at])
@@ -102,14 +115,77 @@ def _windows(key: str, bitmap=None):
     return cut
 
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` words, put together from runs of 1, 2, 4, ... words."""
+    n = max(len(words) - length + 1, 0)
+    out, start, size = np.full(n, length, np.uint64), 0, 1
+    while n and size <= length:
+        if length & size:
+            out = combine(out, words[start:start + n])
+            start += size
+        words = combine(words[:-size], words[size:])
+        size *= 2
+    return out
+
+
+def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and hash of the word sequence of each item that has no usable window."""
+    for batch in batches:
+        start = 0
+        for texts in blocks(batch.column("text")):
+            codes, values, row = templates(texts)
+            words = np.where(values > 0, values, codes)
+            size = np.bincount(row, minlength=len(texts))
+            first = np.cumsum(size) - size
+            usable = np.bincount(row[np.flatnonzero(_usable(values, row))], minlength=len(texts))
+            at = np.flatnonzero((size > 0) & (usable == 0))
+            hashes = np.array([_runs(words[first[i]:first[i] + size[i]], int(size[i]))[0] for i in at], np.uint64)
+            yield pa.record_batch({"item": batch.column("item").take(pa.array(start + at)), "length": pa.array(size[at], pa.int64()),
+                                   "window": pa.array(hashes.view(np.int64))})
+            start += len(texts)
+
+
+def _whole_runs(lengths: list[int], bitmap):
+    """Task function: runs of words of these lengths that are in the bitmap, once per text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in blocks(batch.column("text")):
+                codes, values, row = templates(texts)
+                words = np.where(values > 0, values, codes)
+                for length in lengths:
+                    window = _runs(words, length)
+                    n = len(window)
+                    at = np.flatnonzero((row[:n] == row[len(row) - n:]) & _passes(bitmap, window))
+                    found = np.unique(np.stack((row[at].astype(np.uint64), window[at])), axis=1)
+                    yield pa.record_batch({"doc": batch.column("doc").take(pa.array(start + found[0].astype(np.int64))),
+                                           "window": pa.array(found[1].view(np.int64))})
+                start += len(texts)
+    return cut
+
+
 def _bit(window: np.ndarray) -> np.ndarray:
     return (window >> np.uint64(FILTER_BITS)) & np.uint64(63)
 
 
-def _template_windows(df: DataFrame, key: str, text: str, name: str, bitmap=None) -> DataFrame:
+def _bitmap(windows: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size over the column ``window``."""
+    word = F.col("window").bitwiseAND(F.lit((1 << (FILTER_BITS - 6)) - 1))
+    bit = F.shiftrightunsigned("window", FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
+    set_bits = (windows.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+                .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[set_bits["word"].to_numpy(np.int64)] = set_bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return bitmap
+
+
+def _map_texts(df: DataFrame, key: str, text: str, name: str, task, columns: str) -> DataFrame:
     rows = df.select(F.col(key).alias(name), F.col(text).cast("string").alias("text")).where(F.col("text").isNotNull())
-    kind = rows.schema[name].dataType.simpleString()
-    return rows.mapInArrow(_windows(name, bitmap), f"{name} {kind}, at long, window long, slots array<long>")
+    return rows.mapInArrow(task, f"{name} {rows.schema[name].dataType.simpleString()}, {columns}")
+
+
+def _template_windows(df: DataFrame, key: str, text: str, name: str, bitmap=None) -> DataFrame:
+    return _map_texts(df, key, text, name, _windows(name, bitmap), "at long, window long, slots array<long>")
 
 
 def benchmark_matches(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -117,22 +193,16 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """Texts of ``df`` that hold an item of ``benchmark``: the two keys and ``share``.
 
     ``share`` is the part of the item's template windows found in the text, ``min_share`` at
-    least; equal item texts all match.  Null texts, texts of fewer than five words, and windows
-    with fewer than three ordinary words never match, so items without other windows are not
-    searched for.  Repeated rows with one key count as one text.
+    least; equal item texts all match.  Windows have five words, three of them ordinary; items
+    without such a window match word for word only, with share 1, however short they are.  Null
+    texts and items without a word never match.  Repeated rows with one key count as one text.
 
     The benchmark may be of any size: texts are first held against a bitmap of its windows,
     whose size is fixed, and only the windows that pass are joined.
     """
     workers(df)
     items = materialize(_template_windows(benchmark, item_key, item_text, "item").distinct())
-    word = F.col("window").bitwiseAND(F.lit((1 << (FILTER_BITS - 6)) - 1))
-    bit = F.shiftrightunsigned("window", FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
-    set_bits = (items.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
-                .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bitmap[set_bits["word"].to_numpy(np.int64)] = set_bits["bits"].to_numpy(np.int64).view(np.uint64)
-    found = _template_windows(df, key, text, "doc", workers(df).broadcast(bitmap))
+    found = _template_windows(df, key, text, "doc", workers(df).broadcast(_bitmap(items)))
     sizes = items.groupBy("item").agg(F.count_distinct("at").alias("windows"))
     asked = items.select("item", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0)
@@ -145,5 +215,11 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     covered = (aligned.where(consistent).select("doc", "item", F.explode("places").alias("place"))
                .groupBy("doc", "item").agg(F.count_distinct("place").alias("found")))
     share = F.col("found") / F.col("windows")
-    return (covered.join(sizes, "item").where(share >= min_share)
-            .select(F.col("doc").alias(key), F.col("item").alias(item_key), share.alias("share")))
+    matches = covered.join(sizes, "item").where(share >= min_share).select("doc", "item", share.alias("share"))
+    whole = materialize(_map_texts(benchmark, item_key, item_text, "item", _whole_items, "length long, window long").distinct())
+    lengths = [r.length for r in whole.select("length").distinct().collect()]
+    if lengths:
+        runs = _map_texts(df, key, text, "doc", _whole_runs(lengths, workers(df).broadcast(_bitmap(whole))), "window long")
+        exact = runs.join(whole, "window").select("doc", "item", F.lit(1.0).alias("share"))
+        matches = matches.union(exact).groupBy("doc", "item").agg(F.max("share").alias("share"))
+    return matches.select(F.col("doc").alias(key), F.col("item").alias(item_key), "share")

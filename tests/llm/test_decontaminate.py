@@ -18,3 +18,10 @@ def test_changed_slots_are_found_when_consistent(spark):
     got = {(r.doc_id, r.item_id) for r in benchmark_matches(df, items).collect()}
     assert got == {(1, 0), (2, 0), (4, 1), (9, 0), (9, 1)}
     assert benchmark_matches(df.limit(0), items).count() == benchmark_matches(df, items.limit(0)).count() == 0
+
+
+def test_items_without_ordinary_windows_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(0, "Compute 12 + 7 + 30 + 45"), (1, "Who was Ada?"), (2, "?!"), (3, WORDS)], "item_id int, text string")
+    texts = ["Now compute 12 + 7 + 30 + 45, please.", "Compute 12 + 7 + 30 + 46", "who was ada", "Who was", "Ada? Who was", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(df, items).collect()} == {(0, 0), (2, 1)}
