@@ -3,8 +3,9 @@
 Texts are turned into templates: numbers, units and names become typed placeholders, all other
 words are compared in lower case.  Windows of five template words are joined by hash between
 corpus and benchmark.  A text holds a benchmark item when one alignment, or several next to
-each other, covers most of the item's windows and fills its placeholders consistently: the
-same value always stands for the same value.
+each other, covers most of the item's windows and fills its names consistently: a name mostly
+stands for the same name.  Numbers and units may change one by one, as equal ones often have
+nothing to do with each other.
 
 Items without a window of enough ordinary words, such as short questions and sums, are found
 word for word: their whole sequence of words is one window.
@@ -105,7 +106,8 @@ def _windows(key: str, bitmap=None):
                     if bitmap is not None:
                         keep &= _passes(bitmap, window)
                     at = np.flatnonzero(keep)
-                    slots = values[at[:, None] + np.arange(WINDOW)].view(np.int64)
+                    names = np.where(codes == _NAME, values, np.uint64(0))
+                    slots = names[at[:, None] + np.arange(WINDOW)].view(np.int64)
                     offset = at - np.searchsorted(row, row[at])
                     yield pa.record_batch({
                         key: batch.column(key).take(pa.array(start + row[at])),
@@ -192,6 +194,8 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                       item_key: str = "item_id", item_text: str = "text", min_share: float = 0.8) -> DataFrame:
     """Texts of ``df`` that hold an item of ``benchmark``: the two keys and ``share``.
 
+    An alignment counts unless more than ``1 - min_share`` of its names clash with another one.
+
     ``share`` is the part of the item's template windows found in the text, ``min_share`` at
     least; equal item texts all match.  Windows have five words, three of them ordinary; items
     without such a window match word for word only, with share 1, however short they are.  Null
@@ -205,13 +209,15 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     found = _template_windows(df, key, text, "doc", workers(df).broadcast(_bitmap(items)))
     sizes = items.groupBy("item").agg(F.count_distinct("at").alias("windows"))
     asked = items.select("item", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0)
+    names = F.filter(F.transform(F.arrays_zip("item_slots", "slots"), lambda s, i: F.struct(
+        (F.col("item_at") + i).alias("place"), s["item_slots"].alias("asked"), s["slots"].alias("given"))), lambda s: s["asked"] != 0)
     aligned = (found.join(asked, "window")
                .groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.collect_set("item_at").alias("places"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")))
-    consistent = ((F.size("slots") == F.size(F.array_distinct("slots.item_slots")))
-                  & (F.size("slots") == F.size(F.array_distinct("slots.slots"))))
+                    F.array_distinct(F.flatten(F.collect_set(names))).alias("names")))
+    pairs = F.array_distinct(F.transform("names", lambda s: F.struct(s["asked"], s["given"])))
+    clashes = F.size(pairs) - F.size(F.array_distinct("names.asked"))
+    consistent = clashes <= F.size("names") * (1 - min_share)
     covered = (aligned.where(consistent).select("doc", "item", F.explode("places").alias("place"))
                .groupBy("doc", "item").agg(F.count_distinct("place").alias("found")))
     share = F.col("found") / F.col("windows")

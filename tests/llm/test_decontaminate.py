@@ -20,6 +20,14 @@ def test_changed_slots_are_found_when_consistent(spark):
     assert benchmark_matches(df.limit(0), items).count() == benchmark_matches(df, items.limit(0)).count() == 0
 
 
+def test_numbers_change_one_by_one(spark):
+    item = "The shop sells 5 pens and 3 books to each child who waits 2 days for the 2 boxes that were ordered last week."
+    texts = [item.replace("5 pens and 3", "4 pens and 4"), item.replace("2 days", "3 days").replace("2 boxes", "5 boxes")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(0, item)], "item_id int, text string")
+    assert {(r.doc_id, r.share) for r in benchmark_matches(df, items).collect()} == {(0, 1.0), (1, 1.0)}
+
+
 def test_items_without_ordinary_windows_are_found_word_for_word(spark):
     items = spark.createDataFrame([(0, "Compute 12 + 7 + 30 + 45"), (1, "Who was Ada?"), (2, "?!"), (3, WORDS)], "item_id int, text string")
     texts = ["Now compute 12 + 7 + 30 + 45, please.", "Compute 12 + 7 + 30 + 46", "who was ada", "Who was", "Ada? Who was", "", None]
