@@ -1,7 +1,7 @@
 """Language identification with bit-sliced n-gram filters.
 
-Every learned language owns one bit of a 64-bit mask.  A Bloom filter whose cells hold such
-masks stores, for all languages at once, which letter trigrams are typical of them: one probe
+Every learned language owns one bit of a mask of 64-bit words, as many as the languages need.  A
+Bloom filter whose cells hold such masks stores, for all languages at once, which letter trigrams are typical of them: one probe
 per hash function and an AND give the set of all languages that contain a trigram.  A text
 belongs to the language with the most trigrams, after the hits that false positives are
 expected to add have been taken off.
@@ -21,7 +21,6 @@ from signalgrade.llm.text import blocks, mix
 from signalgrade.llm.workers import workers
 
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
 _letters: list[np.ndarray] = []
 
 
@@ -51,7 +50,7 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages by bit, the filter's cells, and each language's false-positive rate."""
+    """Languages by bit, the filter's cells (a row for every 64 languages), and each language's false-positive rate."""
 
     languages: tuple[str, ...]
     cells: np.ndarray
@@ -60,11 +59,13 @@ class LanguageModel:
     def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text."""
         hashes, rows, letters = trigrams(texts)
-        width = np.uint64(len(self.cells) - 1)
+        width = np.uint64(self.cells.shape[1] - 1)
         first, second = _positions(hashes, width)
-        masks = self.cells[first] & self.cells[second]
-        found = np.stack([np.bincount(rows[(masks >> np.uint64(i)) & np.uint64(1) == 1],
-                                      minlength=len(letters)) for i in range(len(self.languages))], 1)
+        found = np.zeros((len(letters), len(self.languages)), np.int64)
+        for word, cells in enumerate(self.cells):
+            masks = cells[first] & cells[second]
+            for i in range(64 * word, min(64 * word + 64, len(self.languages))):
+                found[:, i] = np.bincount(rows[(masks >> np.uint64(i % 64)) & np.uint64(1) == 1], minlength=len(letters))
         rate = self.false_positives
         true_hits = np.maximum((found - letters[:, None] * rate) / np.maximum(1 - rate, 1e-9), 0)
         best = true_hits.argmax(1)
@@ -97,36 +98,33 @@ def train_language_model(df: DataFrame, text: str = "text", lang: str = "lang",
 
     A trigram is stored for each language in which its share of all trigrams reaches
     ``typical`` times its share in the language where it is most common.  Counting is a
-    distributed aggregation; only the filter, at most ``cells`` masks (a power of two), reaches
-    the driver.  Rows with a null text or language teach nothing; without any row the model
-    knows no language.  Up to 64 languages can be learned.
+    distributed aggregation; only the filter, at most ``cells`` masks (a power of two) for every
+    64 languages, reaches the driver.  Rows with a null text or language teach nothing; without any row the model
+    knows no language.
     """
     known = df.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     known = known.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     workers(df)
     grams = (known.mapInArrow(_count_trigrams, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n"))
-              .orderBy("lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    masks = np.zeros(cells, np.uint64)
-    if totals:
-        shares = [F.sum(F.when(F.col("lang") == name, F.col("n") / F.lit(float(n)))) for name, n in totals.items()]
-        shares = [F.coalesce(s, F.lit(0.0)).alias(f"s{i}") for i, s in enumerate(shares)]
-        wide = grams.groupBy("gram").agg(*shares)
-        top = F.array_max(F.array(*[F.col(f"s{i}") for i in range(len(totals))]))
-        mask = F.lit(0).cast("long")
-        for i in range(len(totals)):
-            bit = F.lit(int(np.uint64(1 << i).astype(np.int64)))
-            mask = mask.bitwiseOR(F.when(F.col(f"s{i}") >= top * typical, bit).otherwise(F.lit(0)))
+    totals = grams.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").toPandas()
+    names = tuple(totals["lang"])
+    masks = np.zeros((max(-(-len(names) // 64), 1), cells), np.uint64)
+    if names:
+        numbered = df.sparkSession.createDataFrame(
+            [(name, i, float(n)) for i, (name, n) in enumerate(zip(names, totals["n"]))], "lang string, id int, total double")
+        shares = grams.join(F.broadcast(numbered), "lang").groupBy("gram").agg(
+            F.collect_list(F.struct((F.col("n") / F.col("total")).alias("share"), "id")).alias("shares"))
+        top = F.array_max("shares.share")
         position = F.explode(F.array(F.col("gram").bitwiseAND(F.lit(cells - 1)),
                                      F.shiftrightunsigned("gram", 32).bitwiseAND(F.lit(cells - 1))))
-        filled = (wide.select(position.alias("cell"), mask.alias("mask"))
-                  .groupBy("cell").agg(F.bit_or("mask").alias("mask")).toPandas())
-        masks[filled["cell"].to_numpy()] = filled["mask"].to_numpy().view(np.uint64)
-    fill = np.array([((masks >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(totals))])
-    return LanguageModel(tuple(totals), masks, fill ** 2)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("id") % 64)
+        filled = (shares.select("gram", F.explode(F.filter("shares", lambda s: s["share"] >= top * typical)).alias("kept"))
+                  .select(position.alias("cell"), F.col("kept.id").alias("id"))
+                  .groupBy("cell", F.floor(F.col("id") / 64).alias("word")).agg(F.bit_or(bit).alias("mask")).toPandas())
+        masks[filled["word"].to_numpy(np.int64), filled["cell"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
+    fill = np.array([((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(names))])
+    return LanguageModel(names, masks, fill ** 2)
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Column:

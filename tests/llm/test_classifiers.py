@@ -21,6 +21,13 @@ def test_held_out_languages(spark):
     assert held.where(F.col("lang") == F.col("lang_pred")).count() >= 0.97 * held.count() > 100
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rows = [(f"l{i:03}", chr(0x4E00 + i) * 5) for i in range(130)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    found = df.select("lang", identify_language(df, train_language_model(df)).alias("found")).collect()
+    assert len(found) == 130 and all(r.lang == r.found.lang_pred for r in found)
+
+
 def test_language_of_odd_texts(spark):
     rows = [("the house and the dog", "en", 1), ("das Haus und der Hund", "de", 2), (None, "en", 3), ("", None, 4), ("12 !?", "de", 5)]
     df = spark.createDataFrame(rows, "text string, lang string, score int")
