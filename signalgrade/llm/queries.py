@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalgrade.llm.decontaminate import benchmark_matches
+from signalgrade.llm.infill import fill_in_middle, restore_text
 from signalgrade.llm.language import identify_language, train_language_model
 from signalgrade.llm.language_model import score_texts
+from signalgrade.llm.licenses import license_spans, normalised, phrase_places, word_count
 from signalgrade.llm.lines import remove_repeated_lines
 from signalgrade.llm.pieces import encode_and_decode, read_pieces
 from signalgrade.llm.quality import quality_score, train_quality_model
+from signalgrade.llm.search import search
 from signalgrade.llm.secrets import FORMATS, joined_spans, secret_spans
 from signalgrade.llm.simhash import simhash_groups
 
@@ -88,3 +91,33 @@ def document_probabilities(spark: SparkSession, source: str) -> DataFrame:
     docs = spark.read.parquet(f"{source}/documents.parquet")
     scored = score_texts(docs, F.coalesce(_fold(7) != 2, F.lit(True)))
     return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def ranked_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The 50 best documents for every benchmark item, by the terms that they share."""
+    return search(spark.read.parquet(f"{source}/documents.parquet"), spark.read.parquet(f"{source}/benchmark.parquet"), k=50)
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Licences that every document names: places of the plain phrases, all labels, and how certain they are.
+
+    ``score`` is the certainty of the clearest statement, 0 without one.
+    """
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", normalised(F.col("text")).alias("words"))
+    found = docs.select("doc_id", word_count(F.col("words")).alias("n_words"), phrase_places(F.col("words")).alias("places"),
+                        license_spans(F.col("words")).alias("spans"))
+    base = F.col("places.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places.first").cast("long").alias("first_word"),
+        F.array_max("places.first").cast("long").alias("last_word"), F.array_join(F.sort_array(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base, F.col("spans.label"))), ",").alias("labels"),
+        F.coalesce(F.array_max("spans.certainty"), F.lit(0.0)).alias("score"))
+
+
+def infilling_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How every document is arranged for fill-in-the-middle training, with digests of the
+    arranged text and of the text rebuilt from it."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    arranged = docs.select("doc_id", fill_in_middle(docs, "doc_id").alias("p")).select("doc_id", "p.*")
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("sha256").alias("output_sha256"),
+                           restore_text(docs, F.col("output"), F.col("form"))["sha256"].alias("restored_sha256"))

@@ -18,8 +18,9 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, np.uint64)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_WHITE = ~WHITE_SPACE
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -84,16 +85,16 @@ def span_hashes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.nda
     return mix((sums[stop] - sums[first]) * _power(_INVERSE, len(data))[first])
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, inside: np.ndarray = NOT_WHITE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of every word, in order, and the offsets of the rows' words in them.
 
-    Words are runs of characters other than ASCII white space; A-Z counts as a-z.  No Python
-    object is made per word.
+    Words are runs of bytes that are ``inside``, by default all but ASCII white space; A-Z counts
+    as a-z.  No Python object is made per word.
     """
     data, ends = utf8(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
-    first, stop = spans(data, ends, ~_SPACE[data])
+    first, stop = spans(data, ends, inside[data])
     return span_hashes(LOWER[data], first, stop), np.searchsorted(first, ends)
 
 
