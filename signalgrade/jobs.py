@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from signalgrade.plans import attribution, audits, history, metrics, quality, settlement, snapshot, worklists
+from signalgrade.plans import areas, attribution, audits, forecast, history, metrics, network, quality, settlement, snapshot, worklists
 from signalgrade.plans import scorecard as scorecards
 from signalgrade.plans import approximate
 from signalgrade.policy import as_date
@@ -261,6 +261,70 @@ def enrolment_effect(spark, source):
     return quality.enrolment_effect(t.enrolments, t.telemetry_rollups, t.complaints, business_day(spark))
 
 
+def enrolment_lift(spark, source):
+    """Each provider's change after enrolment, less the change of similar ones that had not enrolled."""
+    t = Tables(spark, source)
+    return quality.enrolment_lift(t.enrolments, t.telemetry_rollups, t.complaints, business_day(spark))
+
+
+def pass_forecast(spark, source):
+    """Chance that each enrolled provider passes the cycle settled last, as seen midway through it."""
+    t = Tables(spark, source)
+    *completed, start = settlement.completed_cycles(SCHEME_START, business_day(spark))
+    return forecast.pass_forecast(t.enrolments, t.telemetry_rollups, t.complaints, start, completed, start + dt.timedelta(days=14))
+
+
+def time_to_resolution(spark, source):
+    """How long service complaints stay unresolved per provider, counting those still open."""
+    return quality.time_to_resolution(Tables(spark, source).complaints, business_day(spark))
+
+
+def optical_rate_audit(spark, source):
+    """Per snapshot date, whether its optical rates were delivered as the out-of-range share."""
+    t = Tables(spark, source)
+    rolling = history.rolling_optical_rates(t.telemetry_rollups, business_day(spark))
+    return network.optical_rate_audit(t.metric_snapshots, rolling, business_day(spark))
+
+
+def optical_shifts(spark, source):
+    """When each provider's daily optical rate shifted for good, and by how much."""
+    return network.optical_shifts(history.daily_optical_rates(Tables(spark, source).telemetry_rollups, business_day(spark)))
+
+
+def shared_outages(spark, source):
+    """Times at which many devices of one partner and locality were silent together."""
+    t = Tables(spark, source)
+    return network.shared_outages(t.device_pings, t.active_devices, t.customer_addresses, business_day(spark))
+
+
+def repairs_to_target(spark, source):
+    """The shortest list of device repairs that lifts each optical-track provider to the target."""
+    t = Tables(spark, source)
+    tracks = metrics.provider_tracks(t.metric_snapshots, business_day(spark))
+    return network.repairs_to_target(tracks, t.provider_accounts, t.device_pings, t.active_devices, t.customer_addresses, business_day(spark))
+
+
+def locality_spellings(spark, source):
+    """The most used spelling for every locality and its near spellings."""
+    return areas.locality_spellings(worklists.connection_areas(Tables(spark, source).connections))
+
+
+def published_area_audit(spark, source):
+    """How many households share each area label that the published snapshot shows."""
+    t = Tables(spark, source)
+    records = snapshot.snapshot_records(t, business_day(spark))
+    return areas.published_area_audit(records, worklists.device_locators(t.customer_addresses), worklists.connection_areas(t.connections))
+
+
+def return_visits(spark, source):
+    """Scorecard visits by the band shown, and how many another visit followed within a day."""
+    t = Tables(spark, source)
+    as_of = business_day(spark)
+    inputs = history.metrics_history(t.metric_snapshots, t.telemetry_rollups, t.complaints, HISTORY_START, as_of)
+    bands = scorecards.view_history(inputs).withColumnRenamed("as_of", "business_date").select("business_date", "provider_id", "view", "band")
+    return attribution.return_visits(attribution.scorecard_visits(t.page_requests), bands, as_of)
+
+
 def fading_devices(spark, source):
     """Live devices that will count as weak before the running billing cycle ends."""
     t = Tables(spark, source)

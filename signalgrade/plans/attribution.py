@@ -7,11 +7,14 @@ broadcast it when its measured size allows and otherwise shuffle both sides on t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalgrade.functions.calendar import business_date
 from signalgrade.functions.urls import first_value, form_pairs, url_parts, with_url_resolution
+from signalgrade.operators.relational import materialize
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
 
@@ -75,6 +78,41 @@ def request_daily_funnel(attributed: DataFrame) -> DataFrame:
         F.sum("g").cast("long").alias("green"))
 
 
+def scorecard_visits(requests: DataFrame, pause_minutes: int = 30, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Visits to the scorecard: runs of a provider's requests with pauses under ``pause_minutes``.
+
+    One row per visit with its first request's ``view`` and business date, the time of its last
+    request, and when the provider's next visit starts.  Requests are compared within each hour, and
+    hours by their last request, so that one busy provider is spread over many tasks.
+    """
+    rows = with_url_resolution(requests.select("request_id", "requested_at", "url")).where(~F.col("is_payout") & F.col("provider_id").isNotNull())
+    rows = materialize(distinct_requests(rows.select("request_id", "requested_at", "provider_id", "view", F.date_trunc("hour", "requested_at").alias("hour"))))
+    hours = rows.groupBy("provider_id", "hour").agg(F.max("requested_at").alias("last"))
+    by_hour = Window.partitionBy("provider_id").orderBy("hour")
+    hours = hours.select("provider_id", "hour", F.lag("last").over(by_hour).alias("earlier"),
+                         F.max("last").over(Window.partitionBy("provider_id")).alias("newest"))
+    within = Window.partitionBy("provider_id", "hour").orderBy("requested_at", "request_id")
+    rows = rows.join(hours, ["provider_id", "hour"]).withColumn("before", F.coalesce(F.lag("requested_at").over(within), F.col("earlier")))
+    begins = F.col("before").isNull() | (F.col("requested_at") >= F.col("before") + F.expr(f"INTERVAL {int(pause_minutes)} MINUTES"))
+    by_visit = Window.partitionBy("provider_id").orderBy("requested_at")
+    return rows.where(begins).select(
+        "provider_id", "view", business_date(F.col("requested_at"), policy).alias("business_date"),
+        F.coalesce(F.lead("before").over(by_visit), "newest").alias("last_at"), F.lead("requested_at").over(by_visit).alias("next_at"))
+
+
+def return_visits(visits: DataFrame, bands: DataFrame, as_of: dt.date, within_hours: int = 24, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How many visits another one followed within a day, by the view and the band that was shown.
+
+    ``bands`` holds the band per business date, provider and view.  Visits that end on ``as_of`` or
+    later have no full day after them and only count as returns of earlier ones.
+    """
+    shown = visits.where(business_date(F.col("last_at"), policy) < F.lit(as_of)).join(bands, ["business_date", "provider_id", "view"])
+    back = F.coalesce(F.col("next_at") <= F.col("last_at") + F.expr(f"INTERVAL {int(within_hours)} HOURS"), F.lit(False))
+    people = shown.groupBy("view", "band", "provider_id").agg(F.count("*").alias("n"), F.count_if(back).alias("back"))
+    out = people.groupBy("view", "band").agg(F.sum("n").alias("visits"), F.count("*").alias("providers"), F.sum("back").alias("returned"))
+    return out.withColumn("returned_pct", F.col("returned") / F.col("visits") * 100)
+
+
 def campaign_report(requests: DataFrame, attributed: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per push campaign: requests, providers reached, and how many saw the other track's metric.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalgrade.functions.scoring import ratio_pct
-from signalgrade.operators.relational import current_rows, date_between
+from signalgrade.operators.relational import current_rows, date_between, materialize
 from signalgrade.plans.settlement import enrolled_providers
 from signalgrade.policy import DEFAULT_POLICY, Policy
 
@@ -122,6 +122,81 @@ def repeat_complaints(complaints: DataFrame, days: int = 7, policy: Policy = DEF
     return out.withColumn("repeat_pct", F.col("repeated") / F.col("resolved") * 100)
 
 
+def enrolment_lift(enrolments: DataFrame, rollups: DataFrame, complaints: DataFrame, as_of: dt.date, days: int = 28,
+                   band: int = 5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each provider's change after it enrolled, less that of similar ones that had not enrolled.
+
+    A provider's graded percentage is taken over ``days`` dates before and from ``joined_on``.
+    Similar ones started in the same ``band`` of points with measurements of the same order of
+    magnitude, on the same dates.  They are summed up per enrolment date, band and magnitude, so no
+    provider is ever paired with another.
+    """
+    tel = current_rows(rollups).groupBy(F.lit("A").alias("track"), "provider_id", F.col("signal_date").alias("day")).agg(
+        F.sum("ok_pings").alias("good"), F.sum("all_pings").alias("n"))
+    opened = _service_complaints(complaints, policy).groupBy(F.lit("B").alias("track"), "provider_id", F.to_date("opened_at").alias("day")).agg(
+        F.count_if("resolved_within_tat").alias("good"), F.count("*").alias("n"))
+    daily = tel.unionByName(opened).where(F.col("provider_id").isNotNull()).withColumn("part", F.floor(F.unix_date("day") / days))
+
+    enrolled = materialize(enrolled_providers(enrolments))
+    people = enrolled.where(F.col("track").isin("A", "B") & (F.col("joined_on") <= F.lit(as_of - dt.timedelta(days=days - 1))))
+    part = F.floor(F.unix_date("joined_on") / days)
+    anchors = people.select("track", "joined_on").distinct().withColumn("part", F.explode(F.array(part - 1, part, part + 1)))
+    ahead = F.datediff("day", "joined_on")
+    near = daily.join(anchors, ["track", "part"]).where((ahead >= -days) & (ahead < days))
+    sums = [F.sum(F.when(when, F.col(c))).alias(f"{name}_{c}") for name, when in (("before", ahead < 0), ("after", ahead >= 0)) for c in ("good", "n")]
+    around = near.groupBy("track", "joined_on", "provider_id").agg(*sums).select(
+        "track", "joined_on", "provider_id", F.char_length(F.bin("before_n")).alias("digits"),
+        ratio_pct(F.col("before_good"), F.col("before_n")).alias("before_pct"), ratio_pct(F.col("after_good"), F.col("after_n")).alias("after_pct"))
+    around = around.where(F.col("before_pct").isNotNull() & F.col("after_pct").isNotNull())
+    around = materialize(around.withColumn("band", F.floor(F.round("before_pct", 6) / band)))
+
+    first = enrolled.groupBy(F.lower("provider_id").alias("_id")).agg(F.min("joined_on").alias("_joined"))
+    others = around.join(first, F.lower("provider_id") == F.col("_id"), "left").where(
+        F.col("_joined").isNull() | (F.col("_joined") > F.date_add("joined_on", days - 1)))
+    cell = ["track", "joined_on", "band", "digits"]
+    similar = others.groupBy(*cell).agg(F.count("*").alias("similar"), F.avg(F.col("after_pct") - F.col("before_pct")).alias("change"))
+    own = around.join(people, ["provider_id", "track", "joined_on"]).join(similar, cell)
+    return own.select("provider_id", "track", "joined_on", "before_pct", "after_pct", "similar", F.round("change", 6).alias("similar_change"),
+                      F.round(F.col("after_pct") - F.col("before_pct") - F.col("change"), 6).alias("lift"))
+
+
+def time_to_resolution(complaints: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How long service complaints stay unresolved per provider, open ones included (Kaplan-Meier).
+
+    An open complaint counts as waiting up to the end of ``as_of`` and drops out there.  The share
+    still waiting is a running product over the distinct waits.  It is taken over hours first and
+    then within each hour, so that a provider with very many complaints is spread over many tasks.
+    """
+    end = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
+    rows = _service_complaints(complaints, policy).where(F.col("opened_at") < end)
+    latest = rows.groupBy("complaint_id").agg(F.max_by(F.struct("provider_id", "opened_at", "resolved_at"), "synced_at").alias("c")).select("c.*")
+    solved = F.coalesce(F.col("resolved_at") < end, F.lit(False))
+    wait = F.timestamp_diff("MICROSECOND", F.col("opened_at"), F.when(solved, F.col("resolved_at")).otherwise(end))
+    hour = 3_600_000_000
+    # As one struct, a null provider joins like any other.
+    waits = latest.select(F.struct("provider_id").alias("who"), wait.alias("wait"), solved.cast("long").alias("solved")).where("wait >= 0")
+    waits = materialize(waits.groupBy("who", F.floor(F.col("wait") / hour).alias("hour"), "wait").agg(
+        F.count("*").alias("n"), F.sum("solved").alias("solved")))
+
+    later = Window.partitionBy("who").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = waits.groupBy("who", "hour").agg(F.sum("n").alias("n")).select(
+        "who", "hour", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("later"))
+    longer = Window.partitionBy("who", "hour").orderBy(F.desc("wait")).rowsBetween(Window.unboundedPreceding, 0)
+    steps = waits.join(hours, ["who", "hour"]).withColumn("waiting", F.col("later") + F.sum("n").over(longer))
+    # A factor of zero, where nobody is left, has no logarithm; a very small one rounds to zero as well.
+    steps = materialize(steps.withColumn("log", F.coalesce(F.ln(1 - F.col("solved") / F.col("waiting")), F.lit(-1e3))))
+
+    before = Window.partitionBy("who").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    logs = steps.groupBy("who", "hour").agg(F.sum("log").alias("log")).select(
+        "who", "hour", F.coalesce(F.sum("log").over(before), F.lit(0.0)).alias("before"))
+    until = Window.partitionBy("who", "hour").orderBy("wait").rowsBetween(Window.unboundedPreceding, 0)
+    curve = steps.join(logs, ["who", "hour"]).withColumn("left", F.exp(F.col("before") + F.sum("log").over(until)))
+    reached = [F.min(F.when(F.round("left", 9) <= share, F.col("wait") / hour)).alias(name) for name, share in (("p50_hours", 0.5), ("p90_hours", 0.1))]
+    late = F.coalesce(F.min(F.when(F.col("wait") <= policy.tat_hours * hour, F.col("left"))), F.lit(1.0)) * 100
+    return curve.groupBy("who").agg(F.sum("n").alias("complaints"), F.sum(F.col("n") - F.col("solved")).alias("still_open"),
+                                    late.alias("late_pct"), *reached).select("who.provider_id", "complaints", "still_open", "late_pct", "p50_hours", "p90_hours")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REPEAT_COMPLAINTS_SQL = """
