@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from signalgrade.plans import audits, history, metrics, quality, settlement, worklists
+from signalgrade.plans import audits, history, metrics, network, quality, settlement, worklists
 
 
 def reference_sql(as_of: dt.date) -> dict[str, str]:
@@ -16,11 +16,12 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
     params["provider_tracks"] = metrics.PROVIDER_TRACKS_SQL.format(**params)
     params["connection_areas"] = worklists.CONNECTION_AREAS_SQL
     params["device_locators"] = worklists.DEVICE_LOCATORS_SQL
+    params["daily_optical_rates"] = history.DAILY_OPTICAL_RATES_SQL.format(**params)
+    params["rolling_optical_rates"] = history.ROLLING_OPTICAL_RATES_SQL.format(**params)
     templates = {
         "latest_snapshot": metrics.LATEST_SNAPSHOT_SQL,
         "provider_tracks": metrics.PROVIDER_TRACKS_SQL,
         "telemetry_totals": metrics.TELEMETRY_TOTALS_SQL,
-        "sla_totals": metrics.SLA_TOTALS_SQL,
         "live_device_health": worklists.LIVE_DEVICE_HEALTH_SQL,
         "device_locators": worklists.DEVICE_LOCATORS_SQL,
         "connection_areas": worklists.CONNECTION_AREAS_SQL,
@@ -51,6 +52,11 @@ def reference_sql(as_of: dt.date) -> dict[str, str]:
         "fading_devices": quality.FADING_DEVICES_SQL,
         "complaints_by_signal": quality.COMPLAINTS_BY_SIGNAL_SQL,
         "enrolment_effect": quality.ENROLMENT_EFFECT_SQL,
+        "enrolment_lift": quality.ENROLMENT_LIFT_SQL,
+        "time_to_resolution": quality.TIME_TO_RESOLUTION_SQL,
+        "optical_rate_audit": network.OPTICAL_RATE_AUDIT_SQL,
+        "optical_shifts": network.OPTICAL_SHIFTS_SQL,
+        "repairs_to_target": network.REPAIRS_TO_TARGET_SQL,
         "settle_cycle": settlement.SETTLE_CYCLE_SQL,
         "payout_summary": settlement.PAYOUT_SUMMARY_SQL,
         "payout_notices": settlement.PAYOUT_NOTICES_SQL,

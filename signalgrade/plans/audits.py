@@ -100,8 +100,11 @@ def replication_lag(snapshots: DataFrame, rollups: DataFrame, complaints: DataFr
 
 
 def _rule_counts(df: DataFrame, table: str, rules: dict[str, Column], repeated: str | None) -> DataFrame:
-    """Violations per rule in one aggregation over the table's distinct rows with their counts."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Violations per rule in one aggregation.
+
+    Only a rule about repeated rows needs the table's distinct rows, which means shuffling them.
+    """
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) if repeated else df.withColumn("_n", F.lit(1))
     aggs = [F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long").alias(name)
             for name, cond in rules.items()]
     if repeated:

@@ -126,3 +126,41 @@ def repairs_to_target(tracks: DataFrame, accounts: DataFrame, pings: DataFrame,
         "provider_id", (F.col("ahead") + F.col("own")).cast("int").alias("rank"), "device_id", "out_of_range",
         F.coalesce("area", F.lit("")).alias("area"), (good * 100 / F.col("readings")).alias("share_before"),
         ((good + F.col("out_of_range")) * 100 / F.col("readings")).alias("share_after"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+OPTICAL_RATE_AUDIT_SQL = """
+WITH r AS ({rolling_optical_rates}),
+b AS (SELECT s.snapshot_date, optical_ok_rate AS rate, r.optical_pct AS pct FROM metric_snapshots AS s
+      JOIN r ON r.provider_id = s.provider_id AND r.date = s.snapshot_date
+      WHERE s.is_current AND s.snapshot_date <= DATE '{as_of}' AND optical_ok_rate IS NOT NULL AND r.optical_pct IS NOT NULL)
+SELECT snapshot_date, count(*), round(avg(abs(rate - pct)), 6), round(avg(abs(100 - rate - pct)), 6),
+       round(avg(abs(100 - rate - pct)), 6) < round(avg(abs(rate - pct)), 6), count(*) FILTER ((rate < 75) <> (pct < 75))
+FROM b GROUP BY 1
+"""
+
+OPTICAL_SHIFTS_SQL = """
+WITH d AS (SELECT provider_id, signal_date AS day, optical_pct AS x FROM ({daily_optical_rates}) WHERE optical_pct IS NOT NULL),
+t AS (SELECT a.provider_id, a.day, avg(b.x) FILTER (b.day < a.day) AS m1, avg(b.x) FILTER (b.day >= a.day) AS m2,
+             var_pop(b.x) FILTER (b.day < a.day) * count(*) FILTER (b.day < a.day)
+             + var_pop(b.x) FILTER (b.day >= a.day) * count(*) FILTER (b.day >= a.day) AS rest
+      FROM d AS a JOIN d AS b USING (provider_id) GROUP BY ALL
+      HAVING count(*) FILTER (b.day < a.day) >= 7 AND count(*) FILTER (b.day >= a.day) >= 7),
+f AS (SELECT DISTINCT ON (provider_id) * FROM t ORDER BY provider_id, round(rest, 6), day)
+SELECT provider_id, day, m1, m2, m2 - m1 FROM f WHERE abs(round(m2 - m1, 6)) >= 5
+"""
+
+REPAIRS_TO_TARGET_SQL = """
+WITH tr AS ({provider_tracks}),
+m AS (SELECT DISTINCT tr.provider_id, partner_id FROM tr JOIN provider_accounts AS a ON a.provider_id = tr.provider_id AND a.is_current
+      WHERE track = 'A'),
+v AS (SELECT provider_id, device_id, count(*) AS n, count(*) FILTER (optical_avg < -25) AS bad FROM device_pings JOIN m USING (partner_id)
+      WHERE reading_date BETWEEN DATE '{as_of}' - 15 AND DATE '{as_of}' AND optical_avg IS NOT NULL
+        AND device_id IN (SELECT device_id FROM active_devices)
+      GROUP BY ALL HAVING max(reading_date) >= DATE '{as_of}' - 3),
+s AS (SELECT *, row_number() OVER o AS rank, sum(bad) OVER o - bad AS mended, sum(n) OVER p AS al, sum(n - bad) OVER p AS good FROM v
+      WINDOW p AS (PARTITION BY provider_id), o AS (PARTITION BY provider_id ORDER BY bad DESC, device_id))
+SELECT provider_id, CAST(rank AS INTEGER), s.device_id, bad, coalesce(l.area, ''), (good + mended) * 100 / al, (good + mended + bad) * 100 / al
+FROM s LEFT JOIN ({device_locators}) AS l USING (device_id) WHERE (good + mended) * 100 < 80 * al
+"""

@@ -104,7 +104,7 @@ def repeat_complaints(complaints: DataFrame, days: int = 7, policy: Policy = DEF
     line = latest.where(F.col("connection_id").isNotNull()).select("*", F.explode(F.array(opening, closing)).alias("e")).where("e.at IS NOT NULL")
     # An opening follows a resolution at the same time; a complaint resolved before it opened is not its own repeat.
     later = Window.partitionBy("connection_id").orderBy(F.desc("e.at"), F.desc("e.opens")).rowsBetween(Window.unboundedPreceding, 0)
-    own = F.col("opened_at") >= F.col("resolved_at")
+    own = F.coalesce(F.col("opened_at") >= F.col("resolved_at"), F.lit(False))
     line = line.withColumn("next", F.last(F.when(F.col("e.opens") == 1, F.col("e.at")), ignorenulls=True).over(later))
     until = F.col("resolved_at") + F.expr(f"INTERVAL {int(days)} DAYS")
     plain = line.where((F.col("e.opens") == 0) & ~own).select("provider_id", "resolved_at", "resolved_within_tat",
@@ -247,3 +247,40 @@ SELECT track, CAST(floor((day - joined_on) / 7) AS INTEGER) AS week, count(DISTI
        sum(ok_pings) / nullif(sum(all_pings), 0) * 100, count(ok), count(*) FILTER (ok) / nullif(count(ok), 0) * 100
 FROM r JOIN e USING (provider_id) WHERE day <= DATE '2026-12-20' GROUP BY ALL
 """
+
+ENROLMENT_LIFT_SQL = """
+WITH e AS (SELECT DISTINCT ON (provider_id) provider_id, joined_on,
+                  CASE WHEN upper(trim(track)) IN ('A', 'B') THEN upper(trim(track)) ELSE 'U' END AS track
+           FROM enrolments ORDER BY provider_id, joined_on, track NULLS LAST),
+r AS (SELECT 'A' AS track, provider_id, signal_date AS day, ok_pings AS good, all_pings AS n FROM telemetry_rollups WHERE is_current
+      UNION ALL
+      SELECT 'B', provider_id, opened_at::DATE, coalesce(resolved_within_tat, false)::INT, 1 FROM complaints
+      WHERE is_current AND primary_class = 'SERVICE_ISSUE'),
+p AS (SELECT * FROM e WHERE track <> 'U' AND joined_on <= DATE '{as_of}' - 27),
+m AS (SELECT a.track, a.joined_on, r.provider_id, sum(n) FILTER (day < joined_on) AS size,
+             sum(good) FILTER (day < joined_on) / nullif(sum(n) FILTER (day < joined_on), 0) * 100 AS b,
+             sum(good) FILTER (day >= joined_on) / nullif(sum(n) FILTER (day >= joined_on), 0) * 100 AS a
+      FROM (SELECT DISTINCT track, joined_on FROM p) AS a
+      JOIN r ON r.track = a.track AND day BETWEEN joined_on - 28 AND joined_on + 27
+      WHERE provider_id IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, floor(round(b, 6) / 5) AS band, floor(log2(size)) AS digits FROM m WHERE a IS NOT NULL AND b IS NOT NULL)
+SELECT k.provider_id, k.track, k.joined_on, k.b, k.a, count(*), round(avg(o.a - o.b), 6), round(k.a - k.b - avg(o.a - o.b), 6)
+FROM k JOIN p USING (provider_id, track, joined_on)
+JOIN k AS o ON o.track = k.track AND o.joined_on = k.joined_on AND o.band = k.band AND o.digits = k.digits
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE lower(e.provider_id) = lower(o.provider_id) AND e.joined_on <= k.joined_on + 27)
+GROUP BY k.provider_id, k.track, k.joined_on, k.b, k.a
+"""
+
+TIME_TO_RESOLUTION_SQL = """
+WITH c AS (SELECT DISTINCT ON (complaint_id) * FROM complaints
+           WHERE is_current AND primary_class = 'SERVICE_ISSUE' AND opened_at < DATE '{as_of}' + 1 ORDER BY complaint_id, synced_at DESC),
+w AS (SELECT provider_id, coalesce(resolved_at < DATE '{as_of}' + 1, false) AS solved,
+             date_diff('microsecond', opened_at, CASE WHEN resolved_at < DATE '{as_of}' + 1 THEN resolved_at ELSE DATE '{as_of}' + 1 END) / 3.6e9 AS h FROM c),
+g AS (SELECT provider_id, h, count(*) AS n, count(*) FILTER (solved) AS d FROM w WHERE h >= 0 GROUP BY ALL),
+f AS (SELECT *, 1 - d / sum(n) OVER (PARTITION BY provider_id ORDER BY h DESC) AS f FROM g),
+s AS (SELECT *, CASE WHEN min(f) OVER u = 0 THEN 0 ELSE exp(sum(ln(CASE WHEN f = 0 THEN 1 ELSE f END)) OVER u) END AS s FROM f
+      WINDOW u AS (PARTITION BY provider_id ORDER BY h))
+SELECT provider_id, CAST(sum(n) AS BIGINT), CAST(sum(n - d) AS BIGINT), coalesce(min(s) FILTER (h <= 4), 1) * 100,
+       min(h) FILTER (round(s, 9) <= 0.5), min(h) FILTER (round(s, 9) <= 0.1)
+FROM s GROUP BY provider_id
+"""
