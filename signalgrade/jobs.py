@@ -3,12 +3,14 @@
 The business date defaults to the scheme's current run date and can be overridden with
 the session setting ``signalgrade.asOf`` (ISO date).  Jobs that write (publication,
 merges, streams) put their output under ``signalgrade.outputDir`` when set, else under
-the cluster's shared ``spark.checkpoint.dir``; every run takes a fresh sub-folder.
+the cluster's shared ``spark.checkpoint.dir``.  Every run takes a fresh sub-folder, except that
+streams and the complaint ledger go on in a fixed one under ``signalgrade.outputDir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,7 @@ from signalgrade.plans import approximate
 from signalgrade.policy import as_date
 from signalgrade.sources import snapshot_io
 from signalgrade.sources.tables import Tables
+from signalgrade.streaming import jobs as streams
 
 BUSINESS_DATE = dt.date(2026, 12, 20)        # business date of the current published run
 SCHEME_START = dt.date(2026, 8, 16)          # first full billing cycle of the scheme
@@ -41,6 +44,16 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/signalgrade/{job}/{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def resumable_root(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` goes on with ``source`` where its last run ended.
+
+    It is fixed when ``signalgrade.outputDir`` is set; otherwise every run starts afresh.
+    """
+    base = spark.conf.get("signalgrade.outputDir", None)
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/signalgrade/{job}/{name}" if base else output_root(spark, job)
+
+
 def published_root(spark: SparkSession) -> str:
     """Folder of the published snapshot: a fixed one when ``signalgrade.outputDir`` is set."""
     base = spark.conf.get("signalgrade.outputDir", None)
@@ -579,55 +592,35 @@ def approx_daily_active_devices(spark, source):
 
 def stream_telemetry_totals(spark, source):
     """Trailing-window ping totals per provider, kept by a stream."""
-    from signalgrade.streaming import jobs as streams
-    out = streams.telemetry_totals_stream(spark, source, output_root(spark, "stream_telemetry_totals"),
-                                          business_day(spark))
-    return spark.read.parquet(out)
+    root = resumable_root(spark, "stream_telemetry_totals", source)
+    return streams.telemetry_totals_stream(spark, source, root, business_day(spark))
 
 
 def stream_device_last_seen(spark, source):
     """First and last reporting date and counts per device, kept by a stream."""
-    from signalgrade.streaming import jobs as streams
-    return spark.read.parquet(streams.device_last_seen_stream(spark, source, output_root(spark, "stream_device_last_seen")))
+    return streams.device_last_seen_stream(spark, source, resumable_root(spark, "stream_device_last_seen", source))
 
 
 def stream_open_ticket_counts(spark, source):
     """Open service complaints per provider from the latest versions, kept by a stream."""
-    from signalgrade.streaming import jobs as streams
-    return spark.read.parquet(streams.open_ticket_counts_stream(spark, source, output_root(spark, "stream_open_ticket_counts")))
+    return streams.open_ticket_counts_stream(spark, source, resumable_root(spark, "stream_open_ticket_counts", source))
 
 
 def stream_request_attribution(spark, source):
     """Publish the snapshot, then stream the requests against the published records."""
-    from signalgrade.streaming import jobs as streams
     as_of = business_day(spark)
-    root = output_root(spark, "stream_request_attribution")
     t = Tables(spark, source)
     m = metrics.provider_metrics(t.metric_snapshots, t.telemetry_rollups, t.complaints, as_of)
     records = snapshot.records_without_lists(m)
-    path = snapshot_io.write_snapshot(records, lambda w: snapshot.snapshot_meta(m, w), f"{root}/snapshot",
+    path = snapshot_io.write_snapshot(records, lambda w: snapshot.snapshot_meta(m, w), output_root(spark, "attributed_snapshot"),
                                       f"{as_of:%Y%m%d}", document=False)
-    published = snapshot_io.read_snapshot(spark, path)
-    scores = scorecards.scorecard(published, as_of)
-    out = streams.request_attribution_stream(spark, source, root, scores, EVENT_PREFIX)
-    return spark.read.parquet(out)
+    scores = scorecards.scorecard(snapshot_io.read_snapshot(spark, path), as_of)
+    return streams.request_attribution_stream(spark, source, resumable_root(spark, "stream_request_attribution", source), scores, EVENT_PREFIX)
 
 
 def complaints_current_merge(spark, source):
-    """Apply the complaint versions in replication order, as three incremental batches
-    (synced before last month, during last month, this month), then replay them all."""
-    from signalgrade.plans import ledger
-    root = output_root(spark, "complaints_ledger")
-    rows = Tables(spark, source).complaints
-    this_month = business_day(spark).replace(day=1)
-    last_month = (this_month - dt.timedelta(days=1)).replace(day=1)
-    cuts = [dt.datetime.combine(d, dt.time()) for d in (last_month, this_month)]
-    synced = F.col("synced_at")
-    for batch in (synced < F.lit(cuts[0]), (synced >= F.lit(cuts[0])) & (synced < F.lit(cuts[1])),
-                  synced >= F.lit(cuts[1])):
-        ledger.apply_batch(spark, root, rows.where(batch))
-    ledger.apply_batch(spark, root, rows)
-    return ledger.current_complaints(ledger.read_ledger(spark, root))
+    """Upsert the complaint versions that arrived since the last run into the ledger."""
+    return streams.complaint_ledger_stream(spark, source, resumable_root(spark, "complaints_ledger", source))
 
 
 def scorecard_history(spark, source):

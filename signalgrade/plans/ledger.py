@@ -1,6 +1,6 @@
 """A current complaint ledger maintained by applying replicated versions as upserts.
 
-The ledger is a Parquet table stored as numbered versions ``<root>/v=<n>``.  Applying a
+The ledger is a Parquet table stored as numbered versions.  Applying a
 batch reads the newest complete version, keeps per complaint_id the version with the
 greatest ``synced_at`` over the ledger and the batch together, and writes version n+1.
 Replaying rows already applied changes nothing (the same version wins again), the order
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalgrade.operators.relational import first_per_key
+from signalgrade.sources.parts import complete_parts, write_part
+from signalgrade.sources.tables import SCHEMAS
 
 LEDGER_COLUMNS = ["complaint_id", "provider_id", "connection_id", "primary_class", "opened_at",
                   "resolved_at", "resolved_within_tat", "is_current", "synced_at"]
@@ -27,38 +29,27 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 def merge_versions(ledger: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select(*LEDGER_COLUMNS)
-    if ledger is not None:
-        rows = ledger.select(*LEDGER_COLUMNS).unionByName(rows)
-    return latest_versions(rows)
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete ledger version, or None for an empty ledger."""
+    return latest_versions(rows if ledger is None else ledger.select(*LEDGER_COLUMNS).unionByName(rows))
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of every complete version, by number."""
+    return {int(name.removeprefix("v")): path for name, path in complete_parts(spark, root).items()}
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete ledger version."""
     versions = _versions(spark, root)
-    return spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
+    if not versions:
+        return spark.createDataFrame([], SCHEMAS["complaints"]).select(*LEDGER_COLUMNS)
+    return spark.read.parquet(versions[max(versions)])
 
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     """Upsert ``batch`` into the ledger at ``root``; returns the new version number."""
-    versions = _versions(spark, root)
-    current = spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
-    nxt = (versions[-1] + 1) if versions else 0
-    merge_versions(current, batch).write.mode("overwrite").parquet(f"{root}/v={nxt}")
-    return nxt
+    number = max(_versions(spark, root), default=-1) + 1
+    write_part(merge_versions(read_ledger(spark, root), batch), root, f"v{number}")
+    return number
 
 
 def current_complaints(ledger: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ def test_telemetry_stream_in_batches_and_restart(spark):
     root = tempfile.mkdtemp(prefix="signalgrade-stream-")
     out = streams.telemetry_totals_stream(spark, src, root, AS_OF, max_files_per_trigger=1)
     want = jobs.telemetry_totals(spark, folder)
-    same(spark.read.parquet(out), want)
+    same(out, want)
     # A second run on the same checkpoint finds nothing new and must not count rows again.
-    streams.telemetry_totals_stream(spark, src, root, AS_OF, max_files_per_trigger=1)
-    same(spark.read.parquet(out), want)
+    out = streams.telemetry_totals_stream(spark, src, root, AS_OF, max_files_per_trigger=1)
+    same(out, want)
 
 
 def test_open_ticket_stream_with_versions_out_of_order(spark):
@@ -50,7 +50,7 @@ def test_open_ticket_stream_with_versions_out_of_order(spark):
                                                              "resolved_at"), "synced_at").alias("s")).select("s.*")
     want = latest.where("primary_class = 'SERVICE_ISSUE' AND resolved_at IS NULL").groupBy("provider_id") \
         .agg(F.count(F.lit(1)), F.min("opened_at"))
-    same(spark.read.parquet(out), want)
+    same(out, want)
 
 
 def test_device_stream_in_batches(spark):
@@ -59,7 +59,7 @@ def test_device_stream_in_batches(spark):
     root = tempfile.mkdtemp(prefix="signalgrade-stream-")
     out = streams.device_last_seen_stream(spark, src, root, max_files_per_trigger=1)
     p = spark.read.parquet(f"{folder}/device_pings.parquet")
-    same(spark.read.parquet(out), p.groupBy("partner_id", "device_id").agg(
+    same(out, p.groupBy("partner_id", "device_id").agg(
         F.min("reading_date"), F.max("reading_date"), F.count(F.lit(1)), F.count("optical_avg")))
 
 
@@ -76,6 +76,31 @@ def test_request_attribution_stream_drops_retries_across_batches(spark):
     root = tempfile.mkdtemp(prefix="signalgrade-stream-")
     out = streams.request_attribution_stream(spark, src, root, scores, max_files_per_trigger=1)
     want = jobs.attribute_requests(spark, folder)
-    same(spark.read.parquet(out), want)
-    streams.request_attribution_stream(spark, src, root, scores, max_files_per_trigger=1)
-    same(spark.read.parquet(out), want)
+    same(out, want)
+    out = streams.request_attribution_stream(spark, src, root, scores, max_files_per_trigger=1)
+    same(out, want)
+
+
+def test_jobs_resume_with_new_files_and_a_later_date(spark):
+    """Runs with new files in between equal one run over everything, on a later business date too."""
+    folder, base = data_dir("sf0.01"), tempfile.mkdtemp(prefix="signalgrade-resume-")
+    tables, keys = tempfile.mkdtemp(prefix="signalgrade-stream-in-"), {"telemetry_rollups": "synced_at", "complaints": "synced_at", "device_pings": "reading_date"}
+    halves = {name: spark.read.parquet(f"{folder}/{name}.parquet").withColumn("half", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(2)))
+              for name, key in keys.items()}
+    names = ["stream_telemetry_totals", "stream_open_ticket_counts", "stream_device_last_seen", "complaints_current_merge"]
+    spark.conf.set("signalgrade.outputDir", base)
+    try:
+        for half, day in ((0, "2026-12-18"), (1, "2026-12-20")):
+            spark.conf.set("signalgrade.asOf", day)
+            for name, rows in halves.items():
+                rows.where(F.col("half") == half).drop("half").write.mode("append").parquet(f"{tables}/{name}.parquet")
+            results = [getattr(jobs, name)(spark, tables) for name in names]
+            for name, got in zip(names, [getattr(jobs, name)(spark, tables) for name in names]):
+                same(got, results[names.index(name)])
+        spark.conf.unset("signalgrade.outputDir")
+        same(results[0], jobs.telemetry_totals(spark, folder))
+        for name, got in zip(names[1:], results[1:]):
+            same(got, getattr(jobs, name)(spark, folder))
+    finally:
+        spark.conf.unset("signalgrade.outputDir")
+        spark.conf.unset("signalgrade.asOf")
