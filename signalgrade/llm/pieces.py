@@ -11,25 +11,47 @@ of finite weight is left at every position: the encoding.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalgrade.llm.text import blocks
+from signalgrade.llm.text import blocks, span_hashes, utf8
 from signalgrade.llm.workers import workers
 
 MARK = "▁"
 INFINITE = float("inf")
-CACHED_RUNS = 400_000
-_LETTERS = "A-Za-zÀ-ɏ"
-#: Ways to cut a text into runs, the shortest runs first; the last one cuts nothing.
-RUNS = (rf"[\n\r\t]|{MARK}*[{_LETTERS}]+|{MARK}*[^{MARK}\n\r\t{_LETTERS}]+|{MARK}+",
-        rf"[\n\r\t]|{MARK}*[^{MARK}\n\r\t]+|{MARK}+", rf"{MARK}*[^{MARK}]+|{MARK}+", r"(?s).+")
-CACHED_LENGTH = 48
+#: Ids and runs that a worker remembers between texts, at most.
+CACHED_IDS = 4_000_000
+CACHED_RUNS = 300_000
+#: Kinds of characters between which texts are cut into runs.
+SPACE, CONTROL, LETTER, OTHER = range(4)
+_KINDS = np.full(256, OTHER, np.uint8)
+_KINDS[0x20] = SPACE
+_KINDS[[0x09, 0x0A, 0x0D]] = CONTROL
+# The Latin letters from U+00C0 to U+024F begin with the bytes C3 to C9.
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)]] = LETTER
+#: What counts as what, from short runs to whole texts; the first that cuts no piece is used.
+CUTS = ((SPACE, CONTROL, LETTER, OTHER), (SPACE, CONTROL, OTHER, OTHER), (SPACE, OTHER, OTHER, OTHER), (OTHER,) * 4)
+
+
+def cut_runs(data: np.ndarray, ends: np.ndarray, cut: tuple[int, ...]) -> np.ndarray:
+    """First byte of every run in texts whose bytes end at ``ends``.
+
+    Spaces belong to the run of letters or other characters after them; control characters stand alone.
+    """
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    kind = _KINDS[data[first]]
+    wide = np.flatnonzero(data[first] == 0xC9)
+    kind[wide[data[first[wide] + 1] >= 0x90]] = OTHER
+    kind = np.array(cut, np.uint8)[kind]
+    before = np.concatenate(([CONTROL], kind[:-1])).astype(np.uint8)
+    starts = (kind == CONTROL) | (kind != before) & (before != SPACE)
+    starts[np.searchsorted(first, ends[:-1][ends[:-1] < ends[1:]])] = True
+    return first[starts]
 
 
 @dataclass
@@ -42,24 +64,33 @@ class PieceTransducer:
     built_right: dict[str, tuple]
     byte_ids: tuple[int, ...]
     unknown: int
-    spelled: list[bytes]
+    spelled: pa.Array
     prefix: bool
     squeeze: bool
     _prefixes: dict = field(default_factory=dict, repr=False)
     _weights: dict = field(default_factory=dict, repr=False)
-    _paths: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         for piece in self.arcs:
             self._prefixes.update((piece[:i], -1) for i in range(1, len(piece)) if piece[:i] not in self._prefixes)
             self._prefixes[piece] = self.arcs[piece]
         #: Cuts texts where no piece reaches across, so each run has its own shortest path.
-        self._runs = next(r for r in map(re.compile, RUNS) if all(len(r.findall(p)) == 1 for p in self.arcs))
-
-    def normalise(self, text: str) -> str:
+        data, ends = utf8(pa.array([p.replace(MARK, " ") for p in self.arcs], pa.string()))
+        self._cut = next(c for c in CUTS if len(cut_runs(data, ends, c)) == np.count_nonzero(np.diff(ends)))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known runs: their numbers by hash, and their ids one after another."""
+        self._numbers: dict[int, int] = {}
+        self._ids, self._ends = np.zeros(1 << 16, np.int32), np.zeros(CACHED_RUNS + 1, np.int64)
+        self._weights.clear()
+
+    def normalise(self, texts: pa.Array) -> pa.Array:
+        """Texts as the model sees them, but with plain spaces for the visible marks."""
+        texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
         if self.squeeze:
-            text = re.sub(" +", " ", text.strip(" "))
-        return (MARK if self.prefix and text else "") + text.replace(" ", MARK)
+            texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), " +", " ")
+        return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")) if self.prefix else texts
 
     def weight(self, left: str, right: str) -> float:
         """Weight of the arc ``right`` after the arc ``left``: 0 or infinite.
@@ -109,24 +140,54 @@ class PieceTransducer:
             end = start
         return ids[::-1]
 
-    def _new_path(self, run: str) -> bytes:
-        path = np.array(self.shortest_path(run), np.int32).tobytes()
-        if len(run) <= CACHED_LENGTH:
-            if len(self._paths) >= CACHED_RUNS:
-                self._paths.clear()
-                self._weights.clear()
-            self._paths[run] = path
-        return path
+    def _learn(self, number: int, ids: list[int]) -> None:
+        start = self._ends[number]
+        stop = start + len(ids)
+        if stop > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * stop)
+        self._ids[start:stop] = ids
+        self._ends[number + 1] = stop
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text."""
-        known = self._paths.get
-        return np.frombuffer(b"".join([known(run) or self._new_path(run)
-                                       for run in self._runs.findall(self.normalise(text))]), np.int32)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a block of texts, one after another, and where each text's ids end.
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+        Each distinct run is looked up once, whatever the number of its occurrences.
+        """
+        data, ends = utf8(self.normalise(texts))
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+        first = cut_runs(data, ends, self._cut)
+        stop = np.append(first[1:], len(data))
+        hashes, at, run = np.unique(span_hashes(data, first, stop), return_index=True, return_inverse=True)
+        if len(self._numbers) + len(hashes) > CACHED_RUNS or self._ends[len(self._numbers)] > CACHED_IDS:
+            self._forget()
+            self._ends = np.zeros(max(CACHED_RUNS, len(hashes)) + 1, np.int64)
+        numbers, content = np.empty(len(hashes), np.int64), data.tobytes()
+        for i, (key, a, b) in enumerate(zip(hashes.tolist(), first[at].tolist(), stop[at].tolist())):
+            number = self._numbers.get(key)
+            if number is None:
+                number = self._numbers[key] = len(self._numbers)
+                self._learn(number, self.shortest_path(content[a:b].decode("utf-8", "surrogatepass").replace(" ", MARK)))
+            numbers[i] = number
+        number = numbers[run]
+        size = self._ends[number + 1] - self._ends[number]
+        until = np.cumsum(size)
+        ids = self._ids[np.repeat(self._ends[number] - until + size, size) + np.arange(until[-1])]
+        return ids, np.append(0, until)[np.searchsorted(first, ends)]
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Texts that runs of ids spell; ``ends`` tells where each text's ids end."""
+        spelled = self.spelled.take(pa.array(ids))
+        _, offsets, data = spelled.buffers()
+        places = np.frombuffer(offsets, np.int64)[spelled.offset:spelled.offset + len(spelled) + 1] if len(spelled) else np.zeros(1, np.int64)
+        joined = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(places[ends].copy()), data])
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:  # bytes that form no character
+            texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.large_string())
+        if self.prefix:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        return texts.cast(pa.string())
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> tuple[str, str] | None:
@@ -176,14 +237,14 @@ def compile_pieces(model: bytes) -> PieceTransducer:
             spelled.append(bytes([int(piece.piece[1:-1], 16)]))
         elif piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
             arcs[piece.piece], scores[piece.piece] = i, piece.score
-            spelled.append(piece.piece.encode())
+            spelled.append(piece.piece.replace(MARK, " ").encode())
         else:
             unknown = i if piece.type == kinds.UNKNOWN else unknown
             spelled.append(proto.trainer_spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
     ranks = {piece: i for i, piece in enumerate(sorted(scores, key=lambda p: -scores[p]))}
     reached = {p: i for p, i in arcs.items() if len(p) == 1 or _merges(p, ranks)}
     return PieceTransducer(reached, ranks, *_edges(reached, ranks), tuple(byte_ids[b] for b in range(256)) if len(byte_ids) == 256 else (),
-                           unknown, spelled, rules.add_dummy_prefix, rules.remove_extra_whitespaces)
+                           unknown, pa.array(spelled, pa.large_binary()), rules.add_dummy_prefix, rules.remove_extra_whitespaces)
 
 
 def read_pieces(spark: SparkSession, path: str) -> PieceTransducer:
@@ -195,9 +256,8 @@ def read_pieces(spark: SparkSession, path: str) -> PieceTransducer:
         return compile_pieces(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def _id_lists(paths: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, paths)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(paths), pa.int32()))
+def _id_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
 
 def encode_pieces(df: DataFrame, pieces: PieceTransducer, text: str = "text") -> Column:
@@ -206,7 +266,7 @@ def encode_pieces(df: DataFrame, pieces: PieceTransducer, text: str = "text") ->
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        out = [_id_lists([shared.value.encode(value.as_py() or "") for value in part]) for part in blocks(texts)]
+        out = [_id_lists(*shared.value.encode(part)) for part in blocks(texts)]
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     return encode(F.col(text).cast("string"))
@@ -224,9 +284,8 @@ def encode_and_decode(df: DataFrame, pieces: PieceTransducer, text: str = "text"
     def convert(texts: pa.Array) -> pa.Array:
         out = []
         for part in blocks(texts):
-            paths = [shared.value.encode(value.as_py() or "") for value in part]
-            decoded = pa.array([shared.value.decode(path.tolist()) for path in paths], pa.string())
-            out.append(pa.StructArray.from_arrays([_id_lists(paths), decoded], fields=list(kind)))
+            encoded = shared.value.encode(part)
+            out.append(pa.StructArray.from_arrays([_id_lists(*encoded), shared.value.decode(*encoded)], fields=list(kind)))
         return pa.concat_arrays(out) if out else pa.array([], kind)
 
     return convert(F.col(text).cast("string"))
@@ -238,6 +297,7 @@ def decode_pieces(df: DataFrame, pieces: PieceTransducer, ids: str | Column = "i
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        return shared.value.decode(pc.list_flatten(lists).to_numpy(zero_copy_only=False), np.append(0, np.cumsum(sizes)))
 
     return decode(ids)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signalgrade.llm.expressions import bound
+
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6)
 ACCESS = (r"AKIA[A-Z0-9]{16,}", 0, 20)
 HEX = (r"[0-9a-f]{24,}", 0, 24)
@@ -30,7 +32,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CLASSES = (CharacterClass("hex_entropy", "0123456789abcdefABCDEF", 3.2),
            CharacterClass("base64_entropy", _UPPER + _UPPER.lower() + "0123456789+/_-", 3.9))
 #: Strings that look random to no one: words in letters only, numbers, repeated separators, UUIDs, samples.
-ALLOWED = (r"^[A-Z]?[a-z]+$", r"^[A-Z]+$", r"^[0-9]+$", r"^[A-Za-z]+([+/_-]+[A-Za-z]*)+$", r"(?i)example|sample|xxxx|0{8}",
+ALLOWED = (r"^[A-Z]?[a-z]+$", r"^[A-Z]+$", r"^[0-9]+$", r"^[A-Za-z]++[+/_-][A-Za-z+/_-]*+$", r"(?i)example|sample|xxxx|0{8}",
            r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$")
 WINDOW = 20
 
@@ -67,27 +69,30 @@ def highest_entropy(candidate: Column, symbols: str, window: int = WINDOW) -> Co
     def weight(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
 
-    def place(at: Column) -> Column:
-        return F.when((at >= 1), F.instr(F.lit(symbols), F.substring(candidate, at, F.lit(1)))).otherwise(F.lit(-1))
-
     def count(counts: Column, at: Column) -> Column:
         return F.coalesce(F.get(counts, at), F.lit(0))
 
     def change(state: Column, at: Column, by: int) -> Column:
         old = count(state["counts"], at)
         return F.struct(F.transform(state["counts"], lambda c, i: F.when(i == at, c + by).otherwise(c)).alias("counts"),
-                        (state["sum"] + F.when(at >= 0, weight(old + by) - weight(old)).otherwise(F.lit(0.0))).alias("sum"),
+                        (state["sum"] + weight(old + by) - weight(old)).alias("sum"),
                         state["least"].alias("least"))
 
-    def step(state: Column, at: Column) -> Column:
-        moved = F.get(F.transform(F.array(change(state, place(at), 1)), lambda s: change(s, place(at - window), -1)), F.lit(0))
-        return F.get(F.transform(F.array(moved), lambda s: F.struct(
+    def step(state: Column, move: Column) -> Column:
+        moved = bound(change(state, move["new"], 1), lambda s: F.when(move["old"] >= 0, change(s, move["old"], -1)).otherwise(s))
+        return bound(moved, lambda s: F.struct(
             s["counts"].alias("counts"), s["sum"].alias("sum"),
-            F.when(at >= window, F.least(s["least"], s["sum"])).otherwise(s["least"]).alias("least"))), F.lit(0))
+            F.when(move["full"], F.least(s["least"], s["sum"])).otherwise(s["least"]).alias("least")))
+
+    def moves(places: Column) -> Column:
+        """The symbol that each step takes in, the one that it leaves behind, and whether the window is full."""
+        return F.transform(places, lambda place, i: F.struct(
+            place.alias("new"), F.coalesce(F.get(places, i - window), F.lit(-1)).alias("old"), (i >= window - 1).alias("full")))
 
     begin = F.struct(F.array_repeat(F.lit(0), len(symbols) + 1).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(candidate), F.lit(1))), begin, step)["least"]
+    places = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(symbols), char))
+    least = F.aggregate(bound(places, moves), begin, step)["least"]
     return F.when(F.length(candidate) >= window, F.log2(F.lit(float(window))) - least / window).otherwise(F.lit(0.0))
 
 
@@ -106,7 +111,7 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED, window: int = W
                   for i, kind in enumerate(CLASSES, len(FORMATS))]
         return F.array_sort(F.concat(known, *random))
 
-    return F.get(F.transform(F.array(known), added), F.lit(0))
+    return bound(known, added)
 
 
 def _labelled(found: Column, rank: int, kind: str) -> Column:
