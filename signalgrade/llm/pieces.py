@@ -11,7 +11,9 @@ of finite weight is left at every position: the encoding.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,14 @@ from signalgrade.llm.workers import workers
 
 MARK = "▁"
 INFINITE = float("inf")
-#: Ids and runs that a worker remembers between texts, at most.
-CACHED_IDS = 4_000_000
-CACHED_RUNS = 300_000
+#: Runs and pairs of pieces that a worker remembers between texts, at most: some 50 MB.
+CACHED_RUNS = 1_000_000
+CACHED_PAIRS = 250_000
 #: Kinds of characters between which texts are cut into runs.
 SPACE, CONTROL, LETTER, OTHER = range(4)
 _KINDS = np.full(256, OTHER, np.uint8)
 _KINDS[0x20] = SPACE
-_KINDS[[0x09, 0x0A, 0x0D]] = CONTROL
+_KINDS[[0x09, 0x0A]] = CONTROL
 # The Latin letters from U+00C0 to U+024F begin with the bytes C3 to C9.
 _KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)]] = LETTER
 #: What counts as what, from short runs to whole texts; the first that cuts no piece is used.
@@ -67,23 +69,22 @@ class PieceTransducer:
     spelled: pa.Array
     prefix: bool
     squeeze: bool
-    _prefixes: dict = field(default_factory=dict, repr=False)
+    _suffixes: dict = field(default_factory=dict, repr=False)
     _weights: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         for piece in self.arcs:
-            self._prefixes.update((piece[:i], -1) for i in range(1, len(piece)) if piece[:i] not in self._prefixes)
-            self._prefixes[piece] = self.arcs[piece]
+            self._suffixes.update((piece[i:], -1) for i in range(1, len(piece)) if piece[i:] not in self._suffixes)
+            self._suffixes[piece] = self.arcs[piece]
         #: Cuts texts where no piece reaches across, so each run has its own shortest path.
         data, ends = utf8(pa.array([p.replace(MARK, " ") for p in self.arcs], pa.string()))
         self._cut = next(c for c in CUTS if len(cut_runs(data, ends, c)) == np.count_nonzero(np.diff(ends)))
         self._forget()
 
     def _forget(self) -> None:
-        """Start with no known runs: their numbers by hash, and their ids one after another."""
-        self._numbers: dict[int, int] = {}
-        self._ids, self._ends = np.zeros(1 << 16, np.int32), np.zeros(CACHED_RUNS + 1, np.int64)
-        self._weights.clear()
+        """Start with no known runs: their hashes in order, the number of each, and their ids by number."""
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """Texts as the model sees them, but with plain spaces for the visible marks."""
@@ -106,47 +107,76 @@ class PieceTransducer:
                     return INFINITE
         return 0.0
 
-    def shortest_path(self, run: str) -> list[int]:
-        """Ids along the path of least weight through one run."""
-        size, arcs, known = len(run), self._prefixes, self._weights
-        last, since = [-1] * (size + 1), [0] * (size + 1)
-        for start in range(size):
-            before, end = last[start], start + 1
-            arc = arcs.get(run[start:end])
-            while arc is not None:
-                if arc >= 0 and last[end] < 0:
-                    weight = 0.0
-                    if before >= 0 and before != self.unknown:
-                        weight = known.get((before << 32) + arc)
-                        if weight is None:
-                            weight = self.weight(run[since[start]:start], run[start:end])
-                            known[(before << 32) + arc] = weight
-                    if weight == 0.0:
-                        last[end], since[end] = arc, start
-                if end == size:
+    def shortest_paths(self, runs: list[str]) -> Iterator[list[int]]:
+        """Ids along the path of least weight through each run.
+
+        The path to a position depends on nothing after it, so a run takes over what it shares
+        with the beginning of the one before.  Sorted runs share most.
+        """
+        arcs, known, unknown = self._suffixes, self._weights, self.unknown
+        before, last, since = "", [-1], [0]  # for each position, the arc that ends there and its start
+        for run in runs:
+            same = 0
+            for a, b in zip(before, run):
+                if a != b:
                     break
-                end += 1
+                same += 1
+            before = run
+            del last[same + 1:], since[same + 1:]
+            for end in range(same + 1, len(run) + 1):
+                start, found, origin = end - 1, -1, end - 1
                 arc = arcs.get(run[start:end])
-            if last[start + 1] < 0 and run[start] not in self.arcs:
-                last[start + 1], since[start + 1] = self.unknown, start
-        ids: list[int] = []
-        end = size
-        while end:
-            start = since[end]
-            if last[end] == self.unknown and self.byte_ids:
-                ids.extend(self.byte_ids[b] for b in reversed(run[start:end].encode("utf-8", "surrogatepass")))
-            else:
-                ids.append(last[end])
-            end = start
-        return ids[::-1]
-
-    def _learn(self, number: int, ids: list[int]) -> None:
-        start = self._ends[number]
-        stop = start + len(ids)
-        if stop > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * stop)
-        self._ids[start:stop] = ids
-        self._ends[number + 1] = stop
+                if arc is None:
+                    found = unknown
+                while arc is not None:
+                    if arc >= 0:
+                        left = last[start]
+                        weight = 0.0
+                        if left >= 0 and left != unknown:
+                            weight = known.get((left << 32) + arc)
+                            if weight is None:
+                                weight = known[(left << 32) + arc] = self.weight(run[since[start]:start], run[start:end])
+                        if weight == 0.0:
+                            found, origin = arc, start
+                            break
+                    if not start:
+                        break
+                    start -= 1
+                    arc = arcs.get(run[start:end])
+                last.append(found)
+                since.append(origin)
+            ids, end = [], len(run)
+            while end:
+                start = since[end]
+                if last[end] == unknown and self.byte_ids:
+                    ids.extend(self.byte_ids[b] for b in reversed(run[start:end].encode("utf-8", "surrogatepass")))
+                else:
+                    ids.append(last[end])
+                end = start
+            yield ids[::-1]
+
+    def _learn(self, hashes: np.ndarray, runs: list[str]) -> None:
+        """Remember the ids of new runs."""
+        if len(self._hashes) + len(runs) > CACHED_RUNS:
+            self._forget()
+        if len(self._weights) > CACHED_PAIRS:
+            self._weights.clear()
+        order = sorted(range(len(runs)), key=runs.__getitem__)
+        paths = list(self.shortest_paths([runs[i] for i in order]))
+        numbers = np.arange(len(runs)) + len(self._hashes)
+        place = np.searchsorted(self._hashes, hashes[order])
+        self._hashes, self._numbers = np.insert(self._hashes, place, hashes[order]), np.insert(self._numbers, place, numbers)
+        sort = np.argsort(self._hashes, kind="stable")
+        self._hashes, self._numbers = self._hashes[sort], self._numbers[sort]
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(paths), np.int32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(p) for p in paths])])
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of runs by hash, and which of them are known."""
+        at = np.searchsorted(self._hashes, hashes)
+        at[at == len(self._hashes)] = 0
+        known = self._hashes[at] == hashes if len(self._hashes) else np.zeros(len(hashes), bool)
+        return (self._numbers[at] if len(self._hashes) else at), known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block of texts, one after another, and where each text's ids end.
@@ -159,16 +189,14 @@ class PieceTransducer:
         first = cut_runs(data, ends, self._cut)
         stop = np.append(first[1:], len(data))
         hashes, at, run = np.unique(span_hashes(data, first, stop), return_index=True, return_inverse=True)
-        if len(self._numbers) + len(hashes) > CACHED_RUNS or self._ends[len(self._numbers)] > CACHED_IDS:
-            self._forget()
-            self._ends = np.zeros(max(CACHED_RUNS, len(hashes)) + 1, np.int64)
-        numbers, content = np.empty(len(hashes), np.int64), data.tobytes()
-        for i, (key, a, b) in enumerate(zip(hashes.tolist(), first[at].tolist(), stop[at].tolist())):
-            number = self._numbers.get(key)
-            if number is None:
-                number = self._numbers[key] = len(self._numbers)
-                self._learn(number, self.shortest_path(content[a:b].decode("utf-8", "surrogatepass").replace(" ", MARK)))
-            numbers[i] = number
+        numbers, known = self._find(hashes)
+        if not known.all():
+            if len(self._hashes) + np.count_nonzero(~known) > CACHED_RUNS:
+                known[:] = False  # all runs of this block are learned anew
+            content, new = data.tobytes(), at[~known]
+            self._learn(hashes[~known], [content[a:b].decode("utf-8", "surrogatepass").replace(" ", MARK)
+                                         for a, b in zip(first[new].tolist(), stop[new].tolist())])
+            numbers, _ = self._find(hashes)
         number = numbers[run]
         size = self._ends[number + 1] - self._ends[number]
         until = np.cumsum(size)
