@@ -11,19 +11,19 @@ Everything runs as DataFrame expressions; texts are only shuffled once, at the e
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalgrade.operators.components import connected_components
+from signalgrade.llm.expressions import bound
 from signalgrade.llm.joins import sized
 from signalgrade.operators.relational import materialize
 
 MAX_EDITS = 2
 MIN_CHARS = 30
-#: Letters that are counted to tell pairs with many edits apart before they are verified.
-COUNTED = "etaoinshrdlu"
+#: Letters that are counted to tell pairs with many edits apart before they are verified, and
+#: bits for each count: few letters for all lines, all letters for those in crowded groups.
+FREQUENT, ALL = ("etaoin", 5), ("abcdefghijklmnopqrstuvwxyz", 2)
 _BLOCK = 32
 
 
@@ -45,29 +45,25 @@ def _segment_keys(line: Column, size: Column, edits: int, probe: bool) -> Column
     return F.array(*keys)
 
 
-def _letter_counts(line: Column) -> Column:
-    """Counts of frequent letters modulo 32, five bits each, in one long."""
-    packed = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
+def _letter_counts(line: Column, letters: str, bits: int) -> Column:
+    """Counts of ``letters``, the lowest ``bits`` of each, in one integer."""
+    kind = "int" if len(letters) * bits < 32 else "long"
+    packed = F.lit(0).cast(kind)
+    for i, letter in enumerate(letters):
         count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = packed.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(31)), 5 * i))
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit((1 << bits) - 1)).cast(kind), bits * i))
     return packed
 
 
-def _letters_apart(a: Column, b: Column) -> Column:
+def _letters_apart(a: Column, b: Column, letters: str, bits: int) -> Column:
     """Least number of letters in which two lines with these counts differ."""
-    apart = F.lit(0).cast("long")
-    for i in range(len(COUNTED)):
-        more = (F.shiftright(a, 5 * i) - F.shiftright(b, 5 * i)).bitwiseAND(F.lit(31))
-        apart += F.least(more, F.lit(32) - more)
+    apart, whole = F.lit(0), 1 << bits
+    for i in range(len(letters)):
+        more = (F.shiftright(a, bits * i) - F.shiftright(b, bits * i)).bitwiseAND(F.lit(whole - 1))
+        apart += F.least(more, F.lit(whole) - more)
     return apart
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body refers to it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """True when ``a`` turns into ``b`` with at most ``edits`` inserted, deleted or replaced characters.
 
@@ -95,7 +91,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                     hit = F.get(chars["b"], at + (d - edits)) == char
                     same = same.bitwiseOR(F.when(hit, F.lit(1 << d)).otherwise(F.lit(0)))
                 return same
-            after = _with(_with(F.get(chars["a"], at), agreeing), lambda same: moved(state, same))
+            after = bound(bound(F.get(chars["a"], at), agreeing), lambda same: moved(state, same))
             return F.when(state[edits] == 0, state).otherwise(after)
 
         begin = F.array(*[F.lit(((1 << e + 1) - 1) << edits) for e in range(edits + 1)])
@@ -107,7 +103,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     equal = F.aggregate(blocks, F.lit(0), lambda done, i: F.when(
         (done == i * _BLOCK) & (done + _BLOCK < F.length(a))
         & (F.substring(a, done + 1, F.lit(_BLOCK)) == F.substring(b, done + 1, F.lit(_BLOCK))), done + _BLOCK).otherwise(done))
-    last = _with(equal, lambda done: _with(F.struct(
+    last = bound(equal, lambda done: bound(F.struct(
         F.split(F.substring(a, done + 1, F.length(a)), "").alias("a"), F.split(F.substring(b, done + 1, F.length(b)), "").alias("b"),
         (F.length(a) - done).alias("n")), last_state))
     last = F.when(F.length(a) > 0, last).otherwise(F.lit(((1 << edits + 1) - 1) << edits))
@@ -124,22 +120,39 @@ def _lines(df: DataFrame, key: str, text: str, min_chars: int = 1) -> DataFrame:
 
 def near_line_links(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
                     min_chars: int = MIN_CHARS) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines, by hash, that lie within ``edits`` edits."""
+    """Links ``a``, ``b`` between different lines, by hash, that lie within ``edits`` edits.
+
+    They connect all lines that any such links would connect, but not every close pair has its own:
+    lines that share a segment are first compared with the smallest of them.  Those that are still
+    not connected are then compared with each other where they meet, first by all their letters,
+    so that no list of pairs is made of a group of similar lines.
+    """
     # Counted before the shuffle that both sides of the join read, so once per line.
     counted = (_lines(df, key, text, min_chars)
-               .select("id", "line", F.length("line").alias("size"), _letter_counts(F.col("line")).alias("letters")).distinct())
-    probes, offers = (counted.select(F.col("id").alias(name), F.col("letters").alias(f"{name}_letters"),
-                                       F.explode(_segment_keys(F.col("line"), F.col("size"), edits, probe)).alias("key"))
+               .select("id", "line", F.length("line").alias("size"), _letter_counts(F.col("line"), *FREQUENT).alias("letters")).distinct())
+    probes, offers = (counted.select(F.struct("id", "letters").alias(name), F.explode(_segment_keys(F.col("line"), F.col("size"), edits, probe)).alias("key"))
                       for name, probe in (("a", True), ("b", False)))
-    similar = (F.col("a") != F.col("b")) & (_letters_apart(F.col("a_letters"), F.col("b_letters")) <= 2 * edits)
-    met = probes.join(offers, (probes["key"] == offers["key"]) & similar)
-    pairs = materialize(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = sized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = _lines(df, key, text, min_chars).select("id", "line").join(wanted, "id", "left_semi")
-    texts = materialize(texts.distinct())
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("a_line")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("b_line")), "b"))
-    return both.repartition("a", "b").where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
+    first = offers.groupBy("key").agg(F.min("b").alias("b"), F.count("*").alias("n"))
+    similar = (F.col("a.id") != F.col("b.id")) & (_letters_apart(F.col("a.letters"), F.col("b.letters"), *FREQUENT) <= 2 * edits)
+    met = probes.join(first, (probes["key"] == first["key"]) & (similar | (F.col("n") > 1)))
+    met = materialize(met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), (F.col("n") > 1).alias("crowded"), similar.alias("similar")).distinct())
+
+    ids = met.select(F.explode(F.when(F.col("similar"), F.array("a", "b")).otherwise(F.array("a"))).alias("id")).distinct()
+    texts = materialize(_lines(df, key, text, min_chars).select("id", "line").join(sized(ids), "id", "left_semi").distinct())
+    pairs = met.where("similar").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("a_line")), "a")
+             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("b_line")), "b"))
+    links = materialize(pairs.repartition("a", "b").where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b"))
+
+    crowded = texts.join(met.where("crowded").select(F.col("a").alias("id")).distinct(), "id", "left_semi")
+    crowded = crowded.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
+        "id", "line", F.coalesce("component", "id").alias("group"), _letter_counts(F.col("line"), *ALL).alias("letters"))
+    crowded = materialize(crowded)
+    left, right = (crowded.select(F.struct(*crowded.columns).alias(name), F.explode(_segment_keys(F.col("line"), F.length("line"), edits, probe)).alias("key"))
+                   for name, probe in (("a", True), ("b", False)))
+    apart = (F.col("a.group") != F.col("b.group")) & (_letters_apart(F.col("a.letters"), F.col("b.letters"), *ALL) <= 2 * edits)
+    late = left.join(right, (left["key"] == right["key"]) & apart & within_edits(F.col("a.line"), F.col("b.line"), edits))
+    return links.union(late.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
 
 def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
@@ -151,7 +164,8 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     through others form one class, of which the first by document key and position is kept.
     Adds nothing to and removes no row of ``df``: it gets the shortened ``text`` and the new
     columns ``n_lines`` and ``removed_lines`` (positions from 0).  Null texts stay null with 0
-    lines, rows with a null key stay as they are, and rows that share a key count as one text.
+    lines, and rows with a null key stay as they are.  Rows that share a key are cut each by their
+    own lines; the first of their equal lines at one position stay in all of them.
     """
     found = materialize(_lines(df, key, text).select("id", "doc", "at"))
     firsts = found.groupBy("id").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
@@ -160,12 +174,15 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     firsts = materialize(firsts.select("id", "first", "component"))
     leaders = firsts.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first").alias("leader"))
     kept = firsts.join(leaders, "component", "left").select("id", F.coalesce("leader", "first").alias("kept"))
+    # Rows that share a key have different lines at the same position, so the line's hash counts too.
     removed = (found.join(kept, "id").where(F.struct("doc", "at") != F.col("kept"))
-               .groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_set("at")).alias("_removed")))
+               .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("at", "id")).alias("_removed")))
     lines = F.split(F.col(text).cast("string"), "\n")
-    stay = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_removed", i)), "\n")
+    gone = F.array_compact(F.transform(lines, lambda line, i: F.when(F.array_contains(
+        "_removed", F.struct(i.alias("at"), F.xxhash64(line).alias("id"))), i)))
+    stay = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_removed", F.struct(i.alias("at"), F.xxhash64(line).alias("id")))), "\n")
     joined = df.join(sized(removed), df[key] == F.col("_doc"), "left")
     return joined.withColumns({
         "n_lines": F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)),
-        "removed_lines": F.coalesce("_removed", F.array().cast("array<int>")),
+        "removed_lines": F.when(F.col("_removed").isNull() | F.col(text).isNull(), F.array().cast("array<int>")).otherwise(gone),
         text: F.when(F.col("_removed").isNull(), F.col(text)).otherwise(stay)}).drop("_doc", "_removed")

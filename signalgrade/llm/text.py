@@ -54,6 +54,8 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
         yield column.slice(start, stop - start)
         start = stop
+    # A worker lives on after its task: give back what the blocks took.
+    pa.default_memory_pool().release_unused()
 
 
 def _power(base: np.uint64, n: int) -> np.ndarray:

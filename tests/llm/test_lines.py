@@ -45,11 +45,28 @@ def test_links_equal_all_close_pairs(spark, edits):
     lines = sorted(x for x in lines if len(x) >= 10)
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id int, text string")
     ids = {r.h: r.text for r in df.select("text", F.xxhash64("text").alias("h")).collect()}
-    got = {frozenset((ids[r.a], ids[r.b])) for r in near_line_links(df, edits=edits, min_chars=10).collect()}
+    links = near_line_links(df, edits=edits, min_chars=10)
+    got = {frozenset((ids[r.a], ids[r.b])) for r in links.collect()}
     other = df.select(F.col("text").alias("other"))
     close = df.join(other, (F.col("text") < F.col("other")) & (F.levenshtein("text", "other") <= edits))
-    assert got == {frozenset((r.text, r.other)) for r in close.collect()}
-    assert got
+    want = {frozenset((r.text, r.other)) for r in close.collect()}
+    assert got and got <= want and groups(got) == groups(want)
+
+
+def groups(links):
+    """Sets of lines that links connect, by a plain merge."""
+    found = {}
+    for a, b in links:
+        joined = found.get(a, {a}) | found.get(b, {b})
+        found |= dict.fromkeys(joined, joined)
+    return {frozenset(g) for g in found.values()}
+
+
+def test_texts_that_share_a_key_lose_their_own_repeats_only(spark):
+    rows = [(1, "first\nrepeated line"), (2, "other\nrepeated line"), (2, "another\nkept by the second"), (3, "twice\nthe same"), (3, "twice\nthe same")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in got.collect()) == [
+        (1, rows[0][1], []), (2, "another\nkept by the second", []), (2, "other", [1]), (3, rows[3][1], []), (3, rows[3][1], [])]
 
 
 def test_first_line_of_a_class_stays(spark):

@@ -29,3 +29,16 @@ def test_documents_stay_when_none_has_a_language(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang for r in corpus_pipeline.language(spark, docs, "").collect()}
     assert got == {1: "und", 5: "und"}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
+def test_repeated_rows_shared_ids_and_an_empty_table(spark, tmp_path):
+    one, two, three = ("kara lovel miten surra padorn stika " * 3, "tendor mivel lopan kasti surdor tenra " * 3, "velka pasur dorlo nmi stiten rakar " * 3)
+    docs = [(1, one), (1, one), (2, two), (2, three), (None, "rare words without any id"), (3, one)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    table = spark.createDataFrame([(i, t, "xx", None, len(t)) for i, t in docs], schema)
+    kept = corpus_pipeline.near_duplicates(spark, table, "")
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == [(0, docs[4][1]), (1, one), (2, two), (2, three)]
+    table.where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, one)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
