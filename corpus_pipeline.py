@@ -1,8 +1,9 @@
 """From raw documents to token ids: five stages over a corpus, each written before the next.
 
-Every stage takes the documents that the one before kept.  Null and empty texts, repeated rows
-and an empty table pass through the stages without special cases: the first stage drops texts
-without a letter, and rows without an id are kept by the stages that compare documents.
+Every stage takes the documents that the one before kept.  The first drops null and empty texts and
+others without a letter.  Of repeated rows one is left, as of other copies; different texts that share
+an id are different documents.  Rows without an id are compared like any others.  An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalgrade.llm.decontaminate import benchmark_matches
-from signalgrade.llm.joins import drop_keys
+from signalgrade.llm.joins import drop_keys, sized
 from signalgrade.llm.language import UNKNOWN, identify_language, train_language_model
 from signalgrade.llm.lines import remove_repeated_lines
 from signalgrade.llm.queries import encoded_documents
 from signalgrade.llm.simhash import simhash_groups
+from signalgrade.operators.relational import materialize
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +37,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups(docs, "doc_id", words=3, max_bits=3)
-    return drop_keys(docs, groups.where(F.col("doc_id") != F.col("component_id")), "doc_id")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents are told apart by id and text, since different texts may share an id.  Of rows that
+    share both, one stays; only those rows are compared as a whole.
+    """
+    known = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = materialize(simhash_groups(known, "_row", words=3, max_bits=3))
+    first = drop_keys(known, groups.where(F.col("_row") != F.col("component_id")), "_row")
+    repeated = sized(groups.where(F.col("_row") == F.col("component_id")).groupBy("_row").count().where("count > 1").select("_row"))
+    once = first.join(repeated, "_row", "left_anti")
+    return once.unionByName(first.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
