@@ -130,16 +130,17 @@ def near_line_links(df: DataFrame, key: str = "doc_id", text: str = "text", edit
     # Counted before the shuffle that both sides of the join read, so once per line.
     counted = (_lines(df, key, text, min_chars)
                .select("id", "line", F.length("line").alias("size"), _letter_counts(F.col("line"), *FREQUENT).alias("letters")).distinct())
-    probes, offers = (counted.select(F.struct("id", "letters").alias(name), F.explode(_segment_keys(F.col("line"), F.col("size"), edits, probe)).alias("key"))
+    probes, offers = (counted.select(F.col("id").alias(name), F.col("letters").alias(f"{name}_letters"), F.explode(_segment_keys(F.col("line"), F.col("size"), edits, probe)).alias("key"))
                       for name, probe in (("a", True), ("b", False)))
-    first = offers.groupBy("key").agg(F.min("b").alias("b"), F.count("*").alias("n"))
-    similar = (F.col("a.id") != F.col("b.id")) & (_letters_apart(F.col("a.letters"), F.col("b.letters"), *FREQUENT) <= 2 * edits)
+    # The letters are those of the line only where it is alone; in a crowd they don't rule anything out.
+    first = offers.groupBy("key").agg(F.min("b").alias("b"), F.min("b_letters").alias("b_letters"), F.count("*").alias("n"))
+    similar = (F.col("a") != F.col("b")) & (_letters_apart(F.col("a_letters"), F.col("b_letters"), *FREQUENT) <= 2 * edits)
     met = probes.join(first, (probes["key"] == first["key"]) & (similar | (F.col("n") > 1)))
-    met = materialize(met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), (F.col("n") > 1).alias("crowded"), similar.alias("similar")).distinct())
+    met = materialize(met.select("a", "b", (F.col("n") > 1).alias("crowded")).distinct())
 
-    ids = met.select(F.explode(F.when(F.col("similar"), F.array("a", "b")).otherwise(F.array("a"))).alias("id")).distinct()
+    ids = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = materialize(_lines(df, key, text, min_chars).select("id", "line").join(sized(ids), "id", "left_semi").distinct())
-    pairs = met.where("similar").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = met.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("a_line")), "a")
              .join(texts.select(F.col("id").alias("b"), F.col("line").alias("b_line")), "b"))
     links = materialize(pairs.repartition("a", "b").where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b"))
@@ -177,12 +178,12 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     # Rows that share a key have different lines at the same position, so the line's hash counts too.
     removed = (found.join(kept, "id").where(F.struct("doc", "at") != F.col("kept"))
                .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("at", "id")).alias("_removed")))
-    lines = F.split(F.col(text).cast("string"), "\n")
-    gone = F.array_compact(F.transform(lines, lambda line, i: F.when(F.array_contains(
-        "_removed", F.struct(i.alias("at"), F.xxhash64(line).alias("id"))), i)))
-    stay = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_removed", F.struct(i.alias("at"), F.xxhash64(line).alias("id")))), "\n")
     joined = df.join(sized(removed), df[key] == F.col("_doc"), "left")
-    return joined.withColumns({
-        "n_lines": F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)),
-        "removed_lines": F.when(F.col("_removed").isNull() | F.col(text).isNull(), F.array().cast("array<int>")).otherwise(gone),
-        text: F.when(F.col("_removed").isNull(), F.col(text)).otherwise(stay)}).drop("_doc", "_removed")
+    lines, none = F.split(F.col(text).cast("string"), "\n"), F.array().cast("array<int>")
+    gone = F.array_compact(F.transform(lines, lambda line, i: F.when(
+        F.array_contains("_removed", F.struct(i.alias("at"), F.xxhash64(line).alias("id"))), i)))
+    joined = joined.withColumns({
+        "n_lines": F.when(F.col(text).isNull(), 0).otherwise(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1),
+        "removed_lines": F.when(F.col("_removed").isNull() | F.col(text).isNull(), none).otherwise(gone)})
+    stay = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
+    return joined.withColumn(text, F.when(F.size("removed_lines") > 0, stay).otherwise(F.col(text))).drop("_doc", "_removed")

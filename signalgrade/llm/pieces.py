@@ -11,7 +11,7 @@ of finite weight is left at every position: the encoding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -20,15 +20,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from signalgrade.llm.text import blocks, span_hashes, utf8
 from signalgrade.llm.workers import workers
 
 MARK = "▁"
 INFINITE = float("inf")
-#: Runs and pairs of pieces that a worker remembers between texts, at most: some 50 MB.
-CACHED_RUNS = 1_000_000
+#: Runs and pairs of pieces that a worker remembers between texts, at most: some 40 MB.
+CACHED_RUNS = 600_000
 CACHED_PAIRS = 250_000
+BLOCK_BYTES = 1 << 20
 #: Kinds of characters between which texts are cut into runs.
 SPACE, CONTROL, LETTER, OTHER = range(4)
 _KINDS = np.full(256, OTHER, np.uint8)
@@ -300,23 +302,26 @@ def encode_pieces(df: DataFrame, pieces: PieceTransducer, text: str = "text") ->
     return encode(F.col(text).cast("string"))
 
 
-def encode_and_decode(df: DataFrame, pieces: PieceTransducer, text: str = "text") -> Column:
-    """Struct of ``ids`` as from ``encode_pieces`` and ``decoded``, the text that they spell.
+def encode_and_decode(df: DataFrame, pieces: PieceTransducer, keep: Sequence[str], text: str = "text") -> DataFrame:
+    """Columns ``keep`` of ``df`` with ``ids`` as from ``encode_pieces`` and ``decoded``, the text that they spell.
 
-    Both come from one Python worker, which holds the transducer once.
+    Both come from one Python worker, which holds the transducer once and hands on a few
+    megabytes at a time.
     """
     shared = workers(df).broadcast(pieces)
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def convert(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in blocks(texts):
-            encoded = shared.value.encode(part)
-            out.append(pa.StructArray.from_arrays([_id_lists(*encoded), shared.value.decode(*encoded)], fields=list(kind)))
-        return pa.concat_arrays(out) if out else pa.array([], kind)
-
-    return convert(F.col(text).cast("string"))
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in blocks(batch.column(len(keep)), BLOCK_BYTES):
+                ids, ends = shared.value.encode(part)
+                kept = [column.slice(at, len(part)) for column in batch.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*kept, _id_lists(ids, ends), shared.value.decode(ids, ends)], [*keep, "ids", "decoded"])
+                at += len(part)
+
+    rows = df.select(*keep, F.col(text).cast("string").alias("_text"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(convert, schema)
 
 
 def decode_pieces(df: DataFrame, pieces: PieceTransducer, ids: str | Column = "ids") -> Column:

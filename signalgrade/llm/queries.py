@@ -63,8 +63,7 @@ def document_pieces(spark: SparkSession, source: str, model: str | None = None)
 def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``decoded`` for each row of ``docs``."""
     pieces = read_pieces(docs.sparkSession, model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    converted = docs.select("doc_id", encode_and_decode(docs, pieces).alias("p"))
-    return converted.select("doc_id", "p.ids", F.size("p.ids").alias("n_tokens"), "p.decoded")
+    return encode_and_decode(docs, pieces, ["doc_id"]).select("doc_id", "ids", F.size("ids").alias("n_tokens"), "decoded")
 
 
 def document_secrets(spark: SparkSession, source: str) -> DataFrame:

@@ -24,7 +24,7 @@ def test_ids_and_texts_equal_the_library(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     ids = df.select("id", encode_pieces(df, pieces).alias("ids"))
     separate = ids.select("id", "ids", decode_pieces(df, pieces).alias("decoded")).collect()
-    together = df.select("id", encode_and_decode(df, pieces).alias("p")).select("id", "p.ids", "p.decoded").collect()
+    together = encode_and_decode(df, pieces, ["id"]).collect()
     for row in separate + together:
         want = library.encode(texts[row.id] or "")
         assert row.ids == want and row.decoded == library.decode(want)
