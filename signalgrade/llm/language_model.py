@@ -1,9 +1,14 @@
-"""Log-probabilities of texts under a smoothed model of word pairs.
+"""Log-probabilities of texts under a smoothed model of word pairs, read by a backoff automaton.
 
 A word's probability after the word before it is the pair's discounted share of that word's
 occurrences; what the discounts free goes to the single-word probability.  Every pair of the
 training texts counts, however rare, so the model grows with the corpus.
 
+The model is an automaton with a state for each word that can come before another, and a root.  An
+arc for each pair seen in training leads to the state of its second word.  Where a state has no arc
+for the next word, its failure arc leads to the root at the price of its backoff weight, and the
+root has an arc for every word.  Each bucket of texts gets the part that its own texts can reach.
+
 Neither pairs nor words fit one machine, so none are broadcast.  Texts are dealt into buckets.
 Each bucket sends its distinct keys (hashes of pairs and words) in sorted order, cut by ranges
 of the key; each range adds up what all buckets sent, and answers each of them with totals in
@@ -63,7 +68,30 @@ class _Bucket:
         self.before[self.starts] = len(self.words)
         keys = combine(np.append(self.words, _START)[self.before], found)
         self.pairs, at, self.pair = np.unique(keys, return_index=True, return_inverse=True)
-        self.history = self.before[at]
+        self.history, self.second = self.before[at], self.word[at]
+
+
+class BackoffAutomaton:
+    """States, arcs and failure arcs for a bucket's texts, with log10 weights."""
+
+    def __init__(self, own: _Bucket, pairs: np.ndarray, times: np.ndarray, followers: np.ndarray, single: np.ndarray, discount: float):
+        """From training counts: of pairs, of the words before them, and of what follows these; and
+        the single-word probabilities ``single``."""
+        free = np.where(times > 0, discount * followers / np.maximum(times, 1), 1.0)
+        self.root = np.log10(single)
+        self.failure = np.log10(np.maximum(free, np.finfo(float).tiny))
+        self.seen = pairs > 0
+        share = np.maximum(pairs - discount, 0) / np.maximum(times[own.history], 1)
+        self.arcs = np.log10(share + free[own.history] * single[own.second], where=self.seen, out=np.zeros(len(pairs)))
+
+    def read(self, own: _Bucket) -> np.ndarray:
+        """Log-probability of each text, read once from left to right.
+
+        The state after a word is the word's own, so the steps of all texts are taken at once.
+        """
+        state, arc = own.before, own.pair
+        steps = np.where(self.seen[arc], self.arcs[arc], self.failure[state] + self.root[own.word])
+        return np.add.reduceat(steps, own.starts)
 
 
 def _ask(bucket: int, kind: int, ranges: int, keys: np.ndarray, n: np.ndarray) -> pa.Table:
@@ -139,14 +167,10 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         own = _Bucket(texts)
         words, pairs, followers = (_answers(totals, k, ranges) for k in (_WORDS, _PAIRS, _FOLLOWERS))
-        seen = words[own.word]
-        single = (seen + 1) / (train_tokens + types + 1)
-        times = np.append(words, train_texts)
-        backoff = np.where(times > 0, discount * followers / np.maximum(times, 1), 1.0)
-        share = np.maximum(pairs - discount, 0) / np.maximum(times[own.history], 1)
-        full = share[own.pair] + backoff[own.before] * single
-        known, base, better = (np.add.reduceat(x, own.starts) for x in ((seen > 0).astype(np.int64), np.log10(single), np.log10(full)))
-        return pa.table({"key": texts["key"], "n_tokens": own.lengths, "n_known": known, "base_score": base, "score": better})
+        single = (words + 1) / (train_tokens + types + 1)
+        automaton = BackoffAutomaton(own, pairs, np.append(words, train_texts), followers, single, discount)
+        known, base = (np.add.reduceat(x[own.word], own.starts) for x in ((words > 0).astype(np.int64), automaton.root))
+        return pa.table({"key": texts["key"], "n_tokens": own.lengths, "n_known": known, "base_score": base, "score": automaton.read(own)})
 
     followers = (placed.cogroup(counts.groupBy("bucket")).applyInArrow(ask_followers, _ASKED)
                  .groupBy("range").applyInArrow(_add_up, _TOTALS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import gzip
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,18 @@ def mark_revisits(df: DataFrame, key: str, payload: str, min_bytes: int = 100) -
     return df.join(sized(later), key, "left")
 
 
+def with_revisited(captures: DataFrame, key: str, refers_to: str, columns: Sequence[str]) -> DataFrame:
+    """Fill ``columns`` of each capture that revisits another from the one that it refers to.
+
+    Captures that share a key have equal payloads if any other refers to them, so one stands for all.
+    """
+    own, again = captures.where(F.col(refers_to).isNull()), captures.where(F.col(refers_to).isNotNull())
+    wanted = own.join(sized(again.select(F.col(refers_to).alias(key)).distinct()), key, "left_semi")
+    seen = wanted.groupBy(F.col(key).alias(refers_to)).agg(F.first(F.struct(*columns)).alias("_seen"))
+    filled = again.join(seen, refers_to, "left").withColumns({c: F.col("_seen")[c] for c in columns})
+    return own.unionByName(filled.select(*own.columns))
+
+
 def _segments(segment_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +78,8 @@ def _segments(segment_bytes: int):
 def write_archives(records: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``record_id``, ``record_type``, ``uri``, ``refers_to`` and ``block`` as gzipped archives.
 
-    ``path`` must not exist.  A null block is written as an empty one.
+    ``path`` must not exist.  A null block is written as an empty one.  Every record needs an id of
+    its own, as segments are put together by it.
     """
     workers(records)
     rows = records.select("record_id", "record_type", "uri", "refers_to", F.col("block").cast("binary").alias("block"))
