@@ -1,6 +1,6 @@
 """Vectorised text helpers that run inside Spark tasks on Arrow string columns.
 
-They work on blocks of whole texts of a few megabytes, so that a task's memory follows the
+They work on blocks of whole texts of half a megabyte, so that a task's memory follows the
 block size (or one long text), not the size of an Arrow batch.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
