@@ -588,6 +588,13 @@ def approx_daily_active_devices(spark, source):
     return approximate.approx_daily_active_devices(Tables(spark, source).device_pings)
 
 
+def partner_power_quantiles(spark, source):
+    """Store a power sketch per partner and day, and merge them over the last day, week and 30 days."""
+    path = f"{output_root(spark, 'power_sketches')}/daily"
+    approximate.daily_power_sketches(Tables(spark, source).device_pings).write.parquet(path)
+    return approximate.partner_power_quantiles(spark.read.parquet(path), business_day(spark))
+
+
 # ------------------------------------------------------------------ streams
 
 def stream_telemetry_totals(spark, source):

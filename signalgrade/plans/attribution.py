@@ -29,6 +29,16 @@ def distinct_requests(resolved: DataFrame) -> DataFrame:
     return resolved.distinct()
 
 
+def _with_provider(requests: DataFrame, providers: DataFrame, *keys: str) -> DataFrame:
+    """Left join with a table of providers, by id and ``keys``.
+
+    Requests without an id match nothing; each joins under a key of its own, so that they don't
+    all meet in one task.
+    """
+    own = F.coalesce("provider_id", F.concat(F.lit("?"), F.col("request_id").cast("string")))
+    return requests.withColumn("_id", own).join(providers.withColumnRenamed("provider_id", "_id"), ["_id", *keys], "left").drop("_id")
+
+
 def request_provider_ids(requests: DataFrame) -> DataFrame:
     """Provider id and the URL part that supplied it, per request (payout pages skip the path)."""
     return distinct_requests(with_url_resolution(requests.select("request_id", "url"))
@@ -53,7 +63,7 @@ def attribute_requests(requests: DataFrame, scores: DataFrame,
     # Scores hold one row per published provider and view, so a matching score row also
     # proves the record exists: one join answers both the status and the band.
     bands = scores.select("provider_id", "view", F.col("band").alias("_band"))
-    j = r.join(bands, ["provider_id", "view"], "left")
+    j = _with_provider(r, bands, "view")
     status = (F.when(F.col("provider_id").isNull(), F.lit("no_id"))
               .when(F.col("_band").isNotNull(), F.lit("ok")).otherwise(F.lit("not_ready")))
     band = F.when(status == "ok", F.col("_band"))
@@ -121,7 +131,7 @@ def campaign_report(requests: DataFrame, attributed: DataFrame, tracks: DataFram
     """
     name = first_value(form_pairs(url_parts(F.col("url"))["query"]), "utm_campaign")
     named = requests.select("request_id", F.when(name != "", name).alias("campaign")).distinct()
-    rows = attributed.join(named, "request_id").join(tracks.select("provider_id", "track"), "provider_id", "left")
+    rows = _with_provider(attributed.join(named, "request_id"), tracks.select("provider_id", "track"))
     wrong = F.coalesce((F.col("status") == "ok") & F.col("track").isin("A", "B") & (F.col("view") != F.col("track")), F.lit(False))
     # Counted per provider first, so that distinct providers need no second copy of the rows.
     per_provider = rows.groupBy("campaign", "provider_id").agg(
@@ -134,7 +144,7 @@ def campaign_report(requests: DataFrame, attributed: DataFrame, tracks: DataFram
 
 def payout_page_views(requests: DataFrame, paid: DataFrame, base: str, prefix: str = "Scorecard") -> DataFrame:
     """Per payout-page request: its event label if the provider is paid, and the settlement link."""
-    found = lookup_payouts(requests, paid).join(paid.select("provider_id", "track"), "provider_id", "left")
+    found = _with_provider(lookup_payouts(requests, paid), paid.select("provider_id", "track"))
     label = F.when(F.col("status") == "paid", F.concat_ws("_", F.lit(prefix), F.lit("Celebrate"), F.col("track")))
     link = F.concat(F.lit(base), F.lit("?cspId="), F.lower("provider_id"))
     return found.select("request_id", "provider_id", "status", label.alias("event_label"), link.alias("link"))
@@ -148,7 +158,7 @@ def lookup_payouts(requests: DataFrame, paid: DataFrame) -> DataFrame:
     r = with_url_resolution(requests.select("request_id", "url")).where(F.col("is_payout"))
     r = distinct_requests(r.select("request_id", "provider_id"))
     paid = paid.select("provider_id", F.col("amount").alias("_amount"), F.lit(True).alias("_paid"))
-    j = r.join(paid, "provider_id", "left")
+    j = _with_provider(r, paid)
     status = (F.when(F.col("provider_id").isNull(), F.lit("no_id"))
               .when(F.col("_paid"), F.lit("paid")).otherwise(F.lit("not_paid")))
     return j.select("request_id", "provider_id", status.alias("status"),
