@@ -19,7 +19,7 @@ from signalgrade.llm.joins import sized
 from signalgrade.llm.workers import workers
 
 SEGMENT_BYTES = 1 << 20
-RECORDS_A_FILE = 5_000
+FILE_BYTES = 256 << 20
 END = "\r\n\r\n"
 
 
@@ -78,14 +78,15 @@ def _segments(segment_bytes: int):
 def write_archives(records: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``record_id``, ``record_type``, ``uri``, ``refers_to`` and ``block`` as gzipped archives.
 
-    ``path`` must not exist.  A null block is written as an empty one.  Every record needs an id of
+    ``path`` must not exist.  No archive holds more than ``FILE_BYTES`` of blocks, or one segment if
+    that is larger, so each can be read back as one value.  A null block is written as an empty one.  Every record needs an id of
     its own, as segments are put together by it.
     """
     workers(records)
     rows = records.select("record_id", "record_type", "uri", "refers_to", F.col("block").cast("binary").alias("block"))
     segments = rows.mapInArrow(_segments(segment_bytes), "record binary")
     (segments.select(F.col("record").cast("string")).write.option("lineSep", END).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_A_FILE).text(path))
+     .option("maxRecordsPerFile", max(1, FILE_BYTES // segment_bytes)).text(path))
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
