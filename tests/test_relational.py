@@ -27,3 +27,14 @@ def test_windows_keys_and_ranked_lists(spark):
     top = R.first_k(R.drop_missing(df, ["v"]), ["k"], [F.col("v").asc()], 2)
     lists = {r.k: r.vs for r in R.collect_ranked(top, ["k"], "rank", F.col("v"), "vs").collect()}
     assert lists == {"a": [1.0, 3.0], None: [2.0], "b": [4.0, 5.0]}
+
+
+def test_rows_are_spread_before_they_are_counted(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, None, float("nan")), (1, None, float("nan")), (2, "a", None)]
+    df = spark.createDataFrame(rows, "id int, name string, v double")
+    counts = R.row_counts(df, "n", part_rows=1)
+    assert sorted((r.id, r.name or "", r.n) for r in counts.collect()) == [(1, "", 2), (1, "a", 2), (2, "a", 1)]
+    assert counts.rdd.getNumPartitions() == 6
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
