@@ -31,6 +31,13 @@ def test_documents_stay_when_none_has_a_language(spark):
     assert got == {1: "und", 5: "und"}
 
 
+def test_each_text_is_identified_once(spark):
+    docs = spark.createDataFrame([(1, "kara lovel", "xx"), (2, "miten", None), (3, "1 2 3", "xx")], "doc_id long, text string, lang string")
+    found = corpus_pipeline.language(spark, docs, "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {1: "xx", 2: "xx"}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
 def test_repeated_rows_shared_ids_and_an_empty_table(spark, tmp_path):
     one, two, three = ("kara lovel miten surra padorn stika " * 3, "tendor mivel lopan kasti surdor tenra " * 3, "velka pasur dorlo nmi stiten rakar " * 3)
