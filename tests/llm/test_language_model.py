@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,17 @@ def test_scores_equal_a_word_by_word_model(spark, monkeypatch):
         assert r.score == pytest.approx(sum(map(math.log10, full)))
 
 
+def test_texts_travel_compressed():
+    rng = random.Random(4)
+    texts = [None, "", *(" ".join(rng.choices(["amber", "lantern", "river", "é"], k=400)) for _ in range(60))]
+    batch = pa.record_batch({"key": range(62), "text": texts, "learn": [True] * 62, "bucket": [i % 3 for i in range(62)]})
+    packed = pa.Table.from_batches(language_model._pack_texts(iter([batch, batch])))
+    assert sorted(packed["bucket"].to_pylist()) == [0, 0, 1, 1, 2, 2]
+    assert packed.nbytes < batch.nbytes
+    back = language_model._unpack_texts(packed).sort_by("key").to_pylist()
+    assert back == [row for row in batch.to_pylist() for _ in range(2)]
+
+
 def test_rare_words_are_histories(spark):
     common = " ".join(["the"] * 5000)
     df = spark.createDataFrame([(1, common, True), (2, "amber lantern", True), (3, "amber lantern", False), (4, "lantern amber", False)],
